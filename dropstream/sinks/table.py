@@ -90,8 +90,8 @@ def check_layout(spark: SparkSession, path: str) -> None:
 
 def create_table(spark: SparkSession, path: str, catalog_name: Optional[str] = None) -> None:
     """Create the table folder if missing; optionally register it in the catalog."""
-    if not fs.exists(path):
-        fs.mkdirs(path)
+    if not fs.exists(spark, path):
+        fs.mkdirs(spark, path)
     if catalog_name:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMA.fields)
         spark.sql(
