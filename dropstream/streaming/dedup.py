@@ -1,0 +1,56 @@
+"""The ingest with broker redeliveries removed.
+
+A streaming aggregation keyed by message id keeps, in the checkpointed state
+store, the first receipt of every id seen so far. Each micro-batch emits the
+ids it touched; those seen for the first time are parsed, typed and appended
+as one commit. A redelivery in a later batch finds its id in the state and
+adds nothing, across micro-batches and restarts alike.
+"""
+
+from __future__ import annotations
+
+from typing import Optional
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from dropstream.operators import parse as P
+from dropstream.sinks import table as TBL
+from dropstream.sources.messages import read_message_stream
+from dropstream.streaming import monitors as MON
+
+
+def dedup_batch_writer(table: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        firsts = MON.first_receipts_of_batch(batch)
+        TBL.write_commit(P.table_rows(firsts), table, f"{query_id}-{batch_id}", check=False)
+
+    return write
+
+
+def start_dedup_ingest(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    available_now: bool = False,
+    trigger_interval: Optional[str] = "1 minute",
+) -> StreamingQuery:
+    for name, value in (("source", source), ("table", table), ("checkpoint", checkpoint)):
+        if not value:
+            raise ValueError(f"the ingest needs a {name}")
+    TBL.create_table(spark, table)
+    TBL.check_layout(spark, table)
+    state = MON.first_receipt_state(read_message_stream(spark, source))
+    writer = (
+        state.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(dedup_batch_writer(table))
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif trigger_interval:
+        writer = writer.trigger(processingTime=trigger_interval)
+    return writer.start()
