@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropstream import schema as S
+from dropstream.config import run_dir
 from dropstream.operators import parse as P
 from dropstream.plans.paths import MESSAGES, table_path
+from dropstream.sinks import table as TBL
 from dropstream.sources.messages import read_messages
 
 
@@ -71,3 +73,12 @@ def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_location_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows the messages add to the table, with their UTC ingest day."""
     return P.table_rows(_messages(spark, data_dir))
+
+
+def partition_by_ingest_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed rows into a new day-partitioned table and count the
+    rows read back from each ingest-day partition."""
+    out = f"{run_dir(spark, 'partition_by_ingest_day')}/table"
+    TBL.write_commit(P.table_rows(_messages(spark, data_dir)), out, TBL.new_commit_id("batch"))
+    back = TBL.read_table(spark, out)
+    return back.groupBy(S.INGEST_DATE).agg(F.count(F.lit(1)).alias("row_count"))

@@ -128,3 +128,6 @@ SELECT job_id, sched_date AS DISTN_DATE, client_id AS CLIENT_ID, contact_name AS
 ENFORCE_SCHEMA = PARSED_MESSAGES + TYPED_ROWS + " FROM parsed WHERE status = 'ok'"
 
 INGEST_LOCATION_BATCH = PARSED_MESSAGES + TYPED_ROWS + ", ingest_date FROM parsed WHERE status = 'ok'"
+
+PARTITION_BY_INGEST_DAY = PARSED_MESSAGES + """
+SELECT ingest_date, count(*) AS row_count FROM parsed WHERE status = 'ok' GROUP BY ingest_date"""
