@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dropstream.operators import elevation as E
 from dropstream.operators import grid as G
+from dropstream.operators import interpolation as I
 from dropstream.operators import parse as P
 from dropstream.plans.paths import GRID, MESSAGES, table_path
 from dropstream.sources.messages import read_messages
@@ -58,3 +59,8 @@ def grid_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def cells_missing_from_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery cells the grid does not cover, with their row counts."""
     return G.cells_missing_from_grid(_typed(spark, data_dir), _grid(spark, data_dir))
+
+
+def elevation_hole_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values for unusable and isolated missing grid cells, solved from their neighbours."""
+    return I.interpolate_holes(_grid(spark, data_dir))
