@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dropstream.config import run_dir
+from dropstream.operators import clustering as CL
 from dropstream.operators import reports as R
 from dropstream.plans.paths import TABLE_ROWS, table_path
 from dropstream.sinks import table as TBL
@@ -95,3 +96,8 @@ def heavy_hitter_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table's columns and types against the declared layout."""
     return TBL.schema_report(spark, table_path(data_dir, TABLE_ROWS))
+
+
+def drop_point_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery areas: connected dense cells of drop points, with size, centre and extent."""
+    return CL.drop_point_clusters(_table(spark, data_dir))
