@@ -186,24 +186,43 @@ def first_receipts(messages: DataFrame) -> DataFrame:
     return picked.select("message_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def device_daily_travel(fixes: DataFrame) -> DataFrame:
+def device_daily_travel(fixes: DataFrame, bucket_micros: int = TM.MICROS_PER_MINUTE) -> DataFrame:
     """Kilometres per device and UTC day along its fixes in time order.
 
     ``fixes`` holds ordering_key, event_time, message_id, LATITUDE, LONGITUDE.
-    The window is partitioned by device and day, so even the busiest device
-    is split into one task-sized group per day, and each row only looks at
-    its predecessor.
+    A busy device-day is not sorted in one task: fixes are ordered inside
+    small time buckets (one minute by default), each bucket reports its leg
+    sum and its first and last fix, and a second window over that per-bucket
+    table, one row per bucket, adds the legs that cross bucket edges.
     """
-    day = TM.utc_date(F.col("event_time"))
-    w = Window.partitionBy("ordering_key", "day").orderBy("event_time", "message_id")
-    legs = fixes.withColumn("day", day).withColumn(
-        "_leg",
-        haversine_km(
-            F.lag("LATITUDE").over(w), F.lag("LONGITUDE").over(w), F.col("LATITUDE"), F.col("LONGITUDE")
-        ),
-    )
-    return legs.groupBy("ordering_key", "day").agg(
-        F.count(F.lit(1)).alias("points"), F.coalesce(F.sum("_leg"), F.lit(0.0)).alias("km")
+    order = F.struct(F.col("event_time"), F.col("message_id"))
+    point = F.struct(F.col("LATITUDE").alias("lat"), F.col("LONGITUDE").alias("lon"))
+    bucket = F.floor(F.unix_micros(F.col("event_time")) / F.lit(bucket_micros)).cast("bigint")
+    inner = Window.partitionBy("ordering_key", "day", "bucket").orderBy("event_time", "message_id")
+    legs = (
+        fixes.withColumn("day", TM.utc_date(F.col("event_time")))
+        .withColumn("bucket", bucket)
+        .withColumn(
+            "_leg",
+            haversine_km(
+                F.lag("LATITUDE").over(inner), F.lag("LONGITUDE").over(inner), F.col("LATITUDE"), F.col("LONGITUDE")
+            ),
+        )
+    )
+    buckets = legs.groupBy("ordering_key", "day", "bucket").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.coalesce(F.sum("_leg"), F.lit(0.0)).alias("inner_km"),
+        F.min_by(point, order).alias("first"),
+        F.max_by(point, order).alias("last"),
+    )
+    across = Window.partitionBy("ordering_key", "day").orderBy("bucket")
+    prev = F.lag("last").over(across)
+    edges = buckets.withColumn(
+        "edge_km",
+        F.coalesce(haversine_km(prev["lat"], prev["lon"], F.col("first.lat"), F.col("first.lon")), F.lit(0.0)),
+    )
+    return edges.groupBy("ordering_key", "day").agg(
+        F.sum("points").alias("points"), (F.sum("inner_km") + F.sum("edge_km")).alias("km")
     )
 
 

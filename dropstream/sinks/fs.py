@@ -18,20 +18,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when the folder holds at least one visible Parquet file, at any depth."""
+def first_data_file(spark: SparkSession, path: str):
+    """Some visible Parquet file under ``path`` (or ``path`` itself), or None.
+
+    Walks the listing lazily and stops at the first file, so a table with
+    many partitions is not listed in full.
+    """
     fs, p, _ = _fs_and_path(spark, path)
     if not fs.exists(p):
-        return False
+        return None
+    root = fs.getFileStatus(p).getPath().toString()
     it = fs.listFiles(p, True)
     while it.hasNext():
         name = it.next().getPath().toString()
-        rel = name[len(p.toString()):]
+        rel = name[len(root):]
         if name.endswith(".parquet") and not any(
             part.startswith(("_", ".")) for part in rel.split("/") if part
         ):
-            return True
-    return False
+            return name
+    return None
+
+
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """True when the folder holds at least one visible Parquet file, at any depth."""
+    return first_data_file(spark, path) is not None
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:

@@ -54,10 +54,16 @@ def expected_columns() -> list[tuple[int, str, str]]:
 
 
 def found_schema(spark: SparkSession, path: str) -> Optional[T.StructType]:
-    """Schema of the table on disk (footers and partition folders), or None if missing."""
-    if not fs.has_data_files(spark, path):
+    """Schema of the table on disk, or None if it holds no data yet.
+
+    One data file's footer and its folder names (read relative to the table
+    root) give the columns and partition types, so the check does not list
+    every partition of a large table.
+    """
+    sample = fs.first_data_file(spark, path)
+    if sample is None:
         return None
-    return spark.read.parquet(path).schema
+    return spark.read.option("basePath", path).parquet(sample).schema
 
 
 def schema_report(spark: SparkSession, path: str) -> DataFrame:
@@ -193,22 +199,24 @@ def compact(spark: SparkSession, path: str, rows_per_file: int = 5_000_000, days
     The commit folders present when the job starts are read; all commits of a
     day merge into one folder ``commit_id=compacted-<uuid>`` and each row keeps
     its original commit in ``source_commit_id``. Commits that arrive while the
-    job runs are not touched, so a running ingest can keep appending. The
-    number of files per day follows the day's row count (``rows_per_file``),
-    and the write is spread over that many tasks per day, so a large day is
-    never funnelled through one task. ``days`` limits the job to some days.
-    Returns the number of files before and after.
+    job runs are not read and stay in place, so a running ingest can keep
+    appending. The number of files per day follows the day's row count
+    (``rows_per_file``), and the write is spread over that many tasks per day,
+    so a large day is never funnelled through one task. ``days`` limits the
+    job to some days. Returns the number of files before and after.
     """
     check_layout(spark, path)
-    files_before = fs.count_files(spark, path)
     wanted = None if days is None else {f"{INGEST_DATE}={d.isoformat()}" for d in days}
     dirs = [d for d in partition_dirs(spark, path) if wanted is None or d.split("/")[0] in wanted]
     if not dirs:
-        return {"files_before": files_before, "files_after": files_before, "days": 0}
+        return {"commit_dirs_before": 0, "commit_dirs_after": 0, "days": 0}
+    day_names = sorted({d.split("/")[0] for d in dirs})
+    commits = sorted({d.split("/")[1].split("=", 1)[1] for d in dirs})
     stored = (
         spark.read.schema(STORED_SCHEMA)
         .option("basePath", path)
-        .parquet(*[f"{path}/{d}" for d in dirs])
+        .parquet(*[f"{path}/{d}" for d in day_names])
+        .filter(F.col(COMMIT_ID).isin(commits))
         .withColumn(SOURCE_COMMIT_ID, F.coalesce(F.col(SOURCE_COMMIT_ID), F.col(COMMIT_ID)))
     )
     per_day = (
@@ -231,15 +239,33 @@ def compact(spark: SparkSession, path: str, rows_per_file: int = 5_000_000, days
         .select(*DAY_ROW_COLUMNS, SOURCE_COMMIT_ID, COMMIT_ID)
     )
     out.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staging)
-    # Set the merged commits aside, then move each day's compacted folder in.
-    for rel in dirs:
-        fs.rename(spark, f"{path}/{rel}", f"{replaced}/{rel}")
+    read_set = set(dirs)
     for r in plan:
-        rel = _partition_dir(r[INGEST_DATE], commit)
-        fs.rename(spark, f"{staging}/{rel}", f"{path}/{rel}")
+        day = f"{INGEST_DATE}={r[INGEST_DATE].isoformat()}"
+        _swap_day(spark, path, staging, replaced, day, commit, read_set)
     fs.delete(spark, staging)
     fs.delete(spark, replaced)
-    return {"files_before": files_before, "files_after": fs.count_files(spark, path), "days": len(plan)}
+    return {
+        "commit_dirs_before": len(dirs),
+        "commit_dirs_after": len(partition_dirs(spark, path)),
+        "days": len(plan),
+    }
+
+
+def _swap_day(spark: SparkSession, path: str, staging: str, replaced: str, day: str, commit: str, read_set: set) -> None:
+    """Replace one day's folder by its compacted folder with two renames;
+    commits that were not part of the compaction are moved back."""
+    live, aside, staged = f"{path}/{day}", f"{replaced}/{day}", f"{staging}/{day}"
+    fs.rename(spark, live, aside)
+    if fs.exists(spark, live):
+        # A writer created the day again in between: move the compacted commit in.
+        fs.rename(spark, f"{staged}/{COMMIT_ID}={commit}", f"{live}/{COMMIT_ID}={commit}")
+    else:
+        fs.rename(spark, staged, live)
+    for commit_dir in fs.list_dirs(spark, aside):
+        name = commit_dir.rstrip("/").rsplit("/", 1)[-1]
+        if f"{day}/{name}" not in read_set:
+            fs.rename(spark, commit_dir, f"{live}/{name}")
 
 
 def rewrite_partitions(spark: SparkSession, path: str, stored_rows: DataFrame, touched: list) -> None:

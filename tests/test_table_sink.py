@@ -57,8 +57,8 @@ def test_compaction_keeps_rows_and_commits(spark, tmp_path):
     stats = TBL.compact(spark, table, rows_per_file=1000)
     after = normalize(TBL.read_table(spark, table, with_commit=True).collect())
     assert after == before
-    assert stats["files_after"] < stats["files_before"]
-    assert stats["files_after"] == 2
+    assert stats["commit_dirs_before"] == 9 and stats["commit_dirs_after"] == 2
+    assert fs.count_files(spark, table) == 2
 
 
 def test_backfill_rewrites_only_changed_partitions(spark, tmp_path):
@@ -72,3 +72,20 @@ def test_backfill_rewrites_only_changed_partitions(spark, tmp_path):
     assert stats["partitions"] == 1
     got = {r["job_id"]: r["ELEVATION"] for r in TBL.read_table(spark, table).collect()}
     assert got == {"a": 12.3, "b": 7.5, "c": 0.0}
+
+
+def test_compaction_leaves_commits_it_did_not_read(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "t")
+    for i in range(3):
+        TBL.write_commit(rows(spark, [row(f"j{i}", D1)]), table, f"c{i}")
+    before = normalize(TBL.read_table(spark, table, with_commit=True).collect())
+    listed = TBL.partition_dirs(spark, table)
+    late = [d for d in listed if d.endswith("commit_id=c2")]
+    # Pretend c2 arrived after the compaction listed the table.
+    monkeypatch.setattr(TBL, "partition_dirs", lambda s, p: [d for d in listed if d not in late])
+    stats = TBL.compact(spark, table)
+    monkeypatch.undo()
+    after_dirs = TBL.partition_dirs(spark, table)
+    assert any(d.endswith("commit_id=c2") for d in after_dirs)
+    assert stats["days"] == 1 and len(after_dirs) == 2
+    assert normalize(TBL.read_table(spark, table, with_commit=True).collect()) == before
