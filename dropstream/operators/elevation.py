@@ -89,3 +89,47 @@ def outcome_column():
         .when((e > 0) & ~F.isnan(e), F.lit("positive"))
         .otherwise(F.lit("not_positive"))
     )
+
+
+def enrich_with_function(rows: DataFrame, lookup) -> DataFrame:
+    """Elevation from a user-supplied lookup instead of a grid.
+
+    ``lookup(points)`` receives a pandas DataFrame of distinct ``latitude``,
+    ``longitude`` pairs and returns a sequence of elevations in the same
+    order (for example by calling an elevation service once per batch). It
+    runs in ``mapInPandas``, once per Arrow batch with duplicates removed, not
+    once per row. If it raises, every row of that batch keeps 0.0 and the job
+    goes on; values pass through the positive-only rule, so zero, negative,
+    NaN and missing results also give 0.0. Rows are never dropped or added.
+    """
+    import numpy as np
+    import pandas as pd
+
+    cols = rows.columns
+    schema = rows.drop("ELEVATION").schema.add("grid_elevation", "double")
+
+    def run(batches):
+        for pdf in batches:
+            lat = pd.to_numeric(pdf["LATITUDE"], errors="coerce")
+            lon = pd.to_numeric(pdf["LONGITUDE"], errors="coerce")
+            ok = lat.notna() & lon.notna() & np.isfinite(lat) & np.isfinite(lon)
+            values = pd.Series(np.nan, index=pdf.index)
+            if ok.any():
+                points = pd.DataFrame({"latitude": lat[ok], "longitude": lon[ok]}).drop_duplicates()
+                try:
+                    found = pd.to_numeric(pd.Series(list(lookup(points.reset_index(drop=True)))), errors="coerce")
+                    if len(found) != len(points):
+                        raise ValueError("lookup returned a different number of values")
+                    points = points.assign(_e=found.to_numpy())
+                    keyed = pd.DataFrame({"latitude": lat[ok], "longitude": lon[ok]}).merge(
+                        points, on=["latitude", "longitude"], how="left"
+                    )
+                    values.loc[ok] = keyed["_e"].to_numpy()
+                except Exception:
+                    values[:] = np.nan
+            out = pdf.drop(columns=["ELEVATION"])
+            out["grid_elevation"] = values.astype("float64")
+            yield out
+
+    looked = rows.mapInPandas(run, schema)
+    return default_elevation(looked).select(*cols)

@@ -46,11 +46,14 @@ def classified_stream(spark: SparkSession, source: str, max_files_per_trigger: O
     )
 
 
-def rows_of_batch(classified: DataFrame, grid_side: Optional[DataFrame] = None) -> DataFrame:
-    """Typed ok rows with ``ingest_date``; elevation from the grid when given."""
+def rows_of_batch(classified: DataFrame, grid_side: Optional[DataFrame] = None, lookup=None) -> DataFrame:
+    """Typed ok rows with ``ingest_date``; elevation from the grid or from a
+    lookup function when given."""
     rows = P.with_ingest_date(P.enforce_schema(classified, keep=("ingest_time",))).drop("ingest_time")
     if grid_side is not None:
         rows = E.enrich(rows, grid_side)
+    elif lookup is not None:
+        rows = E.enrich_with_function(rows, lookup)
     return rows
 
 
@@ -61,7 +64,7 @@ def _commit_id(spark: SparkSession, batch_id: int) -> str:
     return f"{query_id}-{batch_id}"
 
 
-def batch_writer(table: str, metrics: str, grid_side: Optional[DataFrame] = None):
+def batch_writer(table: str, metrics: str, grid_side: Optional[DataFrame] = None, lookup=None):
     """foreachBatch callback: append the batch's ok rows and record its counts."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -74,7 +77,7 @@ def batch_writer(table: str, metrics: str, grid_side: Optional[DataFrame] = None
             F.count_if(parse_error_flag()).alias("parse_errors"),
             F.count_if(F.col("status") == S.STATUS_OK).alias("rows"),
         )
-        TBL.write_commit(rows_of_batch(observed, grid_side), table, commit, check=False)
+        TBL.write_commit(rows_of_batch(observed, grid_side, lookup), table, commit, check=False)
         counts = obs.get
         spark.createDataFrame(
             [(batch_id, commit, counts["messages"], counts["parse_errors"], counts["rows"])],
@@ -90,6 +93,7 @@ def start_ingest(
     table: str,
     checkpoint: str,
     grid: Optional[DataFrame] = None,
+    elevation_lookup=None,
     metrics: Optional[str] = None,
     trigger_interval: Optional[str] = "1 minute",
     available_now: bool = False,
@@ -99,7 +103,9 @@ def start_ingest(
     """Start the ingest from ``source`` into ``table``, checkpointed at ``checkpoint``.
 
     The table is created when missing and its layout checked when present.
-    With ``grid`` the rows get elevation by the positive-only rule. With
+    With ``grid`` (or a vectorised ``elevation_lookup`` function, see
+    :func:`dropstream.operators.elevation.enrich_with_function`) the rows get
+    elevation by the positive-only rule. With
     ``available_now`` the query processes what is there and stops; otherwise
     it runs every ``trigger_interval``.
     """
@@ -113,7 +119,7 @@ def start_ingest(
     writer = (
         classified_stream(spark, source, max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(table, metrics, grid_side))
+        .foreachBatch(batch_writer(table, metrics, grid_side, elevation_lookup))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
