@@ -80,3 +80,22 @@ def delete(spark: SparkSession, path: str) -> bool:
     """Delete a path this library created itself in the same run."""
     fs, p, _ = _fs_and_path(spark, path)
     return bool(fs.delete(p, True))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (a manifest), replacing any earlier one."""
+    fs, p, _ = _fs_and_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p, jvm = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

@@ -31,6 +31,7 @@ def backfill_elevation(spark: SparkSession, path: str, grid: DataFrame) -> dict:
     rewritten; each is staged complete before it replaces the old folder, so
     readers never see one half rewritten.
     """
+    TBL.recover(spark, path)
     TBL.check_layout(spark, path)
     grid_side = E.lookup_side(grid)
     stored = TBL.read_stored(spark, path)

@@ -18,6 +18,7 @@ column ``source_commit_id``, and :func:`read_table` folds it back into
 
 from __future__ import annotations
 
+import json
 import uuid
 from typing import Optional
 
@@ -166,19 +167,6 @@ def _partition_dir(day, commit: str) -> str:
     return f"{INGEST_DATE}={day.isoformat()}/{COMMIT_ID}={commit}"
 
 
-def _swap_in(spark: SparkSession, path: str, staging: str, rel_dirs: list[str], replaced: str) -> None:
-    """Move each staged folder into the table, setting the old one aside first.
-
-    Each swap is two directory renames, metadata operations on HDFS-like
-    stores; the old files go to ``replaced`` so no reader sees a row twice.
-    """
-    for rel in rel_dirs:
-        target = f"{path}/{rel}"
-        if fs.exists(spark, target):
-            fs.rename(spark, target, f"{replaced}/{rel}")
-        fs.rename(spark, f"{staging}/{rel}", target)
-
-
 def partition_dirs(spark: SparkSession, path: str) -> list[str]:
     """Relative ``ingest_date=.../commit_id=...`` folders currently in the table."""
     out = []
@@ -205,6 +193,7 @@ def compact(spark: SparkSession, path: str, rows_per_file: int = 5_000_000, days
     so a large day is never funnelled through one task. ``days`` limits the
     job to some days. Returns the number of files before and after.
     """
+    recover(spark, path)
     check_layout(spark, path)
     wanted = None if days is None else {f"{INGEST_DATE}={d.isoformat()}" for d in days}
     dirs = [d for d in partition_dirs(spark, path) if wanted is None or d.split("/")[0] in wanted]
@@ -239,12 +228,9 @@ def compact(spark: SparkSession, path: str, rows_per_file: int = 5_000_000, days
         .select(*DAY_ROW_COLUMNS, SOURCE_COMMIT_ID, COMMIT_ID)
     )
     out.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staging)
-    read_set = set(dirs)
-    for r in plan:
-        day = f"{INGEST_DATE}={r[INGEST_DATE].isoformat()}"
-        _swap_day(spark, path, staging, replaced, day, commit, read_set)
-    fs.delete(spark, staging)
-    fs.delete(spark, replaced)
+    day_dirs = [f"{INGEST_DATE}={r[INGEST_DATE].isoformat()}" for r in plan]
+    _write_manifest(spark, staging, "compaction", tag, day_dirs, dirs)
+    _finish_compaction(spark, path, staging, replaced, commit, day_dirs, set(dirs))
     return {
         "commit_dirs_before": len(dirs),
         "commit_dirs_after": len(partition_dirs(spark, path)),
@@ -252,22 +238,86 @@ def compact(spark: SparkSession, path: str, rows_per_file: int = 5_000_000, days
     }
 
 
+MANIFEST = "_manifest.json"
+
+
+def _write_manifest(spark: SparkSession, staging: str, kind: str, tag: str, units: list, read: list) -> None:
+    """Record what a rewrite is about to swap, so an interrupted swap can be finished."""
+    body = {"kind": kind, "tag": tag, "units": units, "read": read}
+    fs.write_text(spark, f"{staging}/{MANIFEST}", json.dumps(body))
+
+
 def _swap_day(spark: SparkSession, path: str, staging: str, replaced: str, day: str, commit: str, read_set: set) -> None:
     """Replace one day's folder by its compacted folder with two renames;
-    commits that were not part of the compaction are moved back."""
+    commits that were not part of the compaction are moved back.
+
+    Each step checks what is already done, so running it again after an
+    interruption finishes the swap instead of repeating it.
+    """
     live, aside, staged = f"{path}/{day}", f"{replaced}/{day}", f"{staging}/{day}"
-    fs.rename(spark, live, aside)
-    if fs.exists(spark, live):
-        # A writer created the day again in between: move the compacted commit in.
-        fs.rename(spark, f"{staged}/{COMMIT_ID}={commit}", f"{live}/{COMMIT_ID}={commit}")
-    else:
-        fs.rename(spark, staged, live)
+    compacted = f"{COMMIT_ID}={commit}"
+    if fs.exists(spark, staged):
+        if not fs.exists(spark, aside):
+            fs.rename(spark, live, aside)
+        if fs.exists(spark, live):
+            # A writer created the day again in between: move the compacted commit in.
+            fs.rename(spark, f"{staged}/{compacted}", f"{live}/{compacted}")
+        else:
+            fs.rename(spark, staged, live)
     for commit_dir in fs.list_dirs(spark, aside):
         name = commit_dir.rstrip("/").rsplit("/", 1)[-1]
         if f"{day}/{name}" not in read_set:
             fs.rename(spark, commit_dir, f"{live}/{name}")
 
 
+def _finish_compaction(spark, path, staging, replaced, commit, day_dirs, read_set) -> None:
+    for day in day_dirs:
+        _swap_day(spark, path, staging, replaced, day, commit, read_set)
+    fs.delete(spark, replaced)
+    fs.delete(spark, staging)
+
+
+def _swap_unit(spark: SparkSession, path: str, staging: str, replaced: str, rel: str) -> None:
+    """Replace one ``ingest_date/commit_id`` folder by its staged copy; safe to repeat."""
+    live, aside, staged = f"{path}/{rel}", f"{replaced}/{rel}", f"{staging}/{rel}"
+    if not fs.exists(spark, staged):
+        return
+    if fs.exists(spark, live) and not fs.exists(spark, aside):
+        fs.rename(spark, live, aside)
+    if not fs.exists(spark, live):
+        fs.rename(spark, staged, live)
+
+
+def recover(spark: SparkSession, path: str) -> list:
+    """Finish compactions and partition rewrites that were interrupted while
+    swapping folders (for example by a lost driver). Rewrites interrupted
+    before their staged data was complete are discarded; the table still
+    holds the old folders then. Returns the tags handled."""
+    done = []
+    for staging in fs.list_dirs(spark, path):
+        name = staging.rstrip("/").rsplit("/", 1)[-1]
+        if not name.startswith(("_compaction-", "_rewrite-")):
+            continue
+        tag = name.split("-", 1)[1]
+        replaced = f"{path}/_replaced-{tag}"
+        if not fs.exists(spark, f"{staging}/{MANIFEST}"):
+            fs.delete(spark, staging)
+            done.append(tag)
+            continue
+        manifest = json.loads(fs.read_text(spark, f"{staging}/{MANIFEST}"))
+        if manifest["kind"] == "compaction":
+            _finish_compaction(
+                spark, path, staging, replaced, f"{COMPACTED_PREFIX}{tag}", manifest["units"], set(manifest["read"])
+            )
+        else:
+            for rel in manifest["units"]:
+                _swap_unit(spark, path, staging, replaced, rel)
+            fs.delete(spark, replaced)
+            fs.delete(spark, staging)
+        done.append(tag)
+    return done
+
+
 def rewrite_partitions(spark: SparkSession, path: str, stored_rows: DataFrame, touched: list) -> None:
     """Replace the given ``(ingest_date, commit_id)`` folders with ``stored_rows``.
 
@@ -282,6 +332,9 @@ def rewrite_partitions(spark: SparkSession, path: str, stored_rows: DataFrame, t
     stored_rows.select(*DAY_ROW_COLUMNS, SOURCE_COMMIT_ID, COMMIT_ID).write.mode("overwrite").partitionBy(
         *PARTITION_COLUMNS
     ).parquet(staging)
-    _swap_in(spark, path, staging, [_partition_dir(d, c) for d, c in touched], replaced)
-    fs.delete(spark, staging)
+    units = [_partition_dir(d, c) for d, c in touched]
+    _write_manifest(spark, staging, "rewrite", tag, units, units)
+    for rel in units:
+        _swap_unit(spark, path, staging, replaced, rel)
     fs.delete(spark, replaced)
+    fs.delete(spark, staging)

@@ -1,30 +1,13 @@
-"""Readers for the day-partitioned target table and the elevation grid."""
+"""Reader for the elevation grid. The location table itself is read with
+:func:`dropstream.sinks.table.read_table`, which knows its stored layout."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dropstream.schema import COMMIT_ID, DAY_ROW_COLUMNS, GRID_SCHEMA, TABLE_SCHEMA
-
-
-def read_table(spark: SparkSession, path: str, with_commit: bool = False) -> DataFrame:
-    """Read the table with its declared schema.
-
-    Works for the partitioned layout (``ingest_date=.../commit_id=...``
-    folders) and for a flat export holding the same columns. ``commit_id`` is
-    layout, not data, so it is dropped unless asked for.
-    """
-    df = spark.read.schema(TABLE_SCHEMA).parquet(path)
-    cols = list(DAY_ROW_COLUMNS) + ([COMMIT_ID] if with_commit else [])
-    return df.select(*cols)
+from dropstream.schema import GRID_SCHEMA
 
 
 def read_grid(spark: SparkSession, path: str) -> DataFrame:
     """The elevation grid with its declared schema."""
     return spark.read.schema(GRID_SCHEMA).parquet(path)
-
-
-def trimmed(column: str) -> "F.Column":
-    """Leading and trailing spaces removed; other characters and case kept."""
-    return F.trim(F.col(column), F.lit(" "))

@@ -89,3 +89,28 @@ def test_compaction_leaves_commits_it_did_not_read(spark, tmp_path, monkeypatch)
     assert any(d.endswith("commit_id=c2") for d in after_dirs)
     assert stats["days"] == 1 and len(after_dirs) == 2
     assert normalize(TBL.read_table(spark, table, with_commit=True).collect()) == before
+
+
+def test_interrupted_compaction_is_finished_by_recover(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "t")
+    for i in range(4):
+        TBL.write_commit(rows(spark, [row(f"j{i}", D1 if i % 2 else D2)]), table, f"c{i}")
+    before = normalize(TBL.read_table(spark, table, with_commit=True).collect())
+    real_rename = fs.rename
+    calls = {"n": 0}
+
+    def failing_rename(s, src, dst):
+        # The driver is lost right after the first day was set aside.
+        calls["n"] += 1
+        real_rename(s, src, dst)
+        if calls["n"] == 1:
+            raise RuntimeError("made-up driver loss")
+
+    monkeypatch.setattr(fs, "rename", failing_rename)
+    with pytest.raises(RuntimeError):
+        TBL.compact(spark, table)
+    monkeypatch.undo()
+    assert TBL.read_table(spark, table).count() < len(before)
+    assert len(TBL.recover(spark, table)) == 1
+    assert normalize(TBL.read_table(spark, table, with_commit=True).collect()) == before
+    assert len(TBL.partition_dirs(spark, table)) == 2
