@@ -82,17 +82,26 @@ def normalize_dates(fields: DataFrame, date_text: str = "sched_date_text") -> Da
     return fields.withColumn("sched_date", R.sched_date(F.col(date_text)))
 
 
-def status_column(text: str = "text"):
-    """The parse status of a row holding the fields of :func:`extract_fields`."""
+# Typed values, computed once per row and shared by the status and the table columns.
+QUANTITY_VALUE = "_quantity_value"
+LATITUDE_VALUE = "_latitude_value"
+LONGITUDE_VALUE = "_longitude_value"
+
+
+def _status_from_values():
+    """The status expression over precomputed typed values."""
+    q, lat, lon = F.col("quantity"), F.col("latitude"), F.col("longitude")
+    qv, latv, lonv = F.col(QUANTITY_VALUE), F.col(LATITUDE_VALUE), F.col(LONGITUDE_VALUE)
+
+    def coord_ok(text, value):
+        return (text == "") | (R.full_match(text, S.COORDINATE_REGEX) & value.isNotNull() & R.is_finite(value))
+
     return (
-        F.when(~is_candidate(text), F.lit(S.STATUS_INVALID_PAYLOAD))
+        F.when(~is_candidate(), F.lit(S.STATUS_INVALID_PAYLOAD))
         .when(F.col("token_count") < S.MIN_TOKENS, F.lit(S.STATUS_TOO_FEW_FIELDS))
         .when(F.col("sched_date").isNull(), F.lit(S.STATUS_BAD_DATE))
-        .when(~R.quantity_ok(F.col("quantity")), F.lit(S.STATUS_BAD_QUANTITY))
-        .when(
-            ~(R.coordinate_ok(F.col("latitude")) & R.coordinate_ok(F.col("longitude"))),
-            F.lit(S.STATUS_BAD_COORDINATE),
-        )
+        .when(~((q == "") | (R.full_match(q, S.QUANTITY_REGEX) & qv.isNotNull())), F.lit(S.STATUS_BAD_QUANTITY))
+        .when(~(coord_ok(lat, latv) & coord_ok(lon, lonv)), F.lit(S.STATUS_BAD_COORDINATE))
         .otherwise(F.lit(S.STATUS_OK))
     )
 
@@ -101,12 +110,22 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """Decode, split and validate every message, keeping every row.
 
     Adds ``text``, ``token_count``, the nine fields, ``sched_date`` and
-    ``status`` to the envelope columns. Rows that would be dropped keep their
-    status, so users can query why a message did not become a row.
+    ``status`` to the envelope columns (plus the typed values used by
+    :func:`enforce_schema`). Rows that would be dropped keep their status, so
+    users can query why a message did not become a row.
+
+    The date, the typed numbers and the status are each computed once per row:
+    the status comes out of a generator, so a later filter on it is not
+    inlined by Catalyst into a second evaluation of the same expressions.
     """
     decoded = decode_payloads(messages)
-    parsed = normalize_dates(extract_fields(decoded))
-    return parsed.withColumn("status", status_column())
+    parsed = normalize_dates(extract_fields(decoded)).select(
+        "*",
+        R.quantity_value(F.col("quantity")).alias(QUANTITY_VALUE),
+        R.coordinate_value(F.col("latitude")).alias(LATITUDE_VALUE),
+        R.coordinate_value(F.col("longitude")).alias(LONGITUDE_VALUE),
+    )
+    return parsed.select("*", F.explode(F.array(_status_from_values())).alias("status"))
 
 
 def parse_events(classified: DataFrame) -> DataFrame:
@@ -140,16 +159,16 @@ def project_rows(events: DataFrame, keep: tuple = ()) -> DataFrame:
 
 
 def typed_columns():
-    """The nine table columns with their declared types, from the event fields."""
+    """The nine table columns with their declared types, from a classified row."""
     return [
         F.col("job_id"),
         F.col("sched_date").alias("DISTN_DATE"),
         F.col("client_id").alias("CLIENT_ID"),
         F.col("contact_name").alias("CONTACT_NAME"),
-        R.quantity_value(F.col("quantity")).alias("QUANTITY"),
+        F.col(QUANTITY_VALUE).alias("QUANTITY"),
         F.col("contract_id").alias("CONTRACT_ID"),
-        R.coordinate_value(F.col("latitude")).alias("LATITUDE"),
-        R.coordinate_value(F.col("longitude")).alias("LONGITUDE"),
+        F.col(LATITUDE_VALUE).alias("LATITUDE"),
+        F.col(LONGITUDE_VALUE).alias("LONGITUDE"),
         F.lit(0.0).alias("ELEVATION"),
     ]
 

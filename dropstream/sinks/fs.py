@@ -64,6 +64,11 @@ def count_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> int
     return n
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs_and_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p, _ = _fs_and_path(spark, path)
     fs.mkdirs(p)

@@ -64,6 +64,8 @@ def found_schema(spark: SparkSession, path: str) -> Optional[T.StructType]:
     sample = fs.first_data_file(spark, path)
     if sample is None:
         return None
+    if not fs.is_dir(spark, path):
+        return spark.read.parquet(path).schema
     return spark.read.option("basePath", path).parquet(sample).schema
 
 

@@ -1,0 +1,26 @@
+"""State store choice for the stateful streams.
+
+Dedup by message id, last positions and running totals keep one state row
+per key for the life of the query. The default in-memory state store holds
+all of it on the JVM heap; RocksDB keeps it off-heap and on local disk,
+checkpointing changes only, which is what large key spaces need.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state_store(spark: SparkSession) -> str:
+    """Select the RocksDB state store for queries started from now on in this
+    session, unless a provider was already chosen. A query keeps the provider
+    it was first started with; pick it before the first start of a checkpoint."""
+    current = spark.conf.get(PROVIDER_CONF, None)
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    if current in (None, "", default):
+        spark.conf.set(PROVIDER_CONF, ROCKSDB_PROVIDER)
+        return ROCKSDB_PROVIDER
+    return current
