@@ -1,11 +1,14 @@
 """Connected components of a graph held as DataFrames.
 
-Iterative min-label propagation: every vertex takes the smallest label among
-itself and its neighbours until nothing changes. Each round is one join and
-one aggregation, and its result is written with ``checkpoint()`` into the
-session's checkpoint directory, so plans stay short and a lost executor
-recomputes one round at most. The number of rounds is the largest
-component's diameter.
+Iterative min-label propagation with pointer jumping: in each round every
+vertex takes the smallest label among itself and its neighbours, then the
+label of its label. Labels are always ids of vertices in the same component
+and only decrease, so the fixpoint labels each component with its smallest
+id; the jump shortens label chains, so the number of rounds grows with the
+logarithm of the component diameter rather than with the diameter. Each
+round's result is written with ``checkpoint()`` into the session's
+checkpoint directory, so plans stay short and a lost executor recomputes one
+round at most.
 """
 
 from __future__ import annotations
@@ -30,15 +33,17 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min("component").alias("offer"))
         )
-        new = (
-            labels.join(offers, "id", "left")
-            .select(
-                "id",
-                F.col("component").alias("old"),
-                F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
-            )
-            .checkpoint()
+        stepped = labels.join(offers, "id", "left").select(
+            "id",
+            F.col("component").alias("old"),
+            F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("step"),
         )
+        jumped = stepped.join(
+            stepped.select(F.col("id").alias("step"), F.col("step").alias("jump")), "step", "left"
+        )
+        new = jumped.select(
+            "id", "old", F.least(F.col("step"), F.coalesce(F.col("jump"), F.col("step"))).alias("component")
+        ).checkpoint()
         changed = new.filter(F.col("component") != F.col("old")).limit(1).count()
         labels = new.select("id", "component")
         if changed == 0:
