@@ -52,14 +52,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def count_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> int:
+    """Visible data files under ``path``: hidden files and folders are skipped."""
     fs, p, _ = _fs_and_path(spark, path)
     if not fs.exists(p):
         return 0
+    root = fs.getFileStatus(p).getPath().toString()
     n = 0
     it = fs.listFiles(p, True)
     while it.hasNext():
-        name = it.next().getPath().getName()
-        if name.endswith(suffix) and not name.startswith(("_", ".")):
+        name = it.next().getPath().toString()
+        rel = name[len(root):]
+        if name.endswith(suffix) and not any(part.startswith(("_", ".")) for part in rel.split("/") if part):
             n += 1
     return n
 

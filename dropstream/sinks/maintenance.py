@@ -29,7 +29,8 @@ def backfill_elevation(spark: SparkSession, path: str, grid: DataFrame) -> dict:
     cell's grid value by the positive-only rule, or 0.0. Only the
     ``(ingest_date, commit_id)`` folders holding a row that changes are
     rewritten; each is staged complete before it replaces the old folder, so
-    readers never see one half rewritten.
+    readers never see one half rewritten. The old folders are kept, hidden
+    from readers, under the returned ``replaced`` folder.
     """
     TBL.recover(spark, path)
     TBL.check_layout(spark, path)
@@ -49,5 +50,5 @@ def backfill_elevation(spark: SparkSession, path: str, grid: DataFrame) -> dict:
         return {"partitions": 0}
     keys = spark.createDataFrame(touched, f"{INGEST_DATE} date, {COMMIT_ID} string")
     content = stored.join(F.broadcast(keys), [INGEST_DATE, COMMIT_ID], "left_semi")
-    TBL.rewrite_partitions(spark, path, _with_backfilled_elevation(content, grid_side), touched)
-    return {"partitions": len(touched)}
+    replaced = TBL.rewrite_partitions(spark, path, _with_backfilled_elevation(content, grid_side), touched)
+    return {"partitions": len(touched), "replaced": replaced}

@@ -193,7 +193,10 @@ def compact(spark: SparkSession, path: str, rows_per_file: int = 5_000_000, days
     appending. The number of files per day follows the day's row count
     (``rows_per_file``), and the write is spread over that many tasks per day,
     so a large day is never funnelled through one task. ``days`` limits the
-    job to some days. Returns the number of files before and after.
+    job to some days. The merged commit folders are kept, hidden from
+    readers, under the returned ``replaced`` folder until the operator removes
+    them (after any reader that listed the table before the swap is done).
+    Returns that folder and the number of commit folders before and after.
     """
     recover(spark, path)
     check_layout(spark, path)
@@ -233,7 +236,10 @@ def compact(spark: SparkSession, path: str, rows_per_file: int = 5_000_000, days
     day_dirs = [f"{INGEST_DATE}={r[INGEST_DATE].isoformat()}" for r in plan]
     _write_manifest(spark, staging, "compaction", tag, day_dirs, dirs)
     _finish_compaction(spark, path, staging, replaced, commit, day_dirs, set(dirs))
+    # The staging folder was made by this run and is empty of data now.
+    fs.delete(spark, staging)
     return {
+        "replaced": replaced,
         "commit_dirs_before": len(dirs),
         "commit_dirs_after": len(partition_dirs(spark, path)),
         "days": len(plan),
@@ -272,11 +278,13 @@ def _swap_day(spark: SparkSession, path: str, staging: str, replaced: str, day:
             fs.rename(spark, commit_dir, f"{live}/{name}")
 
 
+DONE = "_done"
+
+
 def _finish_compaction(spark, path, staging, replaced, commit, day_dirs, read_set) -> None:
     for day in day_dirs:
         _swap_day(spark, path, staging, replaced, day, commit, read_set)
-    fs.delete(spark, replaced)
-    fs.delete(spark, staging)
+    fs.write_text(spark, f"{staging}/{DONE}", "")
 
 
 def _swap_unit(spark: SparkSession, path: str, staging: str, replaced: str, rel: str) -> None:
@@ -292,42 +300,46 @@ def _swap_unit(spark: SparkSession, path: str, staging: str, replaced: str, rel:
 
 def recover(spark: SparkSession, path: str) -> list:
     """Finish compactions and partition rewrites that were interrupted while
-    swapping folders (for example by a lost driver). Rewrites interrupted
-    before their staged data was complete are discarded; the table still
-    holds the old folders then. Returns the tags handled."""
+    swapping folders (for example by a lost driver). A rewrite interrupted
+    before its manifest was written never touched the table, which still
+    holds the old folders; its hidden staging folder is left as it is.
+    Returns the tags whose swap was finished."""
     done = []
     for staging in fs.list_dirs(spark, path):
         name = staging.rstrip("/").rsplit("/", 1)[-1]
         if not name.startswith(("_compaction-", "_rewrite-")):
             continue
+        if fs.exists(spark, f"{staging}/{DONE}") or not fs.exists(spark, f"{staging}/{MANIFEST}"):
+            continue
         tag = name.split("-", 1)[1]
         replaced = f"{path}/_replaced-{tag}"
-        if not fs.exists(spark, f"{staging}/{MANIFEST}"):
-            fs.delete(spark, staging)
-            done.append(tag)
-            continue
         manifest = json.loads(fs.read_text(spark, f"{staging}/{MANIFEST}"))
         if manifest["kind"] == "compaction":
             _finish_compaction(
                 spark, path, staging, replaced, f"{COMPACTED_PREFIX}{tag}", manifest["units"], set(manifest["read"])
             )
         else:
-            for rel in manifest["units"]:
-                _swap_unit(spark, path, staging, replaced, rel)
-            fs.delete(spark, replaced)
-            fs.delete(spark, staging)
+            _finish_rewrite(spark, path, staging, replaced, manifest["units"])
         done.append(tag)
     return done
 
 
-def rewrite_partitions(spark: SparkSession, path: str, stored_rows: DataFrame, touched: list) -> None:
+def _finish_rewrite(spark, path, staging, replaced, units) -> None:
+    for rel in units:
+        _swap_unit(spark, path, staging, replaced, rel)
+    fs.write_text(spark, f"{staging}/{DONE}", "")
+
+
+def rewrite_partitions(spark: SparkSession, path: str, stored_rows: DataFrame, touched: list) -> Optional[str]:
     """Replace the given ``(ingest_date, commit_id)`` folders with ``stored_rows``.
 
     ``stored_rows`` must hold the complete new content of exactly those
-    folders, in the stored layout. Other folders are not read or written.
+    folders, in the stored layout. Other folders are not read or written. The
+    replaced folders are kept, hidden from readers, under the returned
+    ``_replaced-<tag>`` folder until the operator removes them.
     """
     if not touched:
-        return
+        return None
     tag = uuid.uuid4().hex
     staging = f"{path}/_rewrite-{tag}"
     replaced = f"{path}/_replaced-{tag}"
@@ -336,7 +348,7 @@ def rewrite_partitions(spark: SparkSession, path: str, stored_rows: DataFrame, t
     ).parquet(staging)
     units = [_partition_dir(d, c) for d, c in touched]
     _write_manifest(spark, staging, "rewrite", tag, units, units)
-    for rel in units:
-        _swap_unit(spark, path, staging, replaced, rel)
-    fs.delete(spark, replaced)
+    _finish_rewrite(spark, path, staging, replaced, units)
+    # The staging folder was made by this run and is empty of data now.
     fs.delete(spark, staging)
+    return replaced
