@@ -3,7 +3,7 @@
 Drop points are counted per cell of ``1/cells_per_degree`` degrees (0.01
 degrees, about a kilometre, by default). Cells holding at least
 ``min_points`` drops are dense; dense cells that touch, sides or corners,
-form one area (connected components on the cell graph). Work grows with the
+form one area (connected components on the cell graph, found tile by tile). Work grows with the
 number of occupied cells, not with the rows: rows are aggregated per cell
 first, so the hot client's drops cost one pre-aggregated row per cell.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropstream.functions.geo import cell_index
-from dropstream.operators.components import connected_components
+from dropstream.operators.components import grid_components
 
 CELL_SPAN = 1_000_000
 
@@ -44,12 +44,8 @@ def drop_point_clusters(rows: DataFrame, cells_per_degree: int = 100, min_points
         .withColumn("id", (F.col("c_lat") + 90 * cells_per_degree) * CELL_SPAN + (F.col("c_lon") + 180 * cells_per_degree))
         .checkpoint()
     )
-    steps = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1) if (a, b) != (0, 0)])
-    probes = dense.select("id", "c_lat", "c_lon", F.explode(steps).alias("s")).select(
-        F.col("id").alias("src"), (F.col("c_lat") + F.col("s.a")).alias("c_lat"), (F.col("c_lon") + F.col("s.b")).alias("c_lon")
-    )
-    edges = probes.join(dense.select("c_lat", "c_lon", F.col("id").alias("dst")), ["c_lat", "c_lon"]).select("src", "dst")
-    comps = connected_components(dense.select("id"), edges)
+    offsets = [(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1) if (a, b) != (0, 0)]
+    comps = grid_components(dense.select("id", F.col("c_lat").alias("x"), F.col("c_lon").alias("y")), offsets)
     return (
         dense.join(comps, "id")
         .groupBy(F.col("component").alias("cluster_id"))

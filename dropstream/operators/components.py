@@ -49,3 +49,77 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         if changed == 0:
             return labels
     raise RuntimeError("connected components did not converge")
+
+
+def grid_components(cells: DataFrame, offsets, tile: int = 64) -> DataFrame:
+    """Connected components of integer grid cells ``(id, x, y)``, where two
+    cells are linked when they differ by one of ``offsets``.
+
+    Cells are first joined exactly inside fixed tiles of ``tile`` x ``tile``
+    cells (one bounded group per tile, union-find in ``applyInPandas``), so
+    a group never holds more than ``tile**2`` cells whatever the data volume.
+    The tile-local components are then joined across tile edges by label
+    propagation on their much smaller graph. Returns ``(id, component)``
+    with the smallest id of each component.
+    """
+    import pandas as pd
+
+    steps = [(int(a), int(b)) for a, b in offsets]
+    tiled = cells.select(
+        "id", "x", "y", F.floor(F.col("x") / tile).alias("tx"), F.floor(F.col("y") / tile).alias("ty")
+    )
+
+    def local(pdf: pd.DataFrame) -> pd.DataFrame:
+        ids = pdf["id"].tolist()
+        where = {(x, y): i for i, (x, y) in enumerate(zip(pdf["x"].tolist(), pdf["y"].tolist()))}
+        parent = list(range(len(ids)))
+
+        def root(i):
+            while parent[i] != i:
+                parent[i] = parent[parent[i]]
+                i = parent[i]
+            return i
+
+        for (x, y), i in where.items():
+            for a, b in steps:
+                j = where.get((x + a, y + b))
+                if j is not None:
+                    ri, rj = root(i), root(j)
+                    if ri != rj:
+                        parent[max(ri, rj)] = min(ri, rj)
+        smallest = {}
+        for i in range(len(ids)):
+            r = root(i)
+            smallest[r] = min(smallest.get(r, ids[i]), ids[i])
+        return pd.DataFrame({"id": ids, "local": [smallest[root(i)] for i in range(len(ids))]})
+
+    local_labels = (
+        tiled.groupBy("tx", "ty").applyInPandas(local, "id long, local long").checkpoint()
+    )
+    located = tiled.join(local_labels, "id")
+    probes = located.select(
+        "local",
+        "tx",
+        "ty",
+        F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in steps])).alias("s"),
+        "x",
+        "y",
+    ).select(
+        F.col("local").alias("src"),
+        "tx",
+        "ty",
+        (F.col("x") + F.col("s.a")).alias("nx"),
+        (F.col("y") + F.col("s.b")).alias("ny"),
+    )
+    others = located.select(
+        F.col("x").alias("nx"), F.col("y").alias("ny"), F.col("local").alias("dst"),
+        F.col("tx").alias("ntx"), F.col("ty").alias("nty"),
+    )
+    crossing = (
+        probes.join(others, ["nx", "ny"])
+        .filter((F.col("tx") != F.col("ntx")) | (F.col("ty") != F.col("nty")))
+        .select("src", "dst")
+        .distinct()
+    )
+    merged = connected_components(local_labels.select(F.col("local").alias("id")).distinct(), crossing)
+    return local_labels.join(merged.withColumnRenamed("id", "local"), "local").select("id", "component")

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropstream.operators.components import connected_components
+from dropstream.operators.components import grid_components
 
 NEIGHBOUR_STEPS = ((1, 0), (-1, 0), (0, 1), (0, -1))
 LAT_OFFSET, LON_OFFSET, LON_SPAN = 900, 1800, 4000
@@ -75,7 +75,49 @@ def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def interpolate_holes(grid: DataFrame) -> DataFrame:
+def solve_by_iteration(cells: DataFrame, tolerance: float = 1e-10, max_rounds: int = 100_000) -> DataFrame:
+    """Jacobi iteration on Spark for components too large for one task.
+
+    Each round every cell takes ``(known_sum + sum of neighbour values) /
+    degree``: one join on the neighbour ids and one aggregation, checkpointed
+    so lineage stays one round long. The system is diagonally dominant with
+    at least one known neighbour per component, so the iteration converges;
+    it stops when no value moves by more than ``tolerance`` (relative, or
+    absolute near zero).
+    """
+    links = cells.select("id", F.explode("unknown_neighbours").alias("nid")).checkpoint()
+    base = cells.select("id", "cell_lat", "cell_lon", "was_absent", "known_sum", "degree").checkpoint()
+    x = base.select("id", (F.col("known_sum") / F.col("degree")).alias("x")).checkpoint()
+    for _ in range(max_rounds):
+        sums = links.join(x.withColumnRenamed("id", "nid"), "nid").groupBy("id").agg(F.sum("x").alias("nsum"))
+        new = (
+            base.join(sums, "id", "left")
+            .join(x.withColumnRenamed("x", "old"), "id")
+            .select(
+                "id",
+                ((F.col("known_sum") + F.coalesce(F.col("nsum"), F.lit(0.0))) / F.col("degree")).alias("x"),
+                "old",
+            )
+            .checkpoint()
+        )
+        moved = new.filter(
+            F.abs(F.col("x") - F.col("old")) > F.lit(tolerance) * F.greatest(F.lit(1.0), F.abs(F.col("x")))
+        ).limit(1).count()
+        x = new.select("id", "x")
+        if moved == 0:
+            break
+    else:
+        raise RuntimeError("interpolation did not converge")
+    return base.join(x, "id").select("cell_lat", "cell_lon", F.col("x").alias("elevation"), "was_absent")
+
+
+def interpolate_holes(grid: DataFrame, max_component_cells: int = 20_000) -> DataFrame:
+    """Interpolated values of the unknown cells (see the module docstring).
+
+    Components up to ``max_component_cells`` cells are solved exactly, one
+    task each; larger ones by :func:`solve_by_iteration`, spread over the
+    cluster.
+    """
     unknown = unknown_cells(grid).withColumn("id", _cell_id(F.col("cell_lat"), F.col("cell_lon"))).checkpoint()
     known = grid.filter(F.col("elevation").isNotNull() & ~F.isnan("elevation")).select(
         F.col("cell_lat").alias("n_lat"), F.col("cell_lon").alias("n_lon"), F.col("elevation").alias("k")
@@ -87,11 +129,19 @@ def interpolate_holes(grid: DataFrame) -> DataFrame:
         F.count("k").alias("known_count"),
         F.collect_list("nid").alias("unknown_neighbours"),
     ).withColumn("degree", (F.col("known_count") + F.size("unknown_neighbours")).cast("double"))
-    edges = links.filter(F.col("nid").isNotNull()).select(F.col("id").alias("src"), F.col("nid").alias("dst"))
-    comps = connected_components(unknown.select("id"), edges)
+    comps = grid_components(
+        unknown.select("id", F.col("cell_lat").alias("x"), F.col("cell_lon").alias("y")), NEIGHBOUR_STEPS
+    )
     cells = per_cell.join(comps, "id")
     anchored = cells.groupBy("component").agg(F.max("known_count").alias("_anchor")).filter("_anchor > 0")
-    solvable = cells.join(anchored.select("component"), "component", "left_semi")
-    return solvable.groupBy("component").applyInPandas(
+    sizes = cells.groupBy("component").agg(F.count(F.lit(1)).alias("_cells"))
+    solvable = (
+        cells.join(anchored.select("component"), "component", "left_semi").join(sizes, "component").checkpoint()
+    )
+    small = solvable.filter(F.col("_cells") <= max_component_cells).groupBy("component").applyInPandas(
         _solve, "cell_lat long, cell_lon long, elevation double, was_absent boolean"
     )
+    large = solvable.filter(F.col("_cells") > max_component_cells)
+    if large.limit(1).count() == 0:
+        return small
+    return small.unionByName(solve_by_iteration(large))

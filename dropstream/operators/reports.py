@@ -187,15 +187,24 @@ def approx_distinct_jobs_per_day(table: DataFrame, rsd: float = 0.01) -> DataFra
     )
 
 
-def heavy_hitter_clients(table: DataFrame, share: float = 0.02) -> DataFrame:
-    """Clients holding at least ``share`` of all rows.
-
-    Per-client counts are partially aggregated in every task (Spark's hash
-    aggregate falls back to sort-based aggregation, so memory stays bounded),
-    and only clients above the threshold reach the result: at most 1/share
-    rows.
+def heavy_hitter_clients(table: DataFrame, share: float = 0.02, support: float = 0.015) -> DataFrame:
+    """Clients holding at least ``share`` of all rows, found with bounded memory.
+
+    A frequent-items summary (Spark's ``freqItems``: at most ``1/support``
+    counters per task, merged) returns every client above ``support`` of the
+    rows, possibly with a few false candidates. Only those candidates, a list
+    bounded by ``1/support``, are then counted exactly, so ``rows_estimate``
+    is the exact count and false candidates fall under the threshold.
     """
-    total = table.count()
-    threshold = share * total
-    counts = table.groupBy(client_key().alias("client")).agg(F.count(F.lit(1)).alias("rows_estimate"))
-    return counts.filter(F.col("rows_estimate") >= F.lit(threshold))
+    clients = table.select(client_key().alias("client"))
+    total = clients.count()
+    candidates = clients.stat.freqItems(["client"], support).collect()[0][0]
+    candidates = [c for c in candidates if c is not None]
+    if not candidates:
+        return table.sparkSession.createDataFrame([], "client string, rows_estimate bigint")
+    counts = (
+        clients.filter(F.col("client").isin(candidates))
+        .groupBy("client")
+        .agg(F.count(F.lit(1)).alias("rows_estimate"))
+    )
+    return counts.filter(F.col("rows_estimate") >= F.lit(share * total))
