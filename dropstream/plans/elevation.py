@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dropstream.config import run_dir
 from dropstream.operators import elevation as E
 from dropstream.operators import grid as G
 from dropstream.operators import interpolation as I
 from dropstream.operators import parse as P
 from dropstream.plans.paths import GRID, MESSAGES, table_path
+from dropstream.sinks import table as TBL
+from dropstream.sinks.ingest import ingest_batch
 from dropstream.sources.messages import read_messages
 from dropstream.sources.tables import read_grid
 
@@ -46,9 +49,12 @@ def elevation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_with_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch ingest with elevation from the grid."""
+    """The batch ingest with elevation from the grid, appended to a new
+    day-partitioned table and read back."""
+    table = f"{run_dir(spark, 'ingest_with_elevation')}/table"
     messages = read_messages(spark, table_path(data_dir, MESSAGES))
-    return E.enrich(P.table_rows(messages), E.lookup_side(_grid(spark, data_dir)))
+    ingest_batch(spark, messages, table, grid=_grid(spark, data_dir))
+    return TBL.read_table(spark, table)
 
 
 def grid_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from dropstream.config import run_dir
 from dropstream.operators import parse as P
 from dropstream.plans.paths import MESSAGES, table_path
 from dropstream.sinks import table as TBL
+from dropstream.sinks.ingest import ingest_batch
 from dropstream.sources.messages import read_messages
 
 
@@ -71,8 +72,11 @@ def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_location_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows the messages add to the table, with their UTC ingest day."""
-    return P.table_rows(_messages(spark, data_dir))
+    """The rows the messages add to the table, with their UTC ingest day:
+    appended to a new day-partitioned table and read back."""
+    table = f"{run_dir(spark, 'ingest_location_batch')}/table"
+    ingest_batch(spark, _messages(spark, data_dir), table)
+    return TBL.read_table(spark, table)
 
 
 def partition_by_ingest_day(spark: SparkSession, data_dir: str) -> DataFrame:
