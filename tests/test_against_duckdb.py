@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference SQL, on sf0.01 and on the odd tables."""
+"""Each job against DuckDB SQL that states its result, on sf0.01 and on the odd tables."""
 
 import pytest
 
@@ -80,7 +80,7 @@ PAIRS = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_duckdb(spark, name, folder):
     job, sql = PAIRS[name]
     d = data_dir(folder)
     assert_same(job(spark, d), duck(d), sql)
