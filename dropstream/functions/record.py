@@ -52,13 +52,6 @@ def sched_date(date_text: Column) -> Column:
     )
 
 
-def quantity_ok(quantity_text: Column) -> Column:
-    """An empty quantity is allowed; otherwise it must be a whole number that fits 64 bits."""
-    return (quantity_text == "") | (
-        full_match(quantity_text, S.QUANTITY_REGEX) & quantity_value(quantity_text).isNotNull()
-    )
-
-
 def quantity_value(quantity_text: Column) -> Column:
     """The integer before any dot (``+00000117.`` is 117, ``-3.00`` is -3).
 
@@ -76,10 +69,3 @@ def coordinate_value(coordinate_text: Column) -> Column:
 
 def is_finite(value: Column) -> Column:
     return ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
-
-
-def coordinate_ok(coordinate_text: Column) -> Column:
-    value = coordinate_value(coordinate_text)
-    return (coordinate_text == "") | (
-        full_match(coordinate_text, S.COORDINATE_REGEX) & value.isNotNull() & is_finite(value)
-    )

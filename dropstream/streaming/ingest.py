@@ -134,7 +134,3 @@ def parse_error_total(spark: SparkSession, metrics: str) -> int:
         return 0
     row = spark.read.parquet(metrics).agg(F.sum("parse_errors").alias("n")).collect()[0]
     return int(row["n"] or 0)
-
-
-def parse_error_metrics(spark: SparkSession, metrics: str) -> DataFrame:
-    return spark.read.parquet(metrics)
