@@ -72,6 +72,14 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def content_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes of the files under ``path`` (one metadata call)."""
+    fs, p, _ = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return 0
+    return int(fs.getContentSummary(p).getLength())
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p, _ = _fs_and_path(spark, path)
     fs.mkdirs(p)

@@ -18,7 +18,9 @@ column ``source_commit_id``, and :func:`read_table` folds it back into
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import math
 import uuid
 from typing import Optional
 
@@ -183,29 +185,38 @@ def partition_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
-def compact(spark: SparkSession, path: str, rows_per_file: int = 5_000_000, days: Optional[list] = None) -> dict:
+def compact(
+    spark: SparkSession, path: str, target_file_bytes: int = 256 * 1024 * 1024, days: Optional[list] = None
+) -> dict:
     """Rewrite each ingest day into a few large files, rows unchanged.
 
     The commit folders present when the job starts are read; all commits of a
     day merge into one folder ``commit_id=compacted-<uuid>`` and each row keeps
     its original commit in ``source_commit_id``. Commits that arrive while the
     job runs are not read and stay in place, so a running ingest can keep
-    appending. The number of files per day follows the day's row count
-    (``rows_per_file``), and the write is spread over that many tasks per day,
-    so a large day is never funnelled through one task. ``days`` limits the
-    job to some days. The merged commit folders are kept, hidden from
-    readers, under the returned ``replaced`` folder until the operator removes
-    them (after any reader that listed the table before the swap is done).
-    Returns that folder and the number of commit folders before and after.
+    appending. Each day gets about ``target_file_bytes`` per file, sized from
+    the day folder's bytes (a metadata call, so the data is read once), and
+    the write is spread over that many tasks per day, so a large day is never
+    funnelled through one task. ``days`` limits the job to some days. The
+    merged commit folders are kept, hidden from readers, under the returned
+    ``replaced`` folder until the operator removes them (after any reader that
+    listed the table before the swap is done). Returns that folder and the
+    number of commit folders before and after.
     """
     recover(spark, path)
     check_layout(spark, path)
     wanted = None if days is None else {f"{INGEST_DATE}={d.isoformat()}" for d in days}
     dirs = [d for d in partition_dirs(spark, path) if wanted is None or d.split("/")[0] in wanted]
     if not dirs:
-        return {"commit_dirs_before": 0, "commit_dirs_after": 0, "days": 0}
+        return {"replaced": None, "commit_dirs_before": 0, "commit_dirs_after": 0, "days": 0}
     day_names = sorted({d.split("/")[0] for d in dirs})
     commits = sorted({d.split("/")[1].split("=", 1)[1] for d in dirs})
+    files_per_day = {
+        dt.date.fromisoformat(day.split("=", 1)[1]): max(
+            1, math.ceil(fs.content_bytes(spark, f"{path}/{day}") / target_file_bytes)
+        )
+        for day in day_names
+    }
     stored = (
         spark.read.schema(STORED_SCHEMA)
         .option("basePath", path)
@@ -213,27 +224,19 @@ def compact(spark: SparkSession, path: str, rows_per_file: int = 5_000_000, days
         .filter(F.col(COMMIT_ID).isin(commits))
         .withColumn(SOURCE_COMMIT_ID, F.coalesce(F.col(SOURCE_COMMIT_ID), F.col(COMMIT_ID)))
     )
-    per_day = (
-        stored.groupBy(INGEST_DATE)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("files", F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(rows_per_file))).cast("int"))
-    )
-    # One row per day: bounded by the table's span in days, not by its rows.
-    plan = per_day.collect()
     tag = uuid.uuid4().hex
     commit = f"{COMPACTED_PREFIX}{tag}"
     staging = f"{path}/_compaction-{tag}"
     replaced = f"{path}/_replaced-{tag}"
-    files_of = F.create_map(*[x for r in plan for x in (F.lit(r[INGEST_DATE]), F.lit(r["files"]))])
-    total_tasks = sum(r["files"] for r in plan)
+    files_of = F.create_map(*[x for d, n in files_per_day.items() for x in (F.lit(d), F.lit(n))])
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in STORED_SCHEMA.fieldNames()]), files_of[F.col(INGEST_DATE)])
     out = (
         stored.withColumn(COMMIT_ID, F.lit(commit))
-        .repartition(total_tasks, F.col(INGEST_DATE), salt)
+        .repartition(sum(files_per_day.values()), F.col(INGEST_DATE), salt)
         .select(*DAY_ROW_COLUMNS, SOURCE_COMMIT_ID, COMMIT_ID)
     )
     out.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staging)
-    day_dirs = [f"{INGEST_DATE}={r[INGEST_DATE].isoformat()}" for r in plan]
+    day_dirs = [d for d in day_names if fs.exists(spark, f"{staging}/{d}")]
     _write_manifest(spark, staging, "compaction", tag, day_dirs, dirs)
     _finish_compaction(spark, path, staging, replaced, commit, day_dirs, set(dirs))
     # The staging folder was made by this run and is empty of data now.
@@ -242,7 +245,7 @@ def compact(spark: SparkSession, path: str, rows_per_file: int = 5_000_000, days
         "replaced": replaced,
         "commit_dirs_before": len(dirs),
         "commit_dirs_after": len(partition_dirs(spark, path)),
-        "days": len(plan),
+        "days": len(day_dirs),
     }
 
 
