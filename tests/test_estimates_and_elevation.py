@@ -95,6 +95,7 @@ def test_positive_elevation_rule(spark):
 
 
 def test_duplicate_cell_is_rejected(spark):
+    # A made-up grid with two rows for one cell.
     grid = spark.createDataFrame([(1, 1, 1, 5.0), (2, 1, 1, 6.0)], GRID_SCHEMA)
     with pytest.raises(E.DuplicateCellError):
         E.lookup_side(grid)

@@ -107,6 +107,7 @@ def test_sample_record(spark):
 
 
 def test_decode_and_invalid_bytes(spark):
+    # Deliberately broken byte strings, made up for the test.
     payloads = [b"a\xffb", b"ok", b"", None, "é�".encode(), b"\xe0\x80x", b"\xf0\x9f\x98"]
     df = spark.createDataFrame([(p,) for p in payloads], "payload binary")
     got = P.decode_payloads(df).select("text", invalid_utf8_bytes(F.col("payload")).alias("n")).collect()

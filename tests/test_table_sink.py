@@ -17,6 +17,7 @@ def rows(spark, items):
 
 
 def row(job, day, lat=-26.55, lon=153.25, elev=0.0):
+    """A made-up table row."""
     return (job, dt.date(2025, 3, 1), "1 ", "N", 5, "9", lat, lon, elev, day)
 
 
@@ -65,6 +66,7 @@ def test_backfill_rewrites_only_changed_partitions(spark, tmp_path):
     table = str(tmp_path / "t")
     TBL.write_commit(rows(spark, [row("a", D1), row("b", D1, elev=7.5)]), table, "c1")
     TBL.write_commit(rows(spark, [row("c", D2, lat=None)]), table, "c2")
+    # A made-up grid: one positive cell under the rows, one negative cell elsewhere.
     grid = spark.createDataFrame(
         [(1, -266, 1532, 12.3), (2, 0, 0, -3.0)], GRID_SCHEMA
     )
