@@ -355,3 +355,25 @@ def rewrite_partitions(spark: SparkSession, path: str, stored_rows: DataFrame, t
     # The staging folder was made by this run and is empty of data now.
     fs.delete(spark, staging)
     return replaced
+
+
+def layout_report(spark: SparkSession, path: str) -> DataFrame:
+    """Per ingest day: commit folders, data files and bytes on disk.
+
+    Files are listed with Spark's ``binaryFile`` source, which discovers the
+    ``ingest_date``/``commit_id`` folders in parallel and reads no file
+    content when only the path and length are selected; hidden folders (held
+    for removal, or staging) are skipped like every reader skips them. Days
+    with many commit folders or small files are the ones to compact.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .load(path)
+        .select(F.col(INGEST_DATE).cast("date").alias(INGEST_DATE), F.col(COMMIT_ID).cast("string").alias(COMMIT_ID), "length")
+    )
+    return files.groupBy(INGEST_DATE).agg(
+        F.countDistinct(COMMIT_ID).alias("commit_folders"),
+        F.count(F.lit(1)).alias("files"),
+        F.sum("length").cast("bigint").alias("bytes"),
+    )
