@@ -116,3 +116,11 @@ def test_interrupted_compaction_is_finished_by_recover(spark, tmp_path, monkeypa
     assert len(TBL.recover(spark, table)) == 1
     assert normalize(TBL.read_table(spark, table, with_commit=True).collect()) == before
     assert len(TBL.partition_dirs(spark, table)) == 2
+
+
+def test_layout_report(spark, tmp_path):
+    table = str(tmp_path / "t")
+    TBL.write_commit(rows(spark, [row("a", D1)]), table, "c1")
+    TBL.write_commit(rows(spark, [row("b", D1), row("c", D2)]), table, "c2")
+    got = {r["ingest_date"]: (r["commit_folders"], r["files"]) for r in TBL.layout_report(spark, table).collect()}
+    assert got == {D1: (2, 2), D2: (1, 1)}
