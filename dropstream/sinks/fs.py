@@ -80,6 +80,13 @@ def content_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
+def glob_dirs(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a Hadoop glob pattern."""
+    fs, p, _ = _fs_and_path(spark, pattern)
+    found = fs.globStatus(p)
+    return [] if found is None else [s.getPath().toString() for s in found if s.isDirectory()]
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p, _ = _fs_and_path(spark, path)
     fs.mkdirs(p)

@@ -111,6 +111,33 @@ def create_table(spark: SparkSession, path: str, catalog_name: Optional[str] = N
         )
 
 
+def _partition_spec(day: str, commit: str) -> str:
+    return f"PARTITION ({INGEST_DATE}='{day}', {COMMIT_ID}='{commit}')"
+
+
+def register_partitions(spark: SparkSession, catalog_name: Optional[str], path: str, commit: str) -> None:
+    """Add the folders a commit wrote to the catalog table, if one is used.
+
+    A catalog table reads only registered partitions; the folders are found
+    by one glob on the table (metadata only).
+    """
+    if not catalog_name:
+        return
+    days = [d.rstrip("/").rsplit("/", 2)[-2].split("=", 1)[1] for d in fs.glob_dirs(spark, f"{path}/{INGEST_DATE}=*/{COMMIT_ID}={commit}")]
+    if days:
+        specs = " ".join(_partition_spec(day, commit) for day in sorted(days))
+        spark.sql(f"ALTER TABLE {catalog_name} ADD IF NOT EXISTS {specs}")
+
+
+def unregister_partitions(spark: SparkSession, catalog_name: Optional[str], rel_dirs: list) -> None:
+    if not catalog_name or not rel_dirs:
+        return
+    specs = ", ".join(
+        _partition_spec(rel.split("/")[0].split("=", 1)[1], rel.split("/")[1].split("=", 1)[1]) for rel in rel_dirs
+    )
+    spark.sql(f"ALTER TABLE {catalog_name} DROP IF EXISTS {specs}")
+
+
 def new_commit_id(prefix: str = "batch") -> str:
     return f"{prefix}-{uuid.uuid4()}"
 
@@ -124,19 +151,24 @@ def _write_partitions(df: DataFrame, path: str) -> None:
     )
 
 
-def write_commit(rows: DataFrame, path: str, commit_id: str, check: bool = True) -> None:
+def write_commit(
+    rows: DataFrame, path: str, commit_id: str, check: bool = True, catalog_name: Optional[str] = None
+) -> None:
     """Append ``rows`` (data columns plus ``ingest_date``) under ``commit_id``.
 
     The table is created when missing and its layout is checked when present.
     Writing the same commit again replaces only that commit's files; a new
-    commit adds its rows beside everything already stored.
+    commit adds its rows beside everything already stored. With
+    ``catalog_name`` the table is also registered and the commit's partitions
+    added to it.
     """
     spark = rows.sparkSession
-    create_table(spark, path)
+    create_table(spark, path, catalog_name)
     if check:
         check_layout(spark, path)
     out = rows.select(*DAY_ROW_COLUMNS).withColumn(COMMIT_ID, F.lit(commit_id))
     _write_partitions(out, path)
+    register_partitions(spark, catalog_name, path, commit_id)
 
 
 def write_rows_with_commits(rows: DataFrame, path: str, check: bool = True) -> None:
@@ -186,7 +218,11 @@ def partition_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def compact(
-    spark: SparkSession, path: str, target_file_bytes: int = 256 * 1024 * 1024, days: Optional[list] = None
+    spark: SparkSession,
+    path: str,
+    target_file_bytes: int = 256 * 1024 * 1024,
+    days: Optional[list] = None,
+    catalog_name: Optional[str] = None,
 ) -> dict:
     """Rewrite each ingest day into a few large files, rows unchanged.
 
@@ -241,6 +277,8 @@ def compact(
     _finish_compaction(spark, path, staging, replaced, commit, day_dirs, set(dirs))
     # The staging folder was made by this run and is empty of data now.
     fs.delete(spark, staging)
+    register_partitions(spark, catalog_name, path, commit)
+    unregister_partitions(spark, catalog_name, dirs)
     return {
         "replaced": replaced,
         "commit_dirs_before": len(dirs),

@@ -9,7 +9,7 @@ to a writer that
   files instead of adding them again, and rows already in the table stay;
 * records the batch's ParseErrors count (too few fields or a bad date) in a
   replay-safe metrics folder, and exposes the live count as the observed
-  metric ``parse.ParseErrors`` of the query.
+  metric ``main.ParseErrors`` of the query.
 
 ``ingest_date`` is computed from each message's own ``ingest_time`` inside the
 streaming plan, so a retry can never move a row to another day.
@@ -40,7 +40,7 @@ def classified_stream(spark: SparkSession, source: str, max_files_per_trigger: O
     messages = read_message_stream(spark, source, max_files_per_trigger)
     classified = P.classify_messages(messages)
     return classified.observe(
-        "parse",
+        "main",
         F.count_if(parse_error_flag()).alias("ParseErrors"),
         F.count(F.lit(1)).alias("messages"),
     )
@@ -64,7 +64,9 @@ def _commit_id(spark: SparkSession, batch_id: int) -> str:
     return f"{query_id}-{batch_id}"
 
 
-def batch_writer(table: str, metrics: str, grid_side: Optional[DataFrame] = None, lookup=None):
+def batch_writer(
+    table: str, metrics: str, grid_side: Optional[DataFrame] = None, lookup=None, catalog_name: Optional[str] = None
+):
     """foreachBatch callback: append the batch's ok rows and record its counts."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -77,7 +79,9 @@ def batch_writer(table: str, metrics: str, grid_side: Optional[DataFrame] = None
             F.count_if(parse_error_flag()).alias("parse_errors"),
             F.count_if(F.col("status") == S.STATUS_OK).alias("rows"),
         )
-        TBL.write_commit(rows_of_batch(observed, grid_side, lookup), table, commit, check=False)
+        TBL.write_commit(
+            rows_of_batch(observed, grid_side, lookup), table, commit, check=False, catalog_name=catalog_name
+        )
         counts = obs.get
         spark.createDataFrame(
             [(batch_id, commit, counts["messages"], counts["parse_errors"], counts["rows"])],
@@ -119,7 +123,7 @@ def start_ingest(
     writer = (
         classified_stream(spark, source, max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(table, metrics, grid_side, elevation_lookup))
+        .foreachBatch(batch_writer(table, metrics, grid_side, elevation_lookup, catalog_name))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -1,6 +1,6 @@
 """A running ParseErrors total for a live ingest query.
 
-The ingest observes ``parse.ParseErrors`` on every micro-batch. This
+The ingest observes ``main.ParseErrors`` on every micro-batch. This
 listener keeps the value of each batch by batch id, so a replayed batch is
 counted once, and sums them into the job's running total.
 """
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQueryListener
 class ParseErrorTotal(StreamingQueryListener):
     """Register with ``spark.streams.addListener(listener)``; read ``total``."""
 
-    def __init__(self, metric: str = "parse", field: str = "ParseErrors"):
+    def __init__(self, metric: str = "main", field: str = "ParseErrors"):
         self.metric = metric
         self.field = field
         self._by_batch: dict[tuple[str, int], int] = {}

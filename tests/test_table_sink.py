@@ -124,3 +124,17 @@ def test_layout_report(spark, tmp_path):
     TBL.write_commit(rows(spark, [row("b", D1), row("c", D2)]), table, "c2")
     got = {r["ingest_date"]: (r["commit_folders"], r["files"]) for r in TBL.layout_report(spark, table).collect()}
     assert got == {D1: (2, 2), D2: (1, 1)}
+
+
+def test_catalog_table_sees_every_commit(spark, tmp_path):
+    table = str(tmp_path / "t")
+    name = "loc_events_catalog_test"
+    try:
+        TBL.write_commit(rows(spark, [row("a", D1)]), table, "c1", catalog_name=name)
+        TBL.write_commit(rows(spark, [row("b", D1), row("c", D2)]), table, "c2", catalog_name=name)
+        assert spark.table(name).count() == 3
+        TBL.compact(spark, table, catalog_name=name)
+        assert spark.table(name).count() == 3
+        assert len(spark.sql(f"SHOW PARTITIONS {name}").collect()) == 2
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
