@@ -58,3 +58,44 @@ def message_envelope(messages: DataFrame) -> DataFrame:
 
 def with_event_time(messages: DataFrame, name: str = "event_time") -> DataFrame:
     return messages.withColumn(name, event_time(F.col("publish_time"), F.col("ingest_time")))
+
+
+def kafka_envelope(records: DataFrame) -> DataFrame:
+    """Map rows of Spark's Kafka source to the message envelope.
+
+    ``message_id`` is ``topic/partition/offset``, unique per broker record,
+    so a redelivery after a consumer restart keeps its id; ``publish_time``
+    is the record timestamp; ``ingest_time`` is the micro-batch time (the
+    same on replay, so a retried batch lands in the same day); the record key
+    is the ordering key and the value the payload, bytes untouched.
+    """
+    return records.select(
+        F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string")).alias(
+            "message_id"
+        ),
+        F.col("timestamp").alias("publish_time"),
+        F.current_timestamp().alias("ingest_time"),
+        F.col("key").cast("string").alias("ordering_key"),
+        F.col("value").alias("payload"),
+    )
+
+
+def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, **options: str) -> DataFrame:
+    """The subscription as a Kafka topic, in the message envelope.
+
+    Needs Spark's Kafka connector on the classpath; extra ``options`` go to
+    the reader (for example ``startingOffsets`` or ``maxOffsetsPerTrigger``).
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+    )
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    try:
+        return kafka_envelope(reader.load())
+    except Exception as exc:
+        if "kafka" in str(exc).lower() and ("not find" in str(exc).lower() or "failed to find" in str(exc).lower()):
+            raise RuntimeError("Spark's Kafka connector is not on the classpath") from exc
+        raise
