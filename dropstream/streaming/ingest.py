@@ -35,9 +35,13 @@ def parse_error_flag():
     return F.col("status").isin(*S.PARSE_ERROR_STATUSES)
 
 
-def classified_stream(spark: SparkSession, source: str, max_files_per_trigger: Optional[int] = None) -> DataFrame:
-    """Classified messages of the source, with the live ParseErrors metric."""
-    messages = read_message_stream(spark, source, max_files_per_trigger)
+def classified_stream(spark: SparkSession, source, max_files_per_trigger: Optional[int] = None) -> DataFrame:
+    """Classified messages of the source (a message folder, or a streaming
+    DataFrame already in the envelope), with the live ParseErrors metric."""
+    if isinstance(source, DataFrame):
+        messages = source
+    else:
+        messages = read_message_stream(spark, source, max_files_per_trigger)
     classified = P.classify_messages(messages)
     return classified.observe(
         "main",
@@ -93,7 +97,7 @@ def batch_writer(
 
 def start_ingest(
     spark: SparkSession,
-    source: str,
+    source,
     table: str,
     checkpoint: str,
     grid: Optional[DataFrame] = None,
@@ -106,6 +110,9 @@ def start_ingest(
 ) -> StreamingQuery:
     """Start the ingest from ``source`` into ``table``, checkpointed at ``checkpoint``.
 
+    ``source`` is a folder of message files, or a streaming DataFrame in the
+    message envelope (for example from :func:`dropstream.sources.messages.read_kafka_stream`).
+
     The table is created when missing and its layout checked when present.
     With ``grid`` (or a vectorised ``elevation_lookup`` function, see
     :func:`dropstream.operators.elevation.enrich_with_function`) the rows get
@@ -114,7 +121,7 @@ def start_ingest(
     it runs every ``trigger_interval``.
     """
     for name, value in (("source", source), ("table", table), ("checkpoint", checkpoint)):
-        if not value:
+        if value is None or (isinstance(value, str) and not value):
             raise ValueError(f"the ingest needs a {name}")
     TBL.create_table(spark, table, catalog_name)
     TBL.check_layout(spark, table)

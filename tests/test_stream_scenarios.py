@@ -160,3 +160,23 @@ def test_lookup_function_rules(spark):
     assert got == {"a": 12.3, "b": 0.0}
     got = {r["message_id"]: r["ELEVATION"] for r in E.enrich_with_function(base, broken).collect()}
     assert got == {"a": 0.0, "b": 0.0}
+
+
+def test_ingest_accepts_an_envelope_stream(spark, tmp_path):
+    from dropstream.sources.messages import read_message_stream
+
+    src, table = str(tmp_path / "src"), str(tmp_path / "table")
+    t = dt.datetime(2024, 1, 1, 1, 0, tzinfo=UTC)
+    _messages_file(spark, src, [msg("1", t, t, RECORD.format(d="20240101"))])
+    stream = read_message_stream(spark, src)
+    ING.start_ingest(spark, stream, table, str(tmp_path / "ck"), available_now=True).awaitTermination()
+    assert TBL.read_table(spark, table).count() == 1
+
+
+def test_ingest_refuses_to_start_without_its_arguments(spark, tmp_path):
+    with pytest.raises(ValueError):
+        ING.start_ingest(spark, "", str(tmp_path / "t"), str(tmp_path / "ck"))
+    with pytest.raises(ValueError):
+        ING.start_ingest(spark, str(tmp_path / "src"), None, str(tmp_path / "ck"))
+    with pytest.raises(ValueError):
+        ING.start_ingest(spark, str(tmp_path / "src"), str(tmp_path / "t"), "")
