@@ -159,21 +159,27 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """Identical payloads published under two or more message ids.
 
     Rows are first counted per (payload, id), which collapses redeliveries
-    before the payload-level shuffle.
+    before the payload-level shuffle; a payload sent under millions of ids is
+    then folded by partial aggregation in every task. The string minimum makes
+    Spark aggregate by sorting, so the payload's 64-bit hash leads the
+    grouping key: sorts compare a long first, not payloads that often share
+    their first bytes. Groups are the same, since the hash depends only on
+    the payload.
     """
     per_id = (
         messages.filter(F.col("payload").isNotNull() & (F.octet_length("payload") > 0))
-        .groupBy("payload", "message_id")
+        .groupBy(F.xxhash64("payload").alias("_h"), "payload", "message_id")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     return (
-        per_id.groupBy("payload")
+        per_id.groupBy("_h", "payload")
         .agg(
             F.count(F.lit(1)).alias("distinct_ids"),
             F.sum("_n").cast("bigint").alias("receipts"),
             F.min("message_id").alias("first_message_id"),
         )
         .filter(F.col("distinct_ids") >= 2)
+        .drop("_h")
     )
 
 
