@@ -95,3 +95,19 @@ def test_update_mode_monitor_over_batches(spark, work):
     expected = MON.minute_counts(msgs)
     assert normalize(got.collect()) == normalize(expected.select(*got.columns).collect())
     assert sum(r["messages"] for r in got.collect()) == msgs.count()
+
+
+def test_enriched_stream_equals_enriched_batch(spark, work):
+    from dropstream.operators import elevation as E
+    from dropstream.plans.paths import GRID
+    from dropstream.sources.tables import read_grid
+
+    src, table, ck = f"{work}/src", f"{work}/table", f"{work}/ck"
+    msgs = split_messages(spark, src)
+    grid = read_grid(spark, table_path(data_dir("sf0.001"), GRID))
+    q = ING.start_ingest(spark, src, table, ck, grid=grid, available_now=True, max_files_per_trigger=1)
+    q.awaitTermination()
+    got = TBL.read_table(spark, table)
+    expected = E.enrich(P.table_rows(msgs), E.lookup_side(grid))
+    assert normalize(got.collect()) == normalize(expected.collect())
+    assert got.filter(F.col("ELEVATION") > 0).count() > 0
