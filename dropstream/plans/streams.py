@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dropstream.config import run_dir
 from dropstream.plans.paths import MESSAGES, table_path
+from dropstream.sinks import fs
 from dropstream.sinks import table as TBL
 from dropstream.sources.messages import message_envelope, read_message_stream
 from dropstream.streaming import dedup as D
@@ -38,7 +39,7 @@ def _run_complete(spark: SparkSession, name: str, agg: DataFrame) -> DataFrame:
 def _run_append(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     d = run_dir(spark, name)
     RES.run_until_done(RES.start(df, f"{d}/result", f"{d}/checkpoint", "append"))
-    if not TBL.fs.has_data_files(spark, f"{d}/result"):
+    if not fs.has_data_files(spark, f"{d}/result"):
         return spark.createDataFrame([], df.schema)
     return spark.read.schema(df.schema).parquet(f"{d}/result").select(*df.columns)
 
