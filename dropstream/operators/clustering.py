@@ -41,7 +41,10 @@ def drop_point_clusters(rows: DataFrame, cells_per_degree: int = 100, min_points
     )
     dense = (
         per_cell.filter(F.col("points") >= min_points)
-        .withColumn("id", (F.col("c_lat") + 90 * cells_per_degree) * CELL_SPAN + (F.col("c_lon") + 180 * cells_per_degree))
+        .withColumn(
+            "id",
+            (F.col("c_lat") + 90 * cells_per_degree) * CELL_SPAN + (F.col("c_lon") + 180 * cells_per_degree),
+        )
         .checkpoint()
     )
     offsets = [(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1) if (a, b) != (0, 0)]

@@ -122,7 +122,9 @@ def interpolate_holes(grid: DataFrame, max_component_cells: int = 20_000) -> Dat
     known = grid.filter(F.col("elevation").isNotNull() & ~F.isnan("elevation")).select(
         F.col("cell_lat").alias("n_lat"), F.col("cell_lon").alias("n_lon"), F.col("elevation").alias("k")
     )
-    unknown_keys = unknown.select(F.col("cell_lat").alias("n_lat"), F.col("cell_lon").alias("n_lon"), F.col("id").alias("nid"))
+    unknown_keys = unknown.select(
+        F.col("cell_lat").alias("n_lat"), F.col("cell_lon").alias("n_lon"), F.col("id").alias("nid")
+    )
     links = _neighbours(unknown).join(known, ["n_lat", "n_lon"], "left").join(unknown_keys, ["n_lat", "n_lon"], "left")
     per_cell = links.groupBy("id", "cell_lat", "cell_lon", "was_absent").agg(
         F.coalesce(F.sum("k"), F.lit(0.0)).alias("known_sum"),

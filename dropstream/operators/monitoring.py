@@ -115,7 +115,9 @@ def rejected_messages(classified: DataFrame) -> DataFrame:
 
 def invalid_utf8_messages(messages: DataFrame) -> DataFrame:
     bad = messages.filter(F.col("payload").isNotNull() & ~is_valid_utf8(F.col("payload")))
-    return bad.select("message_id", "ordering_key", "ingest_time", invalid_utf8_bytes(F.col("payload")).alias("invalid_bytes"))
+    return bad.select(
+        "message_id", "ordering_key", "ingest_time", invalid_utf8_bytes(F.col("payload")).alias("invalid_bytes")
+    )
 
 
 def late_rows_by_day_partition(rows_with_times: DataFrame) -> DataFrame:

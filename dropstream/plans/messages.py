@@ -106,7 +106,10 @@ def device_daily_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _typed_with_envelope(spark, data_dir).filter(
         F.col("ordering_key").isNotNull() & F.col("LATITUDE").isNotNull() & F.col("LONGITUDE").isNotNull()
     )
-    firsts = M.first_receipts(rows.select("message_id", "ingest_time", "payload", "ordering_key", "event_time", "LATITUDE", "LONGITUDE"))
+    fixes = rows.select(
+        "message_id", "ingest_time", "payload", "ordering_key", "event_time", "LATITUDE", "LONGITUDE"
+    )
+    firsts = M.first_receipts(fixes)
     return M.device_daily_travel(firsts)
 
 

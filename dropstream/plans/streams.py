@@ -94,7 +94,10 @@ def device_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_minute_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming per-client, per-minute rows and items."""
     return _run_update(
-        spark, "client_minute_quantity", MON.client_minute_quantity(_stream(spark, data_dir)), ["window_start", "client"]
+        spark,
+        "client_minute_quantity",
+        MON.client_minute_quantity(_stream(spark, data_dir)),
+        ["window_start", "client"],
     )
 
 

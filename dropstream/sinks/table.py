@@ -123,7 +123,8 @@ def register_partitions(spark: SparkSession, catalog_name: Optional[str], path:
     """
     if not catalog_name:
         return
-    days = [d.rstrip("/").rsplit("/", 2)[-2].split("=", 1)[1] for d in fs.glob_dirs(spark, f"{path}/{INGEST_DATE}=*/{COMMIT_ID}={commit}")]
+    written = fs.glob_dirs(spark, f"{path}/{INGEST_DATE}=*/{COMMIT_ID}={commit}")
+    days = [d.rstrip("/").rsplit("/", 2)[-2].split("=", 1)[1] for d in written]
     if days:
         specs = " ".join(_partition_spec(day, commit) for day in sorted(days))
         spark.sql(f"ALTER TABLE {catalog_name} ADD IF NOT EXISTS {specs}")
@@ -296,7 +297,9 @@ def _write_manifest(spark: SparkSession, staging: str, kind: str, tag: str, unit
     fs.write_text(spark, f"{staging}/{MANIFEST}", json.dumps(body))
 
 
-def _swap_day(spark: SparkSession, path: str, staging: str, replaced: str, day: str, commit: str, read_set: set) -> None:
+def _swap_day(
+    spark: SparkSession, path: str, staging: str, replaced: str, day: str, commit: str, read_set: set
+) -> None:
     """Replace one day's folder by its compacted folder with two renames;
     commits that were not part of the compaction are moved back.
 
@@ -408,7 +411,11 @@ def layout_report(spark: SparkSession, path: str) -> DataFrame:
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")
         .load(path)
-        .select(F.col(INGEST_DATE).cast("date").alias(INGEST_DATE), F.col(COMMIT_ID).cast("string").alias(COMMIT_ID), "length")
+        .select(
+            F.col(INGEST_DATE).cast("date").alias(INGEST_DATE),
+            F.col(COMMIT_ID).cast("string").alias(COMMIT_ID),
+            "length",
+        )
     )
     return files.groupBy(INGEST_DATE).agg(
         F.countDistinct(COMMIT_ID).alias("commit_folders"),
