@@ -182,13 +182,27 @@ def write_rows_with_commits(rows: DataFrame, path: str, check: bool = True) -> N
     _write_partitions(rows.select(*DAY_ROW_COLUMNS, COMMIT_ID), path)
 
 
-def read_table(spark: SparkSession, path: str, with_commit: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, with_commit: bool = False, days: Optional[list] = None
+) -> DataFrame:
     """Read the table: data columns and ``ingest_date``, plus ``commit_id`` if asked.
 
     The declared schema is used, so nothing is inferred from files. Rows of
-    compacted folders report the commit that first wrote them.
+    compacted folders report the commit that first wrote them. With ``days``
+    only those ingest-day folders are listed and read: a path-based table is
+    listed in full before a filter can prune it, so naming the days keeps a
+    report on a few days of a long history from listing every commit folder.
     """
-    df = spark.read.schema(STORED_SCHEMA).parquet(path)
+    reader = spark.read.schema(STORED_SCHEMA)
+    if days is None:
+        df = reader.parquet(path)
+    else:
+        wanted = [f"{path}/{INGEST_DATE}={d.isoformat()}" for d in sorted(set(days))]
+        present = [p for p in wanted if fs.exists(spark, p)]
+        if not present:
+            df = spark.createDataFrame([], STORED_SCHEMA)
+        else:
+            df = reader.option("basePath", path).parquet(*present)
     cols = [F.col(c) for c in DAY_ROW_COLUMNS]
     if with_commit:
         cols.append(F.coalesce(F.col(SOURCE_COMMIT_ID), F.col(COMMIT_ID)).alias(COMMIT_ID))

@@ -138,3 +138,11 @@ def test_catalog_table_sees_every_commit(spark, tmp_path):
         assert len(spark.sql(f"SHOW PARTITIONS {name}").collect()) == 2
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_read_named_days_only(spark, tmp_path):
+    table = str(tmp_path / "t")
+    TBL.write_commit(rows(spark, [row("a", D1), row("b", D2)]), table, "c1")
+    assert [r["job_id"] for r in TBL.read_table(spark, table, days=[D2]).collect()] == ["b"]
+    assert TBL.read_table(spark, table, days=[D1, D2]).count() == 2
+    assert TBL.read_table(spark, table, days=[dt.date(2030, 1, 1)]).count() == 0
