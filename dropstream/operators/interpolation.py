@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropstream.operators.components import grid_components
+from dropstream.operators.elevation import validate_grid
 
 NEIGHBOUR_STEPS = ((1, 0), (-1, 0), (0, 1), (0, -1))
 LAT_OFFSET, LON_OFFSET, LON_SPAN = 900, 1800, 4000
@@ -116,8 +117,9 @@ def interpolate_holes(grid: DataFrame, max_component_cells: int = 20_000) -> Dat
 
     Components up to ``max_component_cells`` cells are solved exactly, one
     task each; larger ones by :func:`solve_by_iteration`, spread over the
-    cluster.
+    cluster. A grid with two rows for one cell is refused, as for lookups.
     """
+    validate_grid(grid)
     unknown = unknown_cells(grid).withColumn("id", _cell_id(F.col("cell_lat"), F.col("cell_lon"))).checkpoint()
     known = grid.filter(F.col("elevation").isNotNull() & ~F.isnan("elevation")).select(
         F.col("cell_lat").alias("n_lat"), F.col("cell_lon").alias("n_lon"), F.col("elevation").alias("k")

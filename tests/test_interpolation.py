@@ -60,3 +60,12 @@ def test_iterative_path_agrees(spark):
     assert set(iterative) == set(exact)
     for k, v in exact.items():
         assert iterative[k] == pytest.approx(v, rel=1e-6, abs=1e-6)
+
+
+def test_duplicate_cells_are_refused(spark):
+    from dropstream.operators.elevation import DuplicateCellError
+
+    # A made-up grid with two rows for one cell.
+    grid = spark.createDataFrame([(1, 0, 0, 1.0), (2, 0, 0, None)], GRID_SCHEMA)
+    with pytest.raises(DuplicateCellError):
+        interpolate_holes(grid)
