@@ -11,8 +11,10 @@ EARTH_RADIUS_KM = 6371.0088
 
 
 def cell_index(coordinate: Column, cells_per_degree: int = CELLS_PER_DEGREE) -> Column:
-    """``floor(coordinate * cells_per_degree)``; null for a null coordinate."""
-    return F.floor(coordinate * F.lit(cells_per_degree)).cast("bigint")
+    """``floor(coordinate * cells_per_degree)``; null for a null, NaN or
+    infinite coordinate (a plain floor would turn NaN into cell 0)."""
+    finite = ~F.isnan(coordinate) & (F.abs(coordinate) < F.lit(float("inf")))
+    return F.when(finite, F.floor(coordinate * F.lit(cells_per_degree)).cast("bigint"))
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
