@@ -122,3 +122,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+class Handle:
+    """One FileSystem handle for many metadata operations under one root, so
+    a loop over thousands of folders does not look the file system up again
+    for every call."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._fs, _, self._jvm = _fs_and_path(spark, root)
+
+    def _p(self, path: str):
+        return self._jvm.org.apache.hadoop.fs.Path(path)
+
+    def mkdirs(self, path: str) -> None:
+        self._fs.mkdirs(self._p(path))
+
+    def rename(self, src: str, dst: str) -> bool:
+        """Rename; the destination's parent must exist."""
+        return bool(self._fs.rename(self._p(src), self._p(dst)))

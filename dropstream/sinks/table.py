@@ -382,9 +382,20 @@ def recover(spark: SparkSession, path: str) -> list:
     return done
 
 
-def _finish_rewrite(spark, path, staging, replaced, units) -> None:
-    for rel in units:
-        _swap_unit(spark, path, staging, replaced, rel)
+def _finish_rewrite(spark, path, staging, replaced, units, fresh: bool = False) -> None:
+    """Swap every staged folder in. A ``fresh`` swap, right after staging in
+    the same run, knows the state of every folder and skips the checks that
+    recovery needs."""
+    if fresh:
+        handle = fs.Handle(spark, path)
+        for day in sorted({rel.split("/")[0] for rel in units}):
+            handle.mkdirs(f"{replaced}/{day}")
+        for rel in units:
+            handle.rename(f"{path}/{rel}", f"{replaced}/{rel}")
+            handle.rename(f"{staging}/{rel}", f"{path}/{rel}")
+    else:
+        for rel in units:
+            _swap_unit(spark, path, staging, replaced, rel)
     fs.write_text(spark, f"{staging}/{DONE}", "")
 
 
@@ -401,12 +412,17 @@ def rewrite_partitions(spark: SparkSession, path: str, stored_rows: DataFrame, t
     tag = uuid.uuid4().hex
     staging = f"{path}/_rewrite-{tag}"
     replaced = f"{path}/_replaced-{tag}"
-    stored_rows.select(*DAY_ROW_COLUMNS, SOURCE_COMMIT_ID, COMMIT_ID).write.mode("overwrite").partitionBy(
-        *PARTITION_COLUMNS
-    ).parquet(staging)
+    # One writer per folder: each rewritten folder gets one file, not one per task.
+    (
+        stored_rows.select(*DAY_ROW_COLUMNS, SOURCE_COMMIT_ID, COMMIT_ID)
+        .repartition(*PARTITION_COLUMNS)
+        .write.mode("overwrite")
+        .partitionBy(*PARTITION_COLUMNS)
+        .parquet(staging)
+    )
     units = [_partition_dir(d, c) for d, c in touched]
     _write_manifest(spark, staging, "rewrite", tag, units, units)
-    _finish_rewrite(spark, path, staging, replaced, units)
+    _finish_rewrite(spark, path, staging, replaced, units, fresh=True)
     # The staging folder was made by this run and is empty of data now.
     fs.delete(spark, staging)
     return replaced
