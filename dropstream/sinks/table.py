@@ -179,7 +179,8 @@ def write_rows_with_commits(rows: DataFrame, path: str, check: bool = True) -> N
     create_table(spark, path)
     if check:
         check_layout(spark, path)
-    _write_partitions(rows.select(*DAY_ROW_COLUMNS, COMMIT_ID), path)
+    # Rows of one commit arrive together: one writer, and one file, per commit folder.
+    _write_partitions(rows.select(*DAY_ROW_COLUMNS, COMMIT_ID).repartition(*PARTITION_COLUMNS), path)
 
 
 def read_table(
