@@ -17,6 +17,7 @@ streaming plan, so a retry can never move a row to another day.
 
 from __future__ import annotations
 
+import json
 from typing import Optional
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -87,10 +88,15 @@ def batch_writer(
             rows_of_batch(observed, grid_side, lookup), table, commit, check=False, catalog_name=catalog_name
         )
         counts = obs.get
-        spark.createDataFrame(
-            [(batch_id, commit, counts["messages"], counts["parse_errors"], counts["rows"])],
-            "batch_id long, commit_id string, messages long, parse_errors long, rows long",
-        ).write.mode("overwrite").parquet(f"{metrics}/batch={batch_id}")
+        record = {
+            "batch_id": batch_id,
+            "commit_id": commit,
+            "messages": int(counts["messages"]),
+            "parse_errors": int(counts["parse_errors"]),
+            "rows": int(counts["rows"]),
+        }
+        # One small JSON record per batch, replaced on replay: no extra Spark job.
+        fs.write_text(spark, f"{metrics}/batch-{batch_id}.json", json.dumps(record) + "\n")
 
     return write
 
@@ -139,9 +145,17 @@ def start_ingest(
     return writer.start()
 
 
+METRICS_SCHEMA = "batch_id long, commit_id string, messages long, parse_errors long, rows long"
+
+
+def batch_metrics(spark: SparkSession, metrics: str) -> DataFrame:
+    """One row per committed micro-batch: its messages, parse errors and rows."""
+    if not fs.exists(spark, metrics):
+        return spark.createDataFrame([], METRICS_SCHEMA)
+    return spark.read.schema(METRICS_SCHEMA).json(metrics)
+
+
 def parse_error_total(spark: SparkSession, metrics: str) -> int:
     """ParseErrors over every batch the ingest has committed (replays counted once)."""
-    if not fs.has_data_files(spark, metrics):
-        return 0
-    row = spark.read.parquet(metrics).agg(F.sum("parse_errors").alias("n")).collect()[0]
+    row = batch_metrics(spark, metrics).agg(F.sum("parse_errors").alias("n")).collect()[0]
     return int(row["n"] or 0)

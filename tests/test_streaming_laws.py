@@ -43,7 +43,7 @@ def test_ingest_stream_equals_batch_and_counts_parse_errors(spark, work):
     assert normalize(got.collect()) == normalize(expected.collect())
     batch_errors = msgs.transform(P.classify_messages).filter(F.col("status").isin("too_few_fields", "bad_date")).count()
     assert ING.parse_error_total(spark, f"{ck}/parse_metrics") == batch_errors
-    assert spark.read.parquet(f"{ck}/parse_metrics").count() >= 3
+    assert ING.batch_metrics(spark, f"{ck}/parse_metrics").count() >= 3
 
 
 def test_restart_reads_only_new_files_and_replay_adds_nothing(spark, work):
