@@ -45,9 +45,13 @@ def field(tokens: Column, position: int) -> Column:
 
 
 def sched_date(date_text: Column) -> Column:
-    """The calendar date of an exactly-eight-digit yyyyMMdd field, else null."""
+    """The calendar date of an exactly-eight-digit yyyyMMdd field, else null.
+
+    Year 0000 is refused: the Gregorian calendar counts years from 1, and a
+    year-0 date cannot be handed to clients such as Python's ``datetime``.
+    """
     return F.when(
-        full_match(date_text, "[0-9]{8}"),
+        full_match(date_text, "(?!0000)[0-9]{8}"),
         F.try_to_date(date_text, S.SCHED_DATE_PATTERN),
     )
 

@@ -71,7 +71,7 @@ WITH decoded AS (
   FROM tokens
 ), typed AS (
   SELECT *,
-    CASE WHEN regexp_full_match(sched_date_text, '[0-9]{8}')
+    CASE WHEN regexp_full_match(sched_date_text, '[0-9]{8}') AND NOT starts_with(sched_date_text, '0000')
          THEN CAST(try_strptime(sched_date_text, '%Y%m%d') AS DATE) END AS sched_date,
     CASE WHEN quantity <> '' THEN TRY_CAST(regexp_extract(quantity, '^[+-]?[0-9]+') AS BIGINT) END AS q_value,
     CASE WHEN latitude <> '' THEN TRY_CAST(latitude AS DOUBLE) END AS lat_value,

@@ -50,6 +50,8 @@ CASES = [
     (26, rec(p11="1e999"), "bad_coordinate"),
     (27, rec(p11="NaN"), "bad_coordinate"),
     (28, rec(p9="-9223372036854775808"), "ok"),
+    (29, rec(p1="00000101"), "bad_date"),
+    (30, rec(p1="00010101"), "ok"),
 ]
 
 
