@@ -111,3 +111,26 @@ def test_enriched_stream_equals_enriched_batch(spark, work):
     expected = E.enrich(P.table_rows(msgs), E.lookup_side(grid))
     assert normalize(got.collect()) == normalize(expected.collect())
     assert got.filter(F.col("ELEVATION") > 0).count() > 0
+
+
+def test_last_position_ignores_an_older_late_fix(spark, work):
+    import datetime as dt
+
+    from dropstream.sources.messages import read_message_stream
+
+    # Made-up fixes for one device: the newer one arrives first, the older one late.
+    rec = '"7",20240105,"A","42 ","ACME",a,b,c,d,+00000012.,"9",{lat},+153.25'
+    t = dt.datetime(2024, 1, 5, 10, 0, tzinfo=dt.timezone.utc)
+    schema = "message_id string, publish_time timestamp, ingest_time timestamp, ordering_key string, payload binary"
+    src = f"{work}/src"
+    first = [("m2", t + dt.timedelta(minutes=10), t + dt.timedelta(minutes=10), "d", rec.format(lat="-026.5").encode())]
+    late = [("m1", t, t + dt.timedelta(minutes=20), "d", rec.format(lat="-027.5").encode())]
+    import time
+
+    for rows in (first, late):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        time.sleep(1.1)
+    stream = read_message_stream(spark, src, max_files_per_trigger=1)
+    RES.run_until_done(RES.start(MON.last_positions(stream), f"{work}/out", f"{work}/ck"))
+    got = RES.latest_by_key(spark, f"{work}/out", ["ordering_key"]).collect()
+    assert len(got) == 1 and got[0]["message_id"] == "m2" and got[0]["LATITUDE"] == -26.5
