@@ -51,6 +51,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def count_children(spark: SparkSession, path: str) -> int:
+    """Number of entries directly under ``path`` (one listing, no walk)."""
+    fs, p, _ = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return 0
+    return len(fs.listStatus(p))
+
+
 def count_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> int:
     """Visible data files under ``path``: hidden files and folders are skipped."""
     fs, p, _ = _fs_and_path(spark, path)

@@ -183,6 +183,29 @@ def write_rows_with_commits(rows: DataFrame, path: str, check: bool = True) -> N
     _write_partitions(rows.select(*DAY_ROW_COLUMNS, COMMIT_ID).repartition(*PARTITION_COLUMNS), path)
 
 
+LISTING_THRESHOLD_CONF = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
+
+def listing_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` that lists table folders with a Spark job.
+
+    Spark lists the folders of a read on the driver, one call at a time,
+    when the read names few paths, however many folders lie beneath them; a
+    table with a commit folder per micro-batch holds thousands. This session
+    copies the caller's runtime settings and only lowers that threshold, so
+    listing runs in parallel tasks while everything else behaves as in the
+    caller's session.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        try:
+            session.conf.set(key, value)
+        except Exception:
+            continue
+    session.conf.set(LISTING_THRESHOLD_CONF, "1")
+    return session
+
+
 def read_table(
     spark: SparkSession, path: str, with_commit: bool = False, days: Optional[list] = None
 ) -> DataFrame:
@@ -193,10 +216,11 @@ def read_table(
     only those ingest-day folders are listed and read: a path-based table is
     listed in full before a filter can prune it, so naming the days keeps a
     report on a few days of a long history from listing every commit folder.
+    Folders are listed by parallel tasks (see :func:`listing_session`).
     """
-    reader = spark.read.schema(STORED_SCHEMA)
+    reader = listing_session(spark).read.schema(STORED_SCHEMA)
     if days is None:
-        df = reader.parquet(path)
+        df = _read_days(reader, spark, path)
     else:
         wanted = [f"{path}/{INGEST_DATE}={d.isoformat()}" for d in sorted(set(days))]
         present = [p for p in wanted if fs.exists(spark, p)]
@@ -210,9 +234,21 @@ def read_table(
     return df.select(*cols)
 
 
+def _read_days(reader, spark: SparkSession, path: str) -> DataFrame:
+    """Read a table by naming its day folders, so Spark lists each one in its
+    own task; a flat export (a file, or a folder without day folders) is read
+    as it is."""
+    day_dirs = [
+        d for d in fs.list_dirs(spark, path) if d.rstrip("/").rsplit("/", 1)[-1].startswith(f"{INGEST_DATE}=")
+    ]
+    if not day_dirs:
+        return reader.parquet(path)
+    return reader.option("basePath", path).parquet(*day_dirs)
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Rows as stored: the folder's ``commit_id`` and the ``source_commit_id`` column."""
-    return spark.read.schema(STORED_SCHEMA).parquet(path)
+    return _read_days(listing_session(spark).read.schema(STORED_SCHEMA), spark, path)
 
 
 def _partition_dir(day, commit: str) -> str:
@@ -270,7 +306,8 @@ def compact(
         for day in day_names
     }
     stored = (
-        spark.read.schema(STORED_SCHEMA)
+        listing_session(spark)
+        .read.schema(STORED_SCHEMA)
         .option("basePath", path)
         .parquet(*[f"{path}/{d}" for d in day_names])
         .filter(F.col(COMMIT_ID).isin(commits))
@@ -331,10 +368,14 @@ def _swap_day(
             fs.rename(spark, f"{staged}/{compacted}", f"{live}/{compacted}")
         else:
             fs.rename(spark, staged, live)
-    for commit_dir in fs.list_dirs(spark, aside):
-        name = commit_dir.rstrip("/").rsplit("/", 1)[-1]
-        if f"{day}/{name}" not in read_set:
-            fs.rename(spark, commit_dir, f"{live}/{name}")
+    # Commits that arrived after the listing were set aside with the day; move
+    # them back. Usually there are none, which one count shows.
+    read_here = sum(1 for rel in read_set if rel.startswith(f"{day}/"))
+    if fs.count_children(spark, aside) > read_here:
+        for commit_dir in fs.list_dirs(spark, aside):
+            name = commit_dir.rstrip("/").rsplit("/", 1)[-1]
+            if f"{day}/{name}" not in read_set:
+                fs.rename(spark, commit_dir, f"{live}/{name}")
 
 
 DONE = "_done"
