@@ -105,24 +105,31 @@ def client_totals(messages: DataFrame) -> DataFrame:
     )
 
 
-def descending_bytes_key(payload):
-    """A string key whose ascending order is the payload's descending byte
-    order: hex digits complemented, then a terminator above every digit."""
-    return F.concat(F.translate(F.hex(payload), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
+def descending_bytes_key(value):
+    """A string key whose ascending order is the descending byte order of
+    ``value`` (binary, or a string by its UTF-8 bytes): hex digits
+    complemented, then a terminator above every digit."""
+    return F.concat(F.translate(F.hex(value), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
 
 
 def last_positions(messages: DataFrame) -> DataFrame:
     """Latest fix per device: largest event time, then larger ingest time,
-    larger message id, smaller payload. An older late row changes nothing."""
+    larger message id, smaller payload. An older late row changes nothing.
+
+    One ``min`` over a struct ordered as wanted: times negated, the short
+    message id reversed through its hex form, the payload compared as it is.
+    """
     rows = typed_stream(messages).filter(
         F.col("ordering_key").isNotNull() & F.col("LATITUDE").isNotNull() & F.col("LONGITUDE").isNotNull()
     )
-    latest = F.max(
+    latest = F.min(
         F.struct(
+            (-F.unix_micros("event_time")).alias("k_event"),
+            (-F.unix_micros("ingest_time")).alias("k_ingest"),
+            descending_bytes_key(F.col("message_id")).alias("k_message"),
+            F.col("payload").alias("k_payload"),
             F.col("event_time"),
-            F.col("ingest_time"),
             F.col("message_id"),
-            descending_bytes_key(F.col("payload")).alias("payload_key"),
             F.col("job_id"),
             F.col("LATITUDE"),
             F.col("LONGITUDE"),

@@ -134,3 +134,22 @@ def test_last_position_ignores_an_older_late_fix(spark, work):
     RES.run_until_done(RES.start(MON.last_positions(stream), f"{work}/out", f"{work}/ck"))
     got = RES.latest_by_key(spark, f"{work}/out", ["ordering_key"]).collect()
     assert len(got) == 1 and got[0]["message_id"] == "m2" and got[0]["LATITUDE"] == -26.5
+
+
+def test_last_position_tie_rules(spark):
+    import datetime as dt
+
+    # Made-up fixes that tie on time: the larger message id wins, and for one id
+    # received twice at the same instant, the smaller payload wins.
+    rec = '"7",20240105,"A","42 ","ACME",a,b,c,d,+00000012.,"9",{lat},+153.25'
+    t = dt.datetime(2024, 1, 5, 10, 0, tzinfo=dt.timezone.utc)
+    schema = "message_id string, publish_time timestamp, ingest_time timestamp, ordering_key string, payload binary"
+    rows = [
+        ("m1", t, t, "a", rec.format(lat="-026.5").encode()),
+        ("m2", t, t, "a", rec.format(lat="-027.5").encode()),
+        ("m3", t, t, "b", rec.format(lat="-029.5").encode()),
+        ("m3", t, t, "b", rec.format(lat="-028.5").encode()),
+    ]
+    got = {r["ordering_key"]: r for r in MON.last_positions(spark.createDataFrame(rows, schema)).collect()}
+    assert got["a"]["message_id"] == "m2" and got["a"]["LATITUDE"] == -27.5
+    assert got["b"]["LATITUDE"] == -28.5
