@@ -153,3 +153,19 @@ def test_last_position_tie_rules(spark):
     got = {r["ordering_key"]: r for r in MON.last_positions(spark.createDataFrame(rows, schema)).collect()}
     assert got["a"]["message_id"] == "m2" and got["a"]["LATITUDE"] == -27.5
     assert got["b"]["LATITUDE"] == -28.5
+
+
+def test_client_totals_over_batches_equal_batch(spark, work):
+    from dropstream.sources.messages import read_message_stream
+
+    src = f"{work}/src"
+    msgs = split_messages(spark, src)
+    for name, builder, keys in (
+        ("totals", MON.client_totals, ["client"]),
+        ("minutes", MON.client_minute_quantity, ["window_start", "client"]),
+    ):
+        stream = read_message_stream(spark, src, max_files_per_trigger=1)
+        RES.run_until_done(RES.start(builder(stream), f"{work}/{name}", f"{work}/ck-{name}"))
+        got = RES.latest_by_key(spark, f"{work}/{name}", keys)
+        expected = builder(msgs).select(*got.columns)
+        assert normalize(got.collect()) == normalize(expected.collect())
