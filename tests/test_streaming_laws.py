@@ -169,3 +169,21 @@ def test_client_totals_over_batches_equal_batch(spark, work):
         got = RES.latest_by_key(spark, f"{work}/{name}", keys)
         expected = builder(msgs).select(*got.columns)
         assert normalize(got.collect()) == normalize(expected.collect())
+
+
+def test_first_receipts_and_sessions_over_batches_equal_batch(spark, work):
+    from dropstream.sources.messages import read_message_stream
+
+    src = f"{work}/src"
+    msgs = split_messages(spark, src)
+    stream = read_message_stream(spark, src, max_files_per_trigger=1)
+    RES.run_until_done(RES.start(MON.first_receipt_per_id(stream), f"{work}/first", f"{work}/ck1"))
+    got = RES.latest_by_key(spark, f"{work}/first", ["message_id"])
+    expected = MON.first_receipt_per_id(msgs).select(*got.columns)
+    assert normalize(got.collect()) == normalize(expected.collect())
+
+    stream = read_message_stream(spark, src, max_files_per_trigger=1)
+    RES.run_until_done(RES.start(MON.device_sessions(stream), f"{work}/sessions", f"{work}/ck2", "complete"))
+    got = RES.latest_snapshot(spark, f"{work}/sessions")
+    expected = MON.device_sessions(msgs).select(*got.columns)
+    assert normalize(got.collect()) == normalize(expected.collect())
