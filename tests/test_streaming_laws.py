@@ -187,3 +187,20 @@ def test_first_receipts_and_sessions_over_batches_equal_batch(spark, work):
     got = RES.latest_snapshot(spark, f"{work}/sessions")
     expected = MON.device_sessions(msgs).select(*got.columns)
     assert normalize(got.collect()) == normalize(expected.collect())
+
+
+def test_sliding_windows_and_device_estimates_over_batches(spark, work):
+    from dropstream.sources.messages import read_message_stream
+
+    src = f"{work}/src"
+    msgs = split_messages(spark, src)
+    for name, builder, keys in (
+        ("sliding", MON.sliding_counts, ["window_start"]),
+        ("devices", MON.devices_per_hour, ["hour_start"]),
+        ("health", MON.minute_health, ["window_start"]),
+    ):
+        stream = read_message_stream(spark, src, max_files_per_trigger=1)
+        RES.run_until_done(RES.start(builder(stream), f"{work}/{name}", f"{work}/ck-{name}"))
+        got = RES.latest_by_key(spark, f"{work}/{name}", keys)
+        expected = builder(msgs).select(*got.columns)
+        assert normalize(got.collect()) == normalize(expected.collect())
