@@ -12,3 +12,18 @@ way on batch and streaming DataFrames.
 """
 
 __version__ = "0.1.0"
+
+from dropstream.operators.parse import classify_messages, table_rows
+from dropstream.sinks.ingest import ingest_batch
+from dropstream.sinks.table import compact, read_table, write_commit
+from dropstream.streaming.ingest import start_ingest
+
+__all__ = [
+    "classify_messages",
+    "compact",
+    "ingest_batch",
+    "read_table",
+    "start_ingest",
+    "table_rows",
+    "write_commit",
+]
