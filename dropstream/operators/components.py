@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``vertices(id)`` and undirected ``edges(src, dst)`` to ``(id, component)``,
     where ``component`` is the smallest id in the vertex's component."""
     both = (
@@ -27,7 +27,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         .checkpoint()
     )
     labels = vertices.select("id", F.col("id").alias("component")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = (
             both.join(labels.withColumnRenamed("id", "src"), "src")
             .groupBy(F.col("dst").alias("id"))
@@ -48,7 +48,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         labels = new.select("id", "component")
         if changed == 0:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def grid_components(cells: DataFrame, offsets, tile: int = 64) -> DataFrame:

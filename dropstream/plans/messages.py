@@ -107,7 +107,9 @@ def device_daily_travel(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("ordering_key").isNotNull() & F.col("LATITUDE").isNotNull() & F.col("LONGITUDE").isNotNull()
     )
     fixes = rows.select(
-        "message_id", "ingest_time", "payload", "ordering_key", "event_time", "LATITUDE", "LONGITUDE"
+        # The payload only breaks ties between receipts, for which its hash will do.
+        "message_id", "ingest_time", F.xxhash64("payload").alias("payload"), "ordering_key", "event_time",
+        "LATITUDE", "LONGITUDE",
     )
     firsts = M.first_receipts(fixes)
     return M.device_daily_travel(firsts)

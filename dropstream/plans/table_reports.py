@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dropstream.config import run_dir
 from dropstream.operators import clustering as CL
@@ -64,7 +65,8 @@ def dedupe_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A clean copy of the table, each distinct data row once, written as a
     new day-partitioned table and read back."""
     out = f"{run_dir(spark, 'dedupe_table_rows')}/table"
-    TBL.write_commit(R.dedupe_rows(_table(spark, data_dir)), out, TBL.new_commit_id("dedupe"))
+    rows = R.dedupe_rows(_table(spark, data_dir)).hint("rebalance", F.col("ingest_date"))
+    TBL.write_commit(rows, out, TBL.new_commit_id("dedupe"))
     return TBL.read_table(spark, out)
 
 

@@ -22,6 +22,7 @@ import datetime as dt
 import json
 import math
 import uuid
+from contextlib import contextmanager
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -179,31 +180,29 @@ def write_rows_with_commits(rows: DataFrame, path: str, check: bool = True) -> N
     create_table(spark, path)
     if check:
         check_layout(spark, path)
-    # Rows of one commit arrive together: one writer, and one file, per commit folder.
-    _write_partitions(rows.select(*DAY_ROW_COLUMNS, COMMIT_ID).repartition(*PARTITION_COLUMNS), path)
+    # Rows of a small commit arrive together and fill one file; a large one is split.
+    evened = rows.select(*DAY_ROW_COLUMNS, COMMIT_ID).hint("rebalance", *map(F.col, PARTITION_COLUMNS))
+    _write_partitions(evened, path)
 
 
 LISTING_THRESHOLD_CONF = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
-def listing_session(spark: SparkSession) -> SparkSession:
-    """A session like ``spark`` that lists table folders with a Spark job.
+@contextmanager
+def parallel_listing(spark: SparkSession):
+    """While open, Spark lists the folders of a read in parallel tasks.
 
-    Spark lists the folders of a read on the driver, one call at a time,
-    when the read names few paths, however many folders lie beneath them; a
-    table with a commit folder per micro-batch holds thousands. This session
-    copies the caller's runtime settings and only lowers that threshold, so
-    listing runs in parallel tasks while everything else behaves as in the
-    caller's session.
+    Otherwise it lists them on the driver, one call at a time, when the read
+    names few paths, however many folders lie beneath them; a table with a
+    commit folder per micro-batch holds thousands. Folders are listed when the
+    DataFrame is made, so the setting is put back right after.
     """
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        try:
-            session.conf.set(key, value)
-        except Exception:
-            continue
-    session.conf.set(LISTING_THRESHOLD_CONF, "1")
-    return session
+    before = spark.conf.get(LISTING_THRESHOLD_CONF)
+    spark.conf.set(LISTING_THRESHOLD_CONF, "1")
+    try:
+        yield spark.read
+    finally:
+        spark.conf.set(LISTING_THRESHOLD_CONF, before)
 
 
 def read_table(
@@ -216,18 +215,19 @@ def read_table(
     only those ingest-day folders are listed and read: a path-based table is
     listed in full before a filter can prune it, so naming the days keeps a
     report on a few days of a long history from listing every commit folder.
-    Folders are listed by parallel tasks (see :func:`listing_session`).
+    Folders are listed by parallel tasks (see :func:`parallel_listing`).
     """
-    reader = listing_session(spark).read.schema(STORED_SCHEMA)
-    if days is None:
-        df = _read_days(reader, spark, path)
-    else:
-        wanted = [f"{path}/{INGEST_DATE}={d.isoformat()}" for d in sorted(set(days))]
-        present = [p for p in wanted if fs.exists(spark, p)]
-        if not present:
-            df = spark.createDataFrame([], STORED_SCHEMA)
+    with parallel_listing(spark) as read:
+        reader = read.schema(STORED_SCHEMA)
+        if days is None:
+            df = _read_days(reader, spark, path)
         else:
-            df = reader.option("basePath", path).parquet(*present)
+            wanted = [f"{path}/{INGEST_DATE}={d.isoformat()}" for d in sorted(set(days))]
+            present = [p for p in wanted if fs.exists(spark, p)]
+            if not present:
+                df = spark.createDataFrame([], STORED_SCHEMA)
+            else:
+                df = reader.option("basePath", path).parquet(*present)
     cols = [F.col(c) for c in DAY_ROW_COLUMNS]
     if with_commit:
         cols.append(F.coalesce(F.col(SOURCE_COMMIT_ID), F.col(COMMIT_ID)).alias(COMMIT_ID))
@@ -248,7 +248,8 @@ def _read_days(reader, spark: SparkSession, path: str) -> DataFrame:
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Rows as stored: the folder's ``commit_id`` and the ``source_commit_id`` column."""
-    return _read_days(listing_session(spark).read.schema(STORED_SCHEMA), spark, path)
+    with parallel_listing(spark) as read:
+        return _read_days(read.schema(STORED_SCHEMA), spark, path)
 
 
 def _partition_dir(day, commit: str) -> str:
@@ -305,13 +306,12 @@ def compact(
         )
         for day in day_names
     }
-    stored = (
-        listing_session(spark)
-        .read.schema(STORED_SCHEMA)
-        .option("basePath", path)
-        .parquet(*[f"{path}/{d}" for d in day_names])
-        .filter(F.col(COMMIT_ID).isin(commits))
-        .withColumn(SOURCE_COMMIT_ID, F.coalesce(F.col(SOURCE_COMMIT_ID), F.col(COMMIT_ID)))
+    with parallel_listing(spark) as read:
+        stored = (
+            read.schema(STORED_SCHEMA).option("basePath", path).parquet(*[f"{path}/{d}" for d in day_names])
+        )
+    stored = stored.filter(F.col(COMMIT_ID).isin(commits)).withColumn(
+        SOURCE_COMMIT_ID, F.coalesce(F.col(SOURCE_COMMIT_ID), F.col(COMMIT_ID))
     )
     tag = uuid.uuid4().hex
     commit = f"{COMPACTED_PREFIX}{tag}"
@@ -454,10 +454,10 @@ def rewrite_partitions(spark: SparkSession, path: str, stored_rows: DataFrame, t
     tag = uuid.uuid4().hex
     staging = f"{path}/_rewrite-{tag}"
     replaced = f"{path}/_replaced-{tag}"
-    # One writer per folder: each rewritten folder gets one file, not one per task.
+    # A small folder gets one file, not one per task; a large one is split over tasks.
     (
         stored_rows.select(*DAY_ROW_COLUMNS, SOURCE_COMMIT_ID, COMMIT_ID)
-        .repartition(*PARTITION_COLUMNS)
+        .hint("rebalance", *map(F.col, PARTITION_COLUMNS))
         .write.mode("overwrite")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(staging)

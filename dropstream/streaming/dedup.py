@@ -12,20 +12,22 @@ from __future__ import annotations
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dropstream.operators import parse as P
 from dropstream.sinks import table as TBL
 from dropstream.sources.messages import read_message_stream
 from dropstream.streaming import monitors as MON
+from dropstream.streaming.ingest import batch_commit_id
 
 
 def dedup_batch_writer(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        firsts = MON.first_receipts_of_batch(batch)
-        TBL.write_commit(P.table_rows(firsts), table, f"{query_id}-{batch_id}", check=False)
+        commit = batch_commit_id(spark, batch_id)
+        rows = P.table_rows(MON.first_receipts_of_batch(batch)).hint("rebalance", F.col("ingest_date"))
+        TBL.write_commit(rows, table, commit, check=False)
 
     return write
 

@@ -62,7 +62,7 @@ def rows_of_batch(classified: DataFrame, grid_side: Optional[DataFrame] = None,
     return rows
 
 
-def _commit_id(spark: SparkSession, batch_id: int) -> str:
+def batch_commit_id(spark: SparkSession, batch_id: int) -> str:
     query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
     if not query_id:
         raise RuntimeError("no streaming query id in the batch context")
@@ -76,7 +76,7 @@ def batch_writer(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        commit = _commit_id(spark, batch_id)
+        commit = batch_commit_id(spark, batch_id)
         obs = Observation(f"ingest_{batch_id}")
         observed = batch.observe(
             obs,

@@ -92,20 +92,24 @@ def test_field_values(spark, classified):
     assert classified["23"]["longitude"] == "+153.25\n"
 
 
-def test_sample_record(spark):
-    # A sample record in the full 23-position layout (invented content), quotes around text fields.
-    text = ('"1862006",20170905,"A","2012078 ","THE LOCAL TRADIE","A ","4551A ","21","Y",+00000254.,'
-            '"40100003",-026.826229900000,+153.113701800000,"14 RAMSAY CRES",,,"PELICAN WATERS","4551",'
-            '+0.00000000000000E+000,+6.00000000000000E+000,+7.66000000000000E+000,"2017-09-04-16.25.37.000000",'
-            '+5.20000000000000E-001')
-    t0 = dt.datetime(2017, 9, 5)
-    df = spark.createDataFrame([("m", t0, t0, None, text.encode())], MESSAGE_SCHEMA)
-    r = P.table_rows(df).collect()[0]
-    assert r["job_id"] == "1862006" and r["DISTN_DATE"] == dt.date(2017, 9, 5)
-    assert r["CLIENT_ID"] == "2012078 " and r["CONTACT_NAME"] == "THE LOCAL TRADIE"
-    assert r["QUANTITY"] == 254 and r["CONTRACT_ID"] == "40100003"
-    assert r["LATITUDE"] == pytest.approx(-26.8262299) and r["LONGITUDE"] == pytest.approx(153.1137018)
-    assert r["ELEVATION"] == 0.0
+def test_full_record(spark):
+    # Made up for the test: all 23 positions, with a client id that ends in a space,
+    # a signed quantity with a final dot, empty positions and signed coordinates.
+    positions = [
+        '"55"', "20310714", '"PM"', '"C-9 "', '"Quillfeather Kites"', '"N"', '"w3"', '"r8"', '"0"', "-00000031.",
+        '"K77"', "+012.500000000000", "-071.250000000000", '"2 Example Row"', "", "", '"Testford"', '"0000"',
+        "+1.50000000000000E+000", "+2.00000000000000E+000", "+0.00000000000000E+000", '"2031-07-13-09.00.00.000000"',
+        "+3.00000000000000E-001",
+    ]
+    assert len(positions) == 23
+    received = dt.datetime(2031, 7, 14)
+    df = spark.createDataFrame([("m", received, received, None, ",".join(positions).encode())], MESSAGE_SCHEMA)
+    (row,) = P.table_rows(df).collect()
+    assert row["job_id"] == "55" and row["DISTN_DATE"] == dt.date(2031, 7, 14)
+    assert row["CLIENT_ID"] == "C-9 " and row["CONTACT_NAME"] == "Quillfeather Kites"
+    assert row["QUANTITY"] == -31 and row["CONTRACT_ID"] == "K77"
+    assert row["LATITUDE"] == 12.5 and row["LONGITUDE"] == -71.25
+    assert row["ELEVATION"] == 0.0
 
 
 def test_decode_and_invalid_bytes(spark):
