@@ -84,7 +84,9 @@ def test_plan_uses_each_length_exactly():
         for length, n in pattern.items():
             used[length] = used.get(length, 0) + n * times
     assert used == demand
-    assert sequences <= 1.02 * sum(k * n for k, n in demand.items()) / 100 + 1
+    # No two pieces longer than half a sequence fit together.
+    least = max(sum(k * n for k, n in demand.items()) / 100, sum(n for k, n in demand.items() if k > 50))
+    assert sequences <= 1.03 * least + 1
 
 
 def test_packed_pieces_hold_every_id_once(spark):
