@@ -152,11 +152,10 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str =
     def count(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for value in batch.column(0).to_pylist():
-                found = np.bincount(_unpack(value))
-                if len(found) > len(total):
-                    total = np.pad(total, (0, len(found) - len(total)))
-                total[: len(found)] += found
+            found = np.bincount(np.concatenate([np.zeros(0, np.int64), *map(_unpack, batch.column(0).to_pylist())]).astype(np.int64))
+            if len(found) > len(total):
+                total = np.pad(total, (0, len(found) - len(total)))
+            total[: len(found)] += found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
 
