@@ -1,8 +1,8 @@
-"""Small pieces the corpus operators share: folds, written tables and orders."""
+"""Small pieces the corpus operators share: folds and written tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropstream.config import run_dir
@@ -25,29 +25,3 @@ def written(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(df.sparkSession, job)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def in_ranges(df: DataFrame, *order: str) -> DataFrame:
-    """``df`` dealt into ranges of ``order``, with ``range_no`` ascending in that
-    order. Written down, so that the numbers hold when tasks run again."""
-    dealt = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order])
-    return written(dealt.withColumn("range_no", F.spark_partition_id()), "ranges")
-
-
-def sum_before(ranged: DataFrame, order: list[str], value: str, name: str) -> DataFrame:
-    """Adds ``name``: the sum of ``value`` over all rows before this one.
-
-    ``ranged`` comes from :func:`in_ranges`. Each range is summed by its own
-    task; only one total per range is ever gathered in one place.
-    """
-    inside = Window.partitionBy("range_no").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    totals = ranged.groupBy("range_no").agg(F.sum(value).alias("_total"))
-    earlier = Window.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("range_no", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
-    local = F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        ranged.withColumn("_local", F.coalesce(local, F.lit(0)))
-        .join(starts, "range_no")
-        .withColumn(name, (F.col("_start") + F.col("_local")).cast("long"))
-        .drop("_start", "_local")
-    )
