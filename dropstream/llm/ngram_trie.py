@@ -38,7 +38,7 @@ _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 #: Stand-ins for the end and the beginning of a text. White space keeps them apart from words.
 END, BEGIN = (xxhash.xxh64_intdigest(mark) for mark in (b" end", b" begin"))
 BLOCK_BYTES = 12 << 20
-SHARD_BYTES = 48 << 20
+SHARD_BYTES = 16 << 20
 CLASSES = 16
 #: A context is split if it has this many tokens and a thousandth of all.
 CROWDED = 100_000
@@ -156,6 +156,19 @@ def _class_context(context: np.ndarray, word_class: np.ndarray) -> np.ndarray:
     return (context ^ (word_class + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Rows of numbers as bytes, the first byte of all rows first. Sorted and small
+    numbers then hold long runs, which Spark's compression takes out of a shuffle."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes() if len(values) else b""
+
+
+def _from_planes(parts: list[bytes], kind: str) -> np.ndarray:
+    """The numbers of all ``parts`` in a row."""
+    width = np.dtype(kind).itemsize
+    rows = [np.frombuffer(p, np.uint8).reshape(width, -1).T for p in parts]
+    return np.concatenate([np.zeros((0, width), np.uint8), *rows]).view(kind).ravel()
+
+
 def _shares(keys: np.ndarray, shards: int) -> np.ndarray:
     """Where each shard's keys begin and end: a shard owns a range of the top 32 bits."""
     edges = (np.arange(1, shards, dtype=np.uint64) << np.uint64(32)) // np.uint64(shards)
@@ -186,14 +199,15 @@ def _requests(blocks: DataFrame, shards: int, keys_of) -> DataFrame:
 
     def ask(batches):
         for batch in batches:
-            for block, held_out, texts in zip(*(c.to_pylist() for c in batch.columns)):
+            for row in range(batch.num_rows):  # one block in memory at a time
+                block, held_out, texts = (column[row].as_py() for column in batch.columns)
                 tokens, sizes = _tokens(texts)
                 keys, place = np.unique(keys_of(tokens, sizes), return_inverse=True)
                 training = np.repeat(~np.array(held_out, bool), sizes)
                 counts = np.bincount(place[training], minlength=len(keys)).astype("<u4")
                 edges = _shares(keys, shards)
                 asked = np.flatnonzero(np.diff(edges))
-                cut = lambda values: pa.array([values[edges[s] : edges[s + 1]].tobytes() for s in asked], pa.binary())
+                cut = lambda values: pa.array([_planes(values[edges[s] : edges[s + 1]]) for s in asked], pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(asked), block)), pa.array(asked.astype(np.int32)), cut(keys), cut(counts)],
                     names=["block", "shard", "keys", "counts"],
@@ -202,18 +216,20 @@ def _requests(blocks: DataFrame, shards: int, keys_of) -> DataFrame:
     return blocks.select("block", "held_out", "texts").mapInArrow(ask, "block long, shard int, keys binary, counts binary")
 
 
-def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """All keys of a shard's requests with their summed counts, and the requests' sizes."""
-    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4")
+def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """The keys of a shard's requests in the order asked, the distinct trained ones with
+    their summed counts, and the requests' sizes."""
+    keys = _from_planes(table["keys"].to_pylist(), "<u8")
+    counts = _from_planes(table["counts"].to_pylist(), "<u4")
     trained = counts > 0
     distinct, place = np.unique(keys[trained], return_inverse=True)
-    return distinct, np.bincount(place, counts[trained], len(distinct)).astype(np.int64), [len(k.as_py()) // 8 for k in table["keys"]]
+    summed = np.bincount(place, counts[trained], len(distinct)).astype(np.int64)
+    return keys, distinct, summed, [len(k.as_py()) // 8 for k in table["keys"]]
 
 
 def _answers(table: pa.Table, values: np.ndarray, sizes: list[int], extra: dict) -> pa.Table:
     ends = np.cumsum(sizes)
-    cut = [values[end - size : end].tobytes() for end, size in zip(ends, sizes)]
+    cut = [_planes(values[end - size : end]) for end, size in zip(ends, sizes)]
     return pa.table({"block": table["block"], "shard": table["shard"], "answer": pa.array(cut, pa.binary()), **extra})
 
 
@@ -230,8 +246,7 @@ def score(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "te
     shards = max(1, -(-size // SHARD_BYTES))
 
     def count_words(table: pa.Table) -> pa.Table:
-        words, counts, sizes = _merged(table)
-        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
+        keys, words, counts, sizes = _merged(table)
         place = np.minimum(np.searchsorted(words, keys), max(0, len(words) - 1))
         found = np.where(words[place] == keys, counts[place], 0) if len(words) else np.zeros(len(keys), np.int64)
         # Sums of the shard, and its words that could be crowded contexts: few by their size.
@@ -261,8 +276,7 @@ def score(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "te
             classes[context] = (tokens, max(n, 1) / total)
 
     def build_and_ask(table: pa.Table) -> pa.Table:
-        pairs, counts, sizes = _merged(table)
-        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
+        keys, pairs, counts, sizes = _merged(table)
         with tempfile.TemporaryDirectory() as folder:
             seen, rest = PairTrie(pairs, counts, classes, folder).ask(keys)
         return _answers(table, np.stack([seen, rest], 1), sizes, {})
@@ -278,13 +292,13 @@ def score(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "te
         ids, held, texts = (block[c][0].as_py() for c in ("ids", "held_out", "texts"))
         answers = answers.sort_by([("kind", "ascending"), ("shard", "ascending")])
         kinds, data = answers["kind"].to_numpy(), answers["answer"].to_pylist()
-        joined = lambda kind: b"".join(d for k, d in zip(kinds, data) if k == kind)
+        joined = lambda kind, width: _from_planes([d for k, d in zip(kinds, data) if k == kind], width)
         tokens, sizes = _tokens(texts)
         first = np.cumsum(sizes) - sizes
-        counts = np.frombuffer(joined(0), "<i8")[np.unique(tokens, return_inverse=True)[1]]
+        counts = joined(0, "<i8")[np.unique(tokens, return_inverse=True)[1]]
         single = (counts + 0.5) / (total + 0.5 * (distinct + 1))
         place = np.unique(_pairs(tokens, sizes, crowded), return_inverse=True)[1]
-        seen, rest = np.frombuffer(joined(1), np.uint16).reshape(-1, 2)[place].T
+        seen, rest = joined(1, "<u4").view("<u2").reshape(-1, 2)[place].T
         model = np.minimum(_restored(seen) + _restored(rest) * single, 1.0)
         add = lambda values: np.add.reduceat(values, first)
         return pa.table({
