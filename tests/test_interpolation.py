@@ -37,8 +37,8 @@ def test_small_grid(spark):
             v = None if (i, j) in ((1, 1), (1, 2)) else float(i * 10 + j)
             rows.append(((i + 900) * 4000 + (j + 1800), i, j, v))
     rows += [(1, 50, 50, None), (2, 50, 51, float("nan"))]
-    for limit in (20_000, 1):
-        solved = interpolate_holes(spark.createDataFrame(rows, GRID_SCHEMA), max_component_cells=limit).collect()
+    for tile in (40, 2):
+        solved = interpolate_holes(spark.createDataFrame(rows, GRID_SCHEMA), tile=tile).collect()
         cells = {(r["cell_lat"], r["cell_lon"]): r for r in solved}
         assert set(cells) == {(1, 1), (1, 2), (3, 3)}
         assert cells[(3, 3)]["was_absent"] and not cells[(1, 1)]["was_absent"]
@@ -52,14 +52,17 @@ def test_grid_of_data(spark):
     check_harmonic([tuple(r) for r in grid.collect()], solved)
 
 
-def test_iterative_path_agrees(spark):
-    grid = read_grid(spark, table_path(data_dir("sf0.01"), GRID))
-    exact = {(r["cell_lat"], r["cell_lon"]): r["elevation"] for r in interpolate_holes(grid).collect()}
-    # Force every component with more than one cell through the distributed iteration.
-    iterative = {(r["cell_lat"], r["cell_lon"]): r["elevation"] for r in interpolate_holes(grid, max_component_cells=1).collect()}
-    assert set(iterative) == set(exact)
-    for k, v in exact.items():
-        assert iterative[k] == pytest.approx(v, rel=1e-6, abs=1e-6)
+def test_hole_over_many_tiles(spark):
+    # A made-up 14x14 hole whose rim follows a plane, which is then the solution everywhere.
+    plane = lambda i, j: 100.0 + 3 * i - 2 * j
+    rows = [
+        ((i + 900) * 4000 + (j + 1800), i, j, plane(i, j) if i in (0, 15) or j in (0, 15) else None)
+        for i in range(16) for j in range(16)
+    ]
+    solved = interpolate_holes(spark.createDataFrame(rows, GRID_SCHEMA), tile=5).collect()
+    assert len(solved) == 14 * 14
+    for r in solved:
+        assert r["elevation"] == pytest.approx(plane(r["cell_lat"], r["cell_lon"]), rel=1e-7)
 
 
 def test_duplicate_cells_are_refused(spark):
