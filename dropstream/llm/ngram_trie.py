@@ -70,13 +70,19 @@ class EliasFano:
         end = zeros[high] - high
         at = np.where(high > 0, zeros[high - 1] - high + 1, 0)
         low = wanted & np.uint64((1 << self.low_bits) - 1)
+        # Halve each bucket until the last number not above the wanted one is left.
+        known &= at < end
+        wide = np.flatnonzero(known & (end - at > 1))
+        while len(wide):
+            middle = (at[wide] + end[wide]) >> 1
+            above = self.low[middle] > low[wide]
+            end[wide[above]] = middle[above]
+            at[wide[~above]] = middle[~above]
+            wide = wide[end[wide] - at[wide] > 1]
+        known = np.flatnonzero(known)
+        known = known[self.low[at[known]] == low[known]]
         found = np.full(len(wanted), -1)
-        open_ = np.flatnonzero(known & (at < end))
-        while len(open_):
-            same = self.low[at[open_]] == low[open_]
-            found[open_[same]] = at[open_[same]]
-            at[open_] += 1
-            open_ = open_[~same & (at[open_] < end[open_])]
+        found[known] = at[known]
         return found
 
 
