@@ -22,6 +22,7 @@ import datetime as dt
 import json
 import math
 import uuid
+from collections import Counter
 from contextlib import contextmanager
 from typing import Optional
 
@@ -286,7 +287,8 @@ def compact(
     appending. Each day gets about ``target_file_bytes`` per file, sized from
     the day folder's bytes (a metadata call, so the data is read once), and
     the write is spread over that many tasks per day, so a large day is never
-    funnelled through one task. ``days`` limits the job to some days. The
+    funnelled through one task. ``days`` limits the job to some days, and days that
+    hold nothing but one compacted folder are left as they are. The
     merged commit folders are kept, hidden from readers, under the returned
     ``replaced`` folder until the operator removes them (after any reader that
     listed the table before the swap is done). Returns that folder and the
@@ -296,8 +298,11 @@ def compact(
     check_layout(spark, path)
     wanted = None if days is None else {f"{INGEST_DATE}={d.isoformat()}" for d in days}
     dirs = [d for d in partition_dirs(spark, path) if wanted is None or d.split("/")[0] in wanted]
+    before = len(dirs)
+    folders = Counter(d.split("/")[0] for d in dirs)
+    dirs = [d for d in dirs if folders[d.split("/")[0]] > 1 or f"/{COMMIT_ID}={COMPACTED_PREFIX}" not in d]
     if not dirs:
-        return {"replaced": None, "commit_dirs_before": 0, "commit_dirs_after": 0, "days": 0}
+        return {"replaced": None, "commit_dirs_before": before, "commit_dirs_after": before, "days": 0}
     day_names = sorted({d.split("/")[0] for d in dirs})
     commits = sorted({d.split("/")[1].split("=", 1)[1] for d in dirs})
     files_per_day = {
@@ -334,7 +339,7 @@ def compact(
     unregister_partitions(spark, catalog_name, dirs)
     return {
         "replaced": replaced,
-        "commit_dirs_before": len(dirs),
+        "commit_dirs_before": before,
         "commit_dirs_after": len(partition_dirs(spark, path)),
         "days": len(day_dirs),
     }

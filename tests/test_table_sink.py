@@ -62,6 +62,19 @@ def test_compaction_keeps_rows_and_commits(spark, tmp_path):
     assert fs.count_files(spark, table) == 2
 
 
+def test_compacted_days_are_left_alone(spark, tmp_path):
+    table = str(tmp_path / "t")
+    for i in range(2):
+        TBL.write_commit(rows(spark, [row(f"j{i}", D1), row(f"k{i}", D2)]), table, f"c{i}")
+    TBL.compact(spark, table)
+    TBL.write_commit(rows(spark, [row("late", D2)]), table, "c2")
+    held = [d for d in TBL.partition_dirs(spark, table) if D1.isoformat() in d]
+    assert TBL.compact(spark, table)["days"] == 1
+    assert [d for d in TBL.partition_dirs(spark, table) if D1.isoformat() in d] == held
+    assert TBL.compact(spark, table) == {"replaced": None, "commit_dirs_before": 2, "commit_dirs_after": 2, "days": 0}
+    assert TBL.read_table(spark, table).count() == 5
+
+
 def test_backfill_rewrites_only_changed_partitions(spark, tmp_path):
     table = str(tmp_path / "t")
     TBL.write_commit(rows(spark, [row("a", D1), row("b", D1, elev=7.5)]), table, "c1")
