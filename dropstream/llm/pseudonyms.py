@@ -13,7 +13,8 @@ What is found, and what it becomes:
 - IPv4 addresses whose four parts are 0 to 255: another such address
 - dates ``yyyy-MM-dd`` that exist, 1900 to 2099: another such date
 - phone numbers with a country code or an area code in brackets: other digits,
-  country code and punctuation kept
+  country code and punctuation kept. A number ends with its country's count of digits,
+  so what follows it is read by itself
 - social security numbers ``ddd-dd-dddd``: other digits
 - card and account numbers of 13 to 19 digits: other digits; if the check digit
   is right, so is the new one's
@@ -29,9 +30,18 @@ SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"
 _BYTE = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IPV4 = rf"(?<![0-9.])(?:{_BYTE}\.){{3}}{_BYTE}(?!\.?[0-9])"
 DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
+#: A digit of a phone number with what may stand before it; never the start of an address or a date.
+_DIGIT = rf"(?:\)[ .-]?|[ .-]?\(|[ .-])?(?!{IPV4}|{DATE})[0-9]"
+#: Country codes by the number of digits that follow them.
+_COUNTRIES = {8: "45|47", 9: "27|31|33|34|40|41|48|61|351|380|420|421", 10: "1|7|30|44|52|90|91", 11: "86"}
+#: Elsewhere, or in another length, the first group that brings nine digits ends the
+#: number; shorter ones are two to four groups.
 PHONE = (
-    r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}"
-    r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4})(?![0-9])"
+    r"(?<![0-9+])(?:"
+    + "|".join(rf"\+(?:{codes})(?:{_DIGIT}){{{n}}}(?![0-9])" for n, codes in _COUNTRIES.items())
+    + rf"|\+[0-9]{{1,3}}(?:{_DIGIT}){{9,12}}?(?![0-9])"
+    + rf"|\+[0-9]{{1,3}}[ .-]?(?:\([0-9]{{2,4}}\)[ .-]?)?[0-9]{{2,4}}(?:[ .-]?(?!{IPV4}|{DATE})[0-9]{{2,4}}){{1,3}}"
+    + r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4})(?![0-9])"
 )
 SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 NUMBER = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])"

@@ -150,6 +150,17 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert found[3]["text"].startswith("call +1 (") and "555-0187" not in found[3]["text"]
 
 
+def test_phone_numbers_end_before_what_follows(spark):
+    # All values are made up for the test.
+    phones = ["+1 (826) 555-4081", "+44 20 7946 0958", "+33 1 99 00 12 34", "+49 30 1234567", "(826) 555-4081"]
+    after = ["190.137.223.204", "1984-02-29", "42", "2024", "x"]
+    texts = [f"{p} {a}" for p in phones for a in after] + phones + after
+    found = {r["doc_id"]: r["text"] for r in pseudonyms.pseudonymise(docs_of(spark, texts), "key").collect()}
+    alone = {t: found[i] for i, t in enumerate(texts)}
+    assert all(alone[v] != v for v in [*phones, *after[:2]]) and all(alone[v] == v for v in after[2:])
+    assert all(alone[f"{p} {a}"] == f"{alone[p]} {alone[a]}" for p in phones for a in after)
+
+
 def test_digit_permutation_is_one_to_one(spark):
     moved = spark.range(1000).select(pseudonyms.permute_digits(F.lpad(F.col("id").cast("string"), 3, "0"), "key", "test").alias("m"))
     assert moved.distinct().count() == 1000 and moved.filter("m rlike '^[0-9]{3}$'").count() == 1000
