@@ -16,9 +16,6 @@ from dropstream.llm.common import written
 from dropstream.llm.queries import PSEUDONYM_KEY, TOXIC_FROM
 from dropstream.llm.tokenize import tokenizer_file
 
-#: A text that resembles no learned language more than this is no prose in any.
-LANGUAGE_FROM = 0.2
-
 
 def _kept(docs: DataFrame, decided: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id ``decided`` holds."""
@@ -28,7 +25,7 @@ def _kept(docs: DataFrame, decided: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without a letter and those in no learned language."""
     found = language_id.identify(docs, language_id.train(docs))
-    return _kept(docs, found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LANGUAGE_FROM)))
+    return _kept(docs, found.filter("familiar"))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dropstream.llm import language_id, ngram_trie, pseudonyms, simhash, syncmers, toxicity, vector_links
 
 EMPTY = "doc_id long, text string"
@@ -46,6 +47,16 @@ def test_languages_of_unseen_texts(spark):
     assert {r["lang_pred"] for r in language_id.identify(labelled, none).collect()} == {"und"}
 
 
+def test_texts_in_unlearned_languages_are_dropped(spark):
+    pick = random.Random(8)
+    rows = [(i, prose(pick, lang), lang) for i, lang in enumerate(list(SYLLABLES) * 30)]
+    others = ["Η γρήγορη καφέ αλεπού πηδάει πάνω από το σκυλί", "敏捷的棕色狐狸跳过了懒狗", "nopea ruskea kettu juoksee", "12 !!"]
+    others += [others[0] * 2000]
+    docs = spark.createDataFrame([*rows, *((100 + i, t, None) for i, t in enumerate(others))], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(90))
+
+
 def test_toxic_texts_are_found_and_clean_ones_left(spark):
     pick = random.Random(1)
     # "grumblefoo" and its forms stand for insults; they are made up for the test.
