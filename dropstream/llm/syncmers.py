@@ -1,10 +1,10 @@
 """Document fingerprints from closed syncmers, in Spark column functions alone.
 
-Words are hashed, and a run of ``WINDOW`` words is an anchor when the smallest of
-its word hashes stands first or last in the run. Whether a run is an anchor
+Characters are hashed, and a run of ``WINDOW`` characters is an anchor when the
+smallest of its hashes stands first or last in the run. Whether a run is an anchor
 depends on nothing outside it, so a passage keeps its anchors wherever it is
-moved and an edit changes only the anchors it touches. About two in ``WINDOW``
-runs are anchors.
+moved and an edit changes only the anchors it touches. Any ``WINDOW - 1`` runs in
+a row hold an anchor, with or without spaces in the text.
 """
 
 from __future__ import annotations
@@ -15,27 +15,30 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WINDOW = 8
+WINDOW = 12
 
 
 def anchors(text: Column, window: int = WINDOW) -> Column:
     """The anchors of ``text`` in the order of their places, as an array of numbers
-    below 2**32. A null text counts as empty; a text of fewer
-    than ``window`` words has one anchor, the whole of it. In a text of fewer than
-    twice as many words, which might have none else, every run is an anchor.
+    below 2**32. A null text counts as empty, white space in a row as one space.
+
+    In a text of up to four times ``window`` characters every run is an anchor, also
+    those that begin before the text, so that an edit leaves some even in a few words.
     """
-    words = F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+")
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    plain = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    hashes = F.transform(F.split(F.concat(F.lit(" " * (window - 1)), plain), ""), lambda c: F.xxhash64(c))
 
     def choose(h: Column) -> Column:
-        last = F.greatest(F.size(h) - (window - 1), F.lit(1))
+        last = F.size(h) - (window - 1)
 
         def closed(i: Column) -> Column:
             # Most runs fail one of the first comparisons, and the rest are skipped.
             edge = F.least(h[i - 1], h[i + (window - 2)])
-            return reduce(lambda so_far, j: so_far & (edge <= h[i + j]), range(1, window - 2), edge <= h[i])
+            return reduce(lambda others, j: (edge <= h[i + j]) & others, range(1, window - 2), edge <= h[i])
 
-        found = F.filter(F.sequence(F.lit(1), last), lambda i: (F.size(h) < 2 * window) | closed(i))
+        found = F.when(last <= 4 * window, F.sequence(F.lit(1), F.greatest(last, F.lit(1)))).otherwise(
+            F.filter(F.sequence(F.lit(window), F.greatest(last, F.lit(window))), closed)
+        )
         return F.transform(found, lambda i: F.xxhash64(F.slice(h, i, window)).bitwiseAND(0xFFFFFFFF))
 
     # As the one element of an array, the hashes are computed once for all steps.

@@ -114,9 +114,10 @@ def test_anchors_are_closed_syncmers_and_survive_moves(spark):
     passage = prose(pick, "aa", 60)
     rows = spark.createDataFrame([(passage, prose(pick, "cc", 40) + " " + passage)], "a string, b string")
     a, b, hashes = rows.select(
-        syncmers.anchors(F.col("a")), syncmers.anchors(F.col("b")), F.transform(F.split("a", " "), lambda w: F.xxhash64(w))
+        syncmers.anchors(F.col("a")), syncmers.anchors(F.col("b")), F.transform(F.split("a", ""), lambda c: F.xxhash64(c))
     ).first()
-    closed = [i for i in range(60 - 7) if min(hashes[i], hashes[i + 7]) == min(hashes[i : i + 8])]
+    reach = syncmers.WINDOW - 1
+    closed = [i for i in range(len(passage) - reach) if min(hashes[i], hashes[i + reach]) == min(hashes[i : i + reach + 1])]
     assert len(a) == len(closed) and set(a) <= set(b)
 
 
@@ -135,6 +136,17 @@ def test_edits_take_the_beginning_of_the_next_document(spark):
     assert syncmers.compare_edits(spark.createDataFrame([], EMPTY)).count() == 0
 
 
+def test_edits_leave_anchors_in_short_texts_and_without_spaces(spark):
+    pick = random.Random(9)
+    short = [" ".join(pick.choices("a red fox runs over old stones near quiet water".split(), k=n)) for n in range(3, 16)]
+    unspaced = ["".join(chr(pick.randrange(0x4E00, 0x9000)) for _ in range(n)) for n in (12, 40, 60, 3000)]
+    unspaced += [prose(pick, "aa", 200).replace(" ", "")]
+    # Each text is followed by one that has nothing in common with it.
+    texts = [t for text in short + unspaced for t in (text, "Ω" * len(text))]
+    found = {r["doc_id"]: r for r in syncmers.compare_edits(docs_of(spark, texts)).collect()}
+    assert all(found[i]["near_edited"] > 0.2 > found[i]["near_next"] for i in range(0, len(texts), 2))
+
+
 def luhn(digits):
     values = [int(d) for d in reversed(digits)]
     return sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])
