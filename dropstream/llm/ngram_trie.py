@@ -14,8 +14,9 @@ into blocks. A block sends each distinct word and pair once, with its training
 count, to the shard that owns it. The shard adds up the counts of all blocks,
 builds its part of the trie and answers each block in the order asked. Contexts
 with more than a thousandth of a large corpus are split over shards by classes
-of the next word, so no context overloads a task; their probability is that of
-the class times that of the word within it.
+of the next word, so no context overloads a task. Each block also asks every class
+how many distinct words it holds; with their sum T, split contexts follow the same
+formula as all others.
 
 Words are told apart by 64-bit hashes in counts and by 32-bit hashes in pairs.
 """
@@ -105,27 +106,29 @@ class PairTrie:
 
     ``pairs`` are sorted distinct ``context << 32 | word`` with training ``counts``.
     ``classes`` has, for each context that is one class of a split one, the tokens of
-    the whole context and the class's share of all tokens.
+    the whole context. Its words have their share of those tokens, and word 0 stands
+    for the number of its distinct words.
     """
 
-    def __init__(self, pairs: np.ndarray, counts: np.ndarray, classes: dict[int, tuple[float, float]], folder: str):
+    def __init__(self, pairs: np.ndarray, counts: np.ndarray, classes: dict[int, int], folder: str):
         contexts, first = np.unique(pairs >> np.uint64(32), return_index=True)
         kinds = np.diff(np.append(first, len(pairs)))
         total = np.add.reduceat(counts, first) if len(first) else np.zeros(0)
-        share, spread = np.ones(len(contexts)), np.ones(len(contexts))
-        for i in np.flatnonzero(np.isin(contexts, np.fromiter(classes, np.uint64, len(classes)))):
-            tokens, mass = classes[int(contexts[i])]
-            share[i], spread[i] = total[i] / tokens, mass
+        whole = total + kinds
+        self.split = np.flatnonzero(np.isin(contexts, np.fromiter(classes, np.uint64, len(classes))))
+        self.kinds = kinds[self.split].astype("<u4")
+        whole[self.split] = [classes[int(c)] for c in contexts[self.split]]
         self.contexts = EliasFano(contexts, folder, "contexts")
-        self.rest = mapped(_quantised(kinds / (total + kinds) * share / spread), folder, "rest")
+        self.rest = mapped(_quantised(kinds / (total + kinds)), folder, "rest")
         # Words of one context follow those of the one before, so all are one rising row.
         place = np.repeat(np.arange(len(contexts), dtype=np.uint64), kinds)
         self.words = EliasFano(place << np.uint64(32) | pairs & np.uint64(0xFFFFFFFF), folder, "words")
-        self.seen = mapped(_quantised(counts / np.repeat(total + kinds, kinds) * np.repeat(share, kinds)), folder, "seen")
+        self.seen = mapped(_quantised(counts / np.repeat(whole, kinds)), folder, "seen")
 
     def ask(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each pair its quantised probability beside the shorter context's, and the
-        weight of that one. Unseen pairs have the mark for none."""
+        weight of that one. Unseen pairs have the mark for none. For word 0 the two are
+        the lower and upper half of the number of distinct words."""
         context = self.contexts.find(pairs >> np.uint64(32))
         rest = np.full(len(pairs), _quantised(np.ones(1))[0])
         seen = np.full(len(pairs), _NONE, np.uint16)
@@ -134,6 +137,12 @@ class PairTrie:
             rest[known] = self.rest[context[known]]
             word = self.words.find(context[known].astype(np.uint64) << np.uint64(32) | pairs[known] & np.uint64(0xFFFFFFFF))
             seen[known[word >= 0]] = self.seen[word[word >= 0]]
+        sums = np.flatnonzero(pairs & np.uint64(0xFFFFFFFF) == 0)
+        if len(sums):
+            kinds = np.zeros(len(sums), "<u4")
+            held = np.isin(context[sums], self.split)
+            kinds[held] = self.kinds[np.searchsorted(self.split, context[sums][held])]
+            seen[sums], rest[sums] = kinds & 0xFFFF, kinds >> 16
         return seen, rest
 
 
@@ -149,13 +158,27 @@ def _tokens(texts: list) -> tuple[np.ndarray, np.ndarray]:
     return out, sizes
 
 
-def _pairs(tokens: np.ndarray, sizes: np.ndarray, crowded: np.ndarray) -> np.ndarray:
-    """``context << 32 | word`` for each token; a crowded context is mixed with the word's class."""
+def _contexts(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The token before each, or the beginning."""
     before = np.concatenate([[np.uint64(BEGIN)], tokens[:-1]]).astype(np.uint64)
     before[np.cumsum(sizes)[:-1]] = BEGIN
+    return before
+
+
+def _class_keys(crowded: np.ndarray) -> np.ndarray:
+    """Word 0 after every class of every crowded context."""
+    classes = np.tile(np.arange(CLASSES, dtype=np.uint64), len(crowded))
+    return _class_context(np.repeat(crowded, CLASSES), classes) >> np.uint64(32) << np.uint64(32)
+
+
+def _pairs(tokens: np.ndarray, sizes: np.ndarray, crowded: np.ndarray) -> np.ndarray:
+    """``context << 32 | word`` for each token; a crowded context is mixed with the word's
+    class. The keys of all classes follow."""
+    before = _contexts(tokens, sizes)
     split = np.flatnonzero(np.isin(before, crowded))
     before[split] = _class_context(before[split], tokens[split] % np.uint64(CLASSES))
-    return before >> np.uint64(32) << np.uint64(32) | tokens >> np.uint64(32)
+    words = np.maximum(tokens >> np.uint64(32), np.uint64(1))
+    return np.concatenate([before >> np.uint64(32) << np.uint64(32) | words, _class_keys(crowded)])
 
 
 def _class_context(context: np.ndarray, word_class: np.ndarray) -> np.ndarray:
@@ -201,7 +224,8 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, held_out) -> DataFrame:
 
 
 def _requests(blocks: DataFrame, shards: int, keys_of) -> DataFrame:
-    """Each block's distinct keys with their training counts, one row per shard asked."""
+    """Each block's distinct keys with their training counts, one row per shard asked.
+    Keys beyond the number of tokens are asked for but not counted."""
 
     def ask(batches):
         for batch in batches:
@@ -210,7 +234,7 @@ def _requests(blocks: DataFrame, shards: int, keys_of) -> DataFrame:
                 tokens, sizes = _tokens(texts)
                 keys, place = np.unique(keys_of(tokens, sizes), return_inverse=True)
                 training = np.repeat(~np.array(held_out, bool), sizes)
-                counts = np.bincount(place[training], minlength=len(keys)).astype("<u4")
+                counts = np.bincount(place[: len(tokens)][training], minlength=len(keys)).astype("<u4")
                 edges = _shares(keys, shards)
                 asked = np.flatnonzero(np.diff(edges))
                 cut = lambda values: pa.array([_planes(values[edges[s] : edges[s + 1]]) for s in asked], pa.binary())
@@ -258,8 +282,7 @@ def score(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "te
         # Sums of the shard, and its words that could be crowded contexts: few by their size.
         large = np.flatnonzero(counts >= CROWDED)
         first = np.arange(table.num_rows) == 0
-        classes = np.bincount((words % np.uint64(CLASSES)).astype(np.int64), counts, CLASSES).astype(np.int64)
-        totals = [[int(counts.sum()), len(words), *classes.tolist()] if f else [] for f in first]
+        totals = [[int(counts.sum()), len(words)] if f else [] for f in first]
         crowded = [[v for i in large for v in (int(words[i].view(np.int64)), int(counts[i]))] if f else [] for f in first]
         extra = {"totals": pa.array(totals, pa.list_(pa.int64())), "crowded": pa.array(crowded, pa.list_(pa.int64()))}
         return _answers(table, found.astype("<i8"), sizes, extra)
@@ -269,17 +292,15 @@ def score(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "te
     )
     words = written(words, "word-counts")
     # One short row per shard; at most a thousand words have a thousandth of all tokens.
-    sums = words.filter(F.size("totals") > 0).select(*[F.col("totals")[i] for i in range(CLASSES + 2)])
+    sums = words.filter(F.size("totals") > 0).select(*[F.col("totals")[i] for i in range(2)])
     sums = sums.agg(*[F.sum(c) for c in sums.columns]).first()
-    total, distinct, *in_class = [int(v or 0) for v in sums]
+    total, distinct = [int(v or 0) for v in sums]
     large = words.filter(F.size("crowded") > 0).select("crowded")
     found = [pair for row in large.toLocalIterator() for pair in zip(row[0][::2], row[0][1::2]) if pair[1] * 1000 >= total]
     crowded = np.array([word for word, _ in found], np.int64).view(np.uint64)
-    classes = {}
-    for word, (_, tokens) in zip(crowded, found):
-        contexts = _class_context(np.full(CLASSES, word), np.arange(CLASSES, dtype=np.uint64)) >> np.uint64(32)
-        for context, n in zip(contexts.tolist(), in_class):
-            classes[context] = (tokens, max(n, 1) / total)
+    order = np.argsort(crowded)
+    crowded, crowd = crowded[order], np.array([n for _, n in found], np.int64)[order]
+    classes = {int(key) >> 32: int(n) for key, n in zip(_class_keys(crowded), np.repeat(crowd, CLASSES))}
 
     def build_and_ask(table: pa.Table) -> pa.Table:
         keys, pairs, counts, sizes = _merged(table)
@@ -304,8 +325,17 @@ def score(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "te
         counts = joined(0, "<i8")[np.unique(tokens, return_inverse=True)[1]]
         single = (counts + 0.5) / (total + 0.5 * (distinct + 1))
         place = np.unique(_pairs(tokens, sizes, crowded), return_inverse=True)[1]
-        seen, rest = joined(1, "<u4").view("<u2").reshape(-1, 2)[place].T
-        model = np.minimum(_restored(seen) + _restored(rest) * single, 1.0)
+        answered = joined(1, "<u4").view("<u2").reshape(-1, 2)[place]
+        seen, rest = (_restored(values) for values in answered[: len(tokens)].T)
+        if len(crowded):
+            low, high = answered[len(tokens) :].astype(np.int64).T
+            kinds = (low + (high << 16)).reshape(-1, CLASSES).sum(1)
+            before = _contexts(tokens, sizes)
+            split = np.flatnonzero(np.isin(before, crowded))
+            which = np.searchsorted(crowded, before[split])
+            seen[split] *= (crowd / (crowd + kinds))[which]
+            rest[split] = (kinds / (crowd + kinds))[which]
+        model = np.minimum(seen + rest * single, 1.0)
         add = lambda values: np.add.reduceat(values, first)
         return pa.table({
             id_col: pa.array(ids, pa.int64()), "held_out": pa.array(held), "n_tokens": sizes,

@@ -207,6 +207,20 @@ def test_scores_by_single_words_and_pairs(spark):
     assert ngram_trie.score(spark.createDataFrame([], EMPTY), F.lit(False)).count() == 0
 
 
+def test_split_contexts_score_like_others(spark, monkeypatch):
+    pick = random.Random(10)
+    # "same" nearly always has one successor; the held-out texts give it others.
+    texts = [" ".join(pick.choices(["same old", "blue sky", "red fox", "one two"], k=20)) for _ in range(80)]
+    texts = [t + (" same fox same two same sky same red" if i % 5 == 0 else "") for i, t in enumerate(texts)]
+    docs, held = docs_of(spark, texts), F.col("doc_id") % 5 == 0
+    whole = {r["doc_id"]: r for r in ngram_trie.score(docs, held).collect()}
+    monkeypatch.setattr(ngram_trie, "CROWDED", 20)
+    split = {r["doc_id"]: r for r in ngram_trie.score(docs, held).collect()}
+    # Probabilities are rounded to 16 bits.
+    assert all(split[i]["score"] == pytest.approx(whole[i]["score"], abs=4e-4 * whole[i]["n_tokens"]) for i in whole)
+    assert any(split[i]["score"] != whole[i]["score"] for i in whole)
+
+
 def test_trie_finds_what_it_holds_and_nothing_else(tmp_path):
     draw = np.random.default_rng(7)
     pairs = np.unique(draw.integers(0, 50, 900).astype(np.uint64) << np.uint64(32) | draw.integers(0, 1 << 32, 900).astype(np.uint64))
