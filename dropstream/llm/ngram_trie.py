@@ -298,6 +298,8 @@ def score(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "te
     large = words.filter(F.size("crowded") > 0).select("crowded")
     found = [pair for row in large.toLocalIterator() for pair in zip(row[0][::2], row[0][1::2]) if pair[1] * 1000 >= total]
     crowded = np.array([word for word, _ in found], np.int64).view(np.uint64)
+    # Nothing follows an end; there are as many beginnings.
+    crowded[crowded == END] = BEGIN
     order = np.argsort(crowded)
     crowded, crowd = crowded[order], np.array([n for _, n in found], np.int64)[order]
     classes = {int(key) >> 32: int(n) for key, n in zip(_class_keys(crowded), np.repeat(crowd, CLASSES))}

@@ -221,6 +221,14 @@ def test_split_contexts_score_like_others(spark, monkeypatch):
     assert any(split[i]["score"] != whole[i]["score"] for i in whole)
 
 
+def test_a_crowded_beginning_is_split_too(spark, monkeypatch):
+    split, keys = [], ngram_trie._class_keys
+    monkeypatch.setattr(ngram_trie, "_class_keys", lambda crowded: split.extend(crowded.tolist()) or keys(crowded))
+    monkeypatch.setattr(ngram_trie, "CROWDED", 20)
+    ngram_trie.score(docs_of(spark, [f"word{i}" for i in range(40)]), F.lit(False))
+    assert split == [ngram_trie.BEGIN]
+
+
 def test_trie_finds_what_it_holds_and_nothing_else(tmp_path):
     draw = np.random.default_rng(7)
     pairs = np.unique(draw.integers(0, 50, 900).astype(np.uint64) << np.uint64(32) | draw.integers(0, 1 << 32, 900).astype(np.uint64))
