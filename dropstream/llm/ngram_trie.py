@@ -6,8 +6,8 @@ The model interpolates pairs with single words by Witten-Bell smoothing:
 
 with C the tokens and T the distinct words seen after v. The trie's first level
 holds contexts, its second the words seen after each. Both are sorted numbers in
-Elias-Fano form with monotone pointers between them; probabilities take 16 bits
-on a log scale. A level is a memory-mapped file while it is asked.
+Elias-Fano form; those of the second begin with the place of their context.
+Probabilities take 16 bits on a log scale. A level is a memory-mapped file while it is asked.
 
 The counts grow with the corpus, so no task ever holds the model. Texts are cut
 into blocks. A block sends each distinct word and pair once, with its training
