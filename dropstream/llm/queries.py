@@ -1,7 +1,8 @@
 """Ready jobs over a folder of corpus tables, each a function of ``(spark, data_dir)``.
 
 ``documents`` holds ``doc_id, text, lang, source, n_chars``; ``labels`` holds
-``doc_id, quality, toxic``; ``embeddings`` holds ``vec_id, embedding``.
+``doc_id, quality, toxic``; ``embeddings`` holds ``vec_id, embedding``;
+``conversations`` holds ``conv_id, turn, role, text``.
 Vocabulary files are taken from the folder that TOKENIZER_DIR names.
 """
 
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from dropstream.config import run_dir
 from dropstream.llm import (
-    bpe, language_id, ngram_trie, packing, pseudonyms, simhash, syncmers, token_files, toxicity, vector_links,
+    bpe, filter_audit, language_id, metric_tree, ngram_trie, packing, prefix_trie, pseudonyms, simhash, syncmers,
+    token_files, toxicity, vector_links,
 )
 from dropstream.llm.common import in_fold
 from dropstream.llm.tokenize import tokenizer_file
@@ -26,7 +28,6 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from four folds out of five."""
     docs = _documents(spark, data_dir)
@@ -96,3 +97,19 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probabilities of each document, learned from four folds out of five."""
     return ngram_trie.score(_documents(spark, data_dir), in_fold("doc_id", 1))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order."""
+    return filter_audit.audit(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner product for every hundredth one."""
+    found = metric_tree.top_products(spark.read.parquet(f"{data_dir}/embeddings.parquet"), queries_every=100, k=10)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trie of conversations that share their first turns, and what sharing saves."""
+    return prefix_trie.prefix_nodes(prefix_trie.rebuilt_turns(spark.read.parquet(f"{data_dir}/conversations.parquet")))
