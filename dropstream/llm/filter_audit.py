@@ -17,8 +17,12 @@ they fail, at most 32 sets per part, and every order follows from these counts.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,19 +33,25 @@ BIT = {letter: 1 << i for i, letter in enumerate(FILTERS)}
 ORDERS = ["".join(order) for order in itertools.permutations(FILTERS)]
 
 
+CAPITALS, MARKS = bytes(range(ord("A"), ord("Z") + 1)), b"#$%&*|"
+
+
+def surface(texts: pa.Array) -> dict[str, pa.Array]:
+    """Per text its digest, whether it has too many capitals, and whether it holds a mark."""
+    data = texts.cast(pa.binary()).to_pylist()
+    capitals = np.array([len(t) - len(t.translate(None, CAPITALS)) for t in data], np.int64)
+    return {
+        "digest": pa.array([hashlib.sha256(t).digest() for t in data], pa.binary()),
+        "capitals": pa.array(100 * capitals > 2 * pc.utf8_length(texts).to_numpy().astype(np.int64)),
+        "marks": pa.array([len(t.translate(None, MARKS)) < len(t) for t in data], pa.bool_()),
+    }
+
+
 def document_flags(docs: DataFrame, part_col: str) -> DataFrame:
     """``doc_id, part, digest, fails`` per document; ``fails`` has the bits of A to D."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    capitals = F.length(text) - F.length(F.regexp_replace(text, "[A-Z]+", ""))
-    flagged = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part"),
-        F.unhex(F.sha2(text, 256)).alias("digest"),
-        (F.lit(100) * capitals > F.lit(2) * F.length(text)).alias("capitals"),
-        text.rlike("[#$%&*|]").alias("marks"),
-        text.alias("text"),
-    )
-    matrix, _ = document_term_matrix(flagged)
+    part = F.coalesce(F.col(part_col).cast("string"), F.lit(""))
+    chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), part.alias("part"), "text")
+    matrix = document_term_matrix(chosen, describe=surface, described="digest: binary, capitals: boolean, marks: boolean")
     fails = (
         F.when(F.col("n_words") < 200, BIT["A"]).otherwise(0)
         + F.when(F.lit(100) * F.col("n_distinct") < F.lit(50) * F.col("n_words"), BIT["B"]).otherwise(0)

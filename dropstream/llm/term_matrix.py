@@ -13,7 +13,7 @@ case counts.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -89,76 +89,79 @@ def compressed_rows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray,
     return shared.dictionary, np.searchsorted(cells, (np.arange(len(texts)) + 1) * width), cells % width, counts
 
 
-def _shards(docs: DataFrame, text_col: str) -> DataFrame:
-    """Shards whose columns are places in the shard's own ``words``. ``docs`` holds the other columns of each document."""
+def _shards(docs: DataFrame, text_col: str, describe: Callable | None, described: str) -> DataFrame:
+    """Shards whose columns are places in the shard's own ``words``."""
     kept = [c for c in docs.columns if c != text_col]
 
     def run(batches):
         number = (TaskContext.get().partitionId() << 32) - 1
         for batch in batches:
             texts = pc.fill_null(batch.column(batch.schema.get_field_index(text_col)), "")
-            others = pa.StructArray.from_arrays([batch.column(batch.schema.get_field_index(c)) for c in kept], kept)
+            others = [batch.column(batch.schema.get_field_index(c)) for c in kept]
             for begin, end in _runs(pc.binary_length(texts).to_numpy(zero_copy_only=False)):
                 number += 1
-                words, ends, columns, counts = compressed_rows(texts.slice(begin, end - begin))
+                some = texts.slice(begin, end - begin)
+                more = describe(some) if describe else {}
+                documents = pa.StructArray.from_arrays([*(c.slice(begin, end - begin) for c in others), *more.values()], [*kept, *more])
+                words, ends, columns, counts = compressed_rows(some)
                 whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-                flat = [pa.array([x.astype(t).tobytes()], pa.binary()) for x, t in ((ends, "<u4"), (columns, "<u4"), (counts, "<u4"))]
+                flat = [pa.array([x.astype("<u4").tobytes()], pa.binary()) for x in (ends, columns, counts)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([number], pa.int64()), whole(others.slice(begin, end - begin)), whole(words), *flat],
+                    [pa.array([number], pa.int64()), whole(documents), whole(words), *flat],
                     names=["shard", "documents", "words", "ends", "columns", "counts"],
                 )
 
-    fields = docs.drop(text_col).schema.simpleString()
-    schema = f"shard long, documents array<{fields}>, words array<string>, ends binary, columns binary, counts binary"
+    fields = ", ".join([*(f"`{f.name}`: {f.dataType.simpleString()}" for f in docs.schema if f.name != text_col), *filter(None, [described])])
+    schema = f"shard long, documents array<struct<{fields}>>, words array<string>, ends binary, columns binary, counts binary"
     return docs.mapInArrow(run, schema)
 
 
-def document_term_matrix(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, DataFrame]:
-    """``(matrix, vocabulary)`` of all rows of ``docs``.
+def document_term_matrix(docs: DataFrame, text_col: str = "text", describe: Callable | None = None, described: str = "") -> DataFrame:
+    """The matrix of all rows of ``docs``, one row per shard.
 
-    ``matrix`` has a row per shard: ``shard``, ``documents`` (the columns of ``docs``
-    but the text, in order), ``ends`` (32-bit), ``columns`` (64-bit word numbers) and
-    ``counts`` (32-bit), all little-endian. ``vocabulary`` has ``word`` and ``column``.
-    A null or text without words has an empty row; repeated documents stay repeated;
-    an empty table has no shards.
+    ``documents`` has the columns of ``docs`` but the text, in order. ``ends`` (32-bit),
+    ``columns`` (64-bit word numbers) and ``counts`` (32-bit) are little-endian.
+    ``n_words`` and ``n_distinct`` are the sum and the number of the nonzero counts of
+    each document. A null text or one without words has an empty row; repeated
+    documents stay repeated; an empty table has no shards.
+
+    ``describe`` may add columns to ``documents``, of the type ``described``: it gets an
+    Arrow array of texts and returns arrays by name.
     """
-    shards = written(_shards(docs, text_col), "term-shards")
-    met = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    parts = Window.partitionBy("part").orderBy("word")
-    vocabulary = met.select("word").distinct().withColumn("part", F.pmod(F.xxhash64("word"), F.lit(VOCABULARY_PARTS)))
-    vocabulary = vocabulary.select("word", ((F.row_number().over(parts) - 1) * F.lit(VOCABULARY_PARTS).cast("long") + F.col("part")).alias("column"))
-    vocabulary = written(vocabulary, "vocabulary")
-    # A shard's words are bounded by its text, so their numbers fit into one row.
-    numbers = met.join(vocabulary, "word").groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("place", "column"))).alias("n"))
+    shards = written(_shards(docs, text_col, describe, described), "term-shards")
+    numbers = numbered_words(shards).groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("place", "column"))).alias("n"))
     numbered = shards.drop("words").join(numbers.select("shard", F.col("n.column").alias("numbers")), "shard", "left")
 
     def renumber(batches):
         for batch in batches:
             get = lambda name: batch.column(batch.schema.get_field_index(name))
-            columns = []
-            for places, numbers in zip(get("columns"), get("numbers")):
+            columns, sums, distinct = [], [], []
+            for places, numbers, ends, counts in zip(*map(get, ("columns", "numbers", "ends", "counts"))):
                 table = numbers.values.to_numpy() if numbers.is_valid else np.zeros(0, np.int64)
                 columns.append(table[np.frombuffer(places.as_buffer(), "<u4")].astype("<i8").tobytes())
-            kept = [pa.array(columns, pa.binary()) if name == "columns" else get(name) for name in names]
-            yield pa.RecordBatch.from_arrays(kept, names=names)
+                ends = np.frombuffer(ends.as_buffer(), "<u4").astype(np.int64)
+                total = np.concatenate([[0], np.cumsum(np.frombuffer(counts.as_buffer(), "<u4"), dtype=np.int64)])
+                sums.append(np.diff(total[ends], prepend=0))
+                distinct.append(np.diff(ends, prepend=0))
+            made = {"columns": pa.array(columns, pa.binary())}
+            made |= {name: pa.array(x, pa.list_(pa.int64())) for name, x in (("n_words", sums), ("n_distinct", distinct))}
+            yield pa.RecordBatch.from_arrays([made[n] if n in made else get(n) for n in schema.names], names=schema.names)
 
-    names = shards.drop("words").columns
-    return numbered.mapInArrow(renumber, shards.drop("words").schema), vocabulary
+    counted = T.ArrayType(T.LongType())
+    schema = T.StructType(shards.drop("words").schema.fields).add("n_words", counted).add("n_distinct", counted)
+    return numbered.mapInArrow(renumber, schema)
 
 
-def row_sums(matrix: DataFrame) -> DataFrame:
-    """The documents of a matrix with ``n_words`` and ``n_distinct``: the sum and the
-    number of the nonzero counts in their rows."""
+def numbered_words(shards: DataFrame) -> DataFrame:
+    """``(shard, place, word, column)``: the number of each word in the vocabulary of all
+    shards. A shard's words are bounded by its text, and a word has a row per shard at most."""
+    met = shards.select("shard", F.posexplode("words").alias("place", "word"))
+    met = met.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(VOCABULARY_PARTS)))
+    rank = F.dense_rank().over(Window.partitionBy("part").orderBy("word")).cast("long")
+    return met.select("shard", "place", "word", ((rank - 1) * VOCABULARY_PARTS + F.col("part")).alias("column"))
 
-    def run(batches):
-        for batch in batches:
-            get = lambda name: batch.column(batch.schema.get_field_index(name))
-            for documents, ends, counts in zip(get("documents"), get("ends"), get("counts")):
-                ends = np.frombuffer(ends.as_buffer(), "<u4").astype(np.int64)
-                total = np.concatenate([[0], np.cumsum(np.frombuffer(counts.as_buffer(), "<u4"), dtype=np.int64)])
-                sums = np.diff(total[ends], prepend=0), np.diff(ends, prepend=0)
-                yield pa.RecordBatch.from_arrays([*documents.values.flatten(), *map(pa.array, sums)], names=names)
 
-    schema = T.StructType(matrix.schema["documents"].dataType.elementType.fields).add("n_words", "long").add("n_distinct", "long")
-    names = schema.fieldNames()
-    return matrix.select("documents", "ends", "counts").mapInArrow(run, schema)
+def row_sums(matrix: DataFrame) -> DataFrame:
+    """The documents of a matrix with their ``n_words`` and ``n_distinct``."""
+    rows = matrix.select(F.explode(F.arrays_zip("documents", "n_words", "n_distinct")).alias("row"))
+    return rows.select("row.documents.*", "row.n_words", "row.n_distinct")

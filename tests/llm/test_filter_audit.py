@@ -85,10 +85,11 @@ def test_columns_are_shared_by_all_shards(spark, monkeypatch):
     monkeypatch.setattr(term_matrix, "SHARD_BYTES", 40)
     texts = [f"every text{i % 7} has some words{i}" for i in range(40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    matrix, vocabulary = term_matrix.document_term_matrix(docs)
-    word = {r["column"]: r["word"] for r in vocabulary.collect()}
-    assert len(word) == vocabulary.count() == len({w for t in texts for w in t.split()})
-    for shard in matrix.collect():
+    shards = term_matrix.document_term_matrix(docs).collect()
+    met = {(r["word"], r["column"]) for r in term_matrix.numbered_words(term_matrix._shards(docs, "text", None, "")).collect()}
+    word = {column: word for word, column in met}
+    assert len(word) == len(met) == len({w for t in texts for w in t.split()})
+    for shard in shards:
         ends, columns = np.frombuffer(shard["ends"], "<u4"), np.frombuffer(shard["columns"], "<i8")
         for doc, (b, e) in zip(shard["documents"], itertools.pairwise([0, *ends])):
             assert {word[c] for c in columns[b:e]} == set(texts[doc["doc_id"]].split())
