@@ -10,6 +10,7 @@ vocabulary. Each distinct word is merged once per worker.
 from __future__ import annotations
 
 import heapq
+import itertools
 import json
 from array import array
 
@@ -25,6 +26,10 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+#: Bytes from which a word is cut before its symbols are listed.
+LONG_WORD = 1000
+#: Bytes of ids handed on at once.
+BATCH_BYTES = 8 << 20
 
 
 def _byte_names() -> dict[str, int]:
@@ -62,6 +67,11 @@ class BytePairs:
             self.strings[token] = bytes(names[c] for c in text) if all(c in names for c in text) else text.encode()
         for text, token in self.specials.items():
             self.strings[token] = text.encode()
+        #: Whether some string of the vocabulary holds two bytes next to each other.
+        self.beside = np.zeros((256, 256), bool)
+        for string in self.strings:
+            held = np.frombuffer(string, np.uint8)
+            self.beside[held[:-1], held[1:]] = True
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
 
     def merge(self, word: bytes) -> list[int]:
@@ -101,13 +111,27 @@ class BytePairs:
             if part in self.specials:
                 ids.append(self.specials[part])
             else:
-                for word in WORDS.findall(part):
-                    ids += self.merge(word.encode("utf-8", "replace"))
+                for word in WORDS.finditer(part):
+                    for run in self._runs(word[0].encode("utf-8", "replace")):
+                        ids += self.merge(run)
         return ids
 
+    def _runs(self, word: bytes) -> list[bytes]:
+        """A long word cut where no token could cross, so that its queue stays short."""
+        if len(word) < LONG_WORD:
+            return [word]
+        data = np.frombuffer(word, np.uint8)
+        cuts = [0, *(np.flatnonzero(~self.beside[data[:-1], data[1:]]) + 1).tolist(), len(word)]
+        return [word[a:b] for a, b in itertools.pairwise(cuts)]
+
     def decode(self, ids) -> bytes:
         return b"".join(map(self.strings.__getitem__, ids))
 
+    def text(self, ids: np.ndarray) -> str:
+        """The text of an array of ids, worked through in pieces."""
+        parts = (self.decode(ids[i : i + BATCH_BYTES // 8].tolist()) for i in range(0, len(ids), BATCH_BYTES // 8))
+        return b"".join(parts).decode("utf-8", "replace")
+
 
 _LOADED: dict[str, tuple[BytePairs, TextEncoder]] = {}
 
@@ -119,18 +143,28 @@ def _load(path: str) -> tuple[BytePairs, TextEncoder]:
     return _LOADED[path]
 
 
-def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """``(id_col, ids)`` per row: the ids as little-endian 32-bit integers in one
-    binary value. A null or empty text has no ids. Repeated rows stay repeated."""
+    binary value. A null or empty text has no ids. Repeated rows stay repeated.
+    With ``decoded``, the text that the ids give back follows, from the same pass."""
 
     def run(batches):
-        _, encoder = _load(vocabulary)
+        pairs, encoder = _load(vocabulary)
         for batch in batches:
-            ids = pa.array([x.tobytes() for x in encoder.encode(batch.column(1))], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=[id_col, "ids"])
-
+            begin, held, size = 0, [], 0
+            for row, ids in enumerate(encoder.encode(batch.column(1)), 1):
+                held.append(ids)
+                size += ids.nbytes
+                if size >= BATCH_BYTES or row == batch.num_rows:
+                    columns = [batch.column(0).slice(begin, len(held)), pa.array([x.tobytes() for x in held], pa.binary())]
+                    if decoded:
+                        columns.append(pa.array([pairs.text(x) for x in held], pa.string()))
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
+                    begin, held, size = row, [], 0
+
+    names = [id_col, "ids", "decoded"][: 2 + decoded]
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, ids binary")
+    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, ids binary" + ", decoded string" * decoded)
 
 
 def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "ids") -> DataFrame:
@@ -141,7 +175,7 @@ def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "ids") -> DataFra
         pairs, _ = _load(vocabulary)
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(ids_col))
-            texts = [pairs.decode(np.frombuffer(x or b"", "<u4").tolist()).decode("utf-8", "replace") for x in column.to_pylist()]
+            texts = [pairs.text(np.frombuffer(x or b"", "<u4")) for x in column.to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
 
     kept = encoded.drop("decoded")

@@ -39,7 +39,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's ids and of the text decoded from them."""
     path = tokenizer_file("byte_bpe_50k.json")
-    both = bpe.decode(bpe.encode(_documents(spark, data_dir), path), path)
+    both = bpe.encode(_documents(spark, data_dir), path, decoded=True)
     return both.select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),

@@ -177,14 +177,14 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str =
                 data, checkpoints = pack_bits(ids, codes, lengths)
                 out.append((len(ids), data, checkpoints.astype("<u8" if len(data) >= 1 << 29 else "<u4").tobytes()))
             columns = [pa.array(c, t) for c, t in zip(zip(*out) if out else ((), (), ()), (pa.int64(), pa.binary(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n", "data", "checkpoints"])
-
-    encoded = ids.mapInArrow(encode, "doc_id long, n long, data binary, checkpoints binary")
-    ordered = encoded.repartitionByRange(F.col("doc_id").asc_nulls_first(), F.xxhash64("data"))
-    ordered = ordered.withColumn("range_no", F.spark_partition_id())
-    ordered.sortWithinPartitions(F.col("doc_id").asc_nulls_first(), F.xxhash64("data")).mapInArrow(
-        _blocks, BLOCK_SCHEMA
-    ).write.parquet(f"{path}/blocks")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *columns, batch.column(2)], names=["doc_id", "n", "data", "checkpoints", "range_no"]
+            )
+
+    # Dealing rows out by range reads them twice, so they are coded afterwards.
+    order = F.col("doc_id").asc_nulls_first(), F.xxhash64("ids")
+    ordered = ids.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids", F.spark_partition_id().alias("range_no"))
+    ordered.mapInArrow(lambda batches: _blocks(encode(batches)), BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
 
 
 BLOCK_SCHEMA = (

@@ -17,15 +17,53 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
-#: Distinct pieces a worker remembers before it starts afresh.
-REMEMBERED = 1_200_000
+#: Bytes of pieces and their ids that a worker remembers, and what each costs besides its letters.
+REMEMBERED, PIECE_COST = 192 << 20, 180
+#: Characters from which a piece is too rare to remember.
+LONG_PIECE = 100
 #: Bytes of text laid out at once, so that memory does not follow the batch size.
-BYTES_AT_ONCE = 24 << 20
+BYTES_AT_ONCE = 8 << 20
+#: Characters handed to a tokenizer in one string and in one call.
+SLICE, CALL = 1 << 16, 1 << 20
 
 #: Marks that end many words and never share a token with letters.
 _TAIL = ".,;:!?%&*$#)"
 _SPACES_BESIDE_SPACE = r"^ | $|[\s\p{Z}\x0b\x1c-\x1f\x{85}] | [\s\p{Z}\x0b\x1c-\x1f\x{85}]|\x01"
+#: Where every supported tokenizer begins a new word, whatever stands on either side. The
+#: letters are those that stay letters when a tokenizer normalises them.
+_WORD_EDGE = regex.compile(r"(?<=[A-Za-z\p{Han}\p{Hiragana}\p{Katakana}])(?=[0-9,;!?)、。，！？])")
+
+
+def slices(text: str) -> Iterator[str]:
+    """``text`` cut at edges of words into parts of about SLICE characters. The ids of the
+    parts together are those of the text. A word that is longer stays whole."""
+    begin = 0
+    while len(text) - begin > SLICE and (edge := _WORD_EDGE.search(text, begin + SLICE)):
+        yield text[begin : edge.start()]
+        begin = edge.start()
+    yield text[begin:]
+
+
+def in_bounded_calls(encode_many: Callable[[list[str]], list[bytes]], strings: list[str]) -> list[bytes]:
+    """The ids of each string, with at most about CALL characters in each call."""
+    out, part, of, size = [b""] * len(strings), [], [], 0
+
+    def call():
+        for i, ids in zip(of, encode_many(part)):
+            out[i] = out[i] + ids if out[i] else ids
+
+    for i, text in enumerate(strings):
+        for piece in slices(text) if len(text) > SLICE else (text,):
+            part.append(piece)
+            of.append(i)
+            size += len(piece) + 8
+            if size >= CALL:
+                call()
+                part, of, size = [], [], 0
+    call()
+    return out
 
 
 def tokenizer_file(name: str) -> str:
@@ -48,24 +86,43 @@ class TextEncoder:
         keeps_spaces: bool,
         remembered: int = REMEMBERED,
     ):
-        self.encode_many, self.keeps_spaces, self.remembered = encode_many, keeps_spaces, remembered
+        self.encode_many = lambda strings: in_bounded_calls(encode_many, strings)
+        self.keeps_spaces, self.remembered = keeps_spaces, remembered
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+        self.size = 0
+
+    def _remember(self, pieces: list[str], ids: list[bytes]) -> None:
+        """Adds to the known pieces. Those not met since the last but one clearing are forgotten."""
+        short = [(p, x) for p, x in zip(pieces, ids) if len(p) < LONG_PIECE]
+        self.size += PIECE_COST * len(short) + sum(len(p) + len(x) for p, x in short)
+        self.known.update(short)
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece; words not met before are encoded together."""
-        known = self.known
-        found = list(map(known.get, pieces))
+        if self.size > self.remembered // 2:
+            self.known, self.earlier, self.size = {}, self.known, 0
+        found = list(map(self.known.get, pieces))
         missing = [i for i, ids in enumerate(found) if ids is None]
+        again = [i for i in missing if pieces[i] in self.earlier]
+        for i in again:
+            found[i] = self.earlier[pieces[i]]
+        self._remember([pieces[i] for i in again], [found[i] for i in again])
+        missing = [i for i in missing if found[i] is None]
         parts = []
         for i in missing:
             piece = pieces[i]
             word = piece.rstrip(_TAIL)
             letters = word[1:] if word[:1] == " " else word
             parts.append((word, piece[len(word) :]) if letters.lower().isalpha() else (piece, ""))
+        known = self.known
         new = list({part for pair in parts for part in pair if part not in known})
-        known.update(zip(new, self.encode_many(new)))
-        for i, (word, tail) in zip(missing, parts):
-            found[i] = known[word] + known[tail] if tail else known[word]
+        ids = self.encode_many(new)
+        met = dict(zip(new, ids))
+        self._remember(new, ids)
+        for i, pair in zip(missing, parts):
+            word, tail = (met[x] if x in met else known[x] for x in pair)
+            found[i] = word + tail if tail else word
         return found
 
     def _lay_out(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,8 +132,6 @@ class TextEncoder:
             pieces = pc.split_pattern(texts, " ")
         numbered = pieces.flatten().dictionary_encode()
         distinct = numbered.dictionary.to_pylist()
-        if len(self.known) > self.remembered:
-            self.known.clear()
         found = self._ids(distinct)
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         ids = np.frombuffer(b"".join(found), "<u4")
@@ -132,11 +187,8 @@ def library_encoder(path: str, keeps_spaces: bool) -> TextEncoder:
         tokenizer.no_padding()
 
         def encode_many(strings: list[str]) -> list[bytes]:
-            out = []
-            for i in range(0, len(strings), 20_000):
-                batch = tokenizer.encode_batch_fast(strings[i : i + 20_000], add_special_tokens=False)
-                out += [array("I", x.ids).tobytes() for x in batch]
-            return out
+            batch = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            return [array("I", x.ids).tobytes() for x in batch]
 
         _ENCODERS[path] = TextEncoder(encode_many, keeps_spaces)
     return _ENCODERS[path]

@@ -1,6 +1,8 @@
 """Token ids, byte pairs, token files and packing, against the tokenizers library."""
 
 import random
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -9,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from dropstream.config import run_dir
-from dropstream.llm import bpe, packing, token_files
+from dropstream.llm import bpe, packing, token_files, tokenize
 from dropstream.llm.tokenize import library_encoder, tokenizer_file
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -35,12 +37,48 @@ def test_ids_equal_those_of_whole_texts(name, keeps_spaces):
         assert ids.tolist() == ids_of(name, text), text
 
 
+@pytest.mark.parametrize("name,keeps_spaces", [(BYTES, True), (WORDS, False)])
+def test_long_texts_are_cut_at_words(monkeypatch, name, keeps_spaces):
+    monkeypatch.setattr(tokenize, "SLICE", 20)
+    monkeypatch.setattr(tokenize, "CALL", 50)
+    parts = [*PARTS, ",", "ΑΣ", ";", "12", "²", "word"]
+    pick = random.Random(8)
+    texts = ["".join(pick.choice(parts) for _ in range(200)) for _ in range(150)]
+    texts += [t.replace(" ", "") for t in texts]
+    encoder = tokenize.TextEncoder(library_encoder(tokenizer_file(name), keeps_spaces).encode_many, keeps_spaces, remembered=5000)
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+        assert ids.tolist() == ids_of(name, text), text
+
+
+def test_a_long_word_is_cut_where_no_token_crosses(monkeypatch):
+    monkeypatch.setattr(bpe, "LONG_WORD", 10)
+    pairs, pick = bpe.BytePairs(tokenizer_file(BYTES)), random.Random(2)
+    for _ in range(50):
+        word = "".join(pick.choice("aeinrstqxzjvk中文é") for _ in range(300))
+        assert pairs.encode(word) == ids_of(BYTES, word)
+
+
+@pytest.mark.parametrize("name,keeps_spaces", [(BYTES, True), (WORDS, False)])
+def test_memory_for_a_long_text_without_spaces_is_bounded(name, keeps_spaces):
+    """24 MB of invented text: a process of its own must stay below 700 MB."""
+    code = f"""
+import resource, pyarrow as pa
+from dropstream.llm.tokenize import library_encoder, tokenizer_file
+text = "".join(f"someletters{{i}},withoutspaces.Andmore!" for i in range(650_000))[: 24 << 20]
+ids, = library_encoder(tokenizer_file({name!r}), {keeps_spaces}).encode(pa.array([text]))
+print(len(ids), resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1024)
+"""
+    out = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout.split()
+    assert int(out[0]) > 5_000_000 and int(out[1]) < 700
+
+
 def test_byte_pairs_equal_the_library_and_decode_to_the_text(spark):
     path = tokenizer_file(BYTES)
     texts = [*odd_texts(600), None, "", "same", "same", "long " * 9000]
     # A clashing extra column is ignored.
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, decoded string")
     rows = bpe.decode(bpe.encode(docs, path), path).collect()
+    assert sorted(rows) == sorted(bpe.encode(docs, path, decoded=True).collect())
     assert len(rows) == len(texts)
     for row in rows:
         text = texts[row["doc_id"]] or ""
