@@ -129,16 +129,19 @@ def document_term_matrix(docs: DataFrame, text_col: str = "text", describe: Call
     Arrow array of texts and returns arrays by name.
     """
     shards = written(_shards(docs, text_col, describe, described), "term-shards")
-    numbers = numbered_words(shards).groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("place", "column"))).alias("n"))
-    numbered = shards.drop("words").join(numbers.select("shard", F.col("n.column").alias("numbers")), "shard", "left")
+    # Both lists take the words in the same order.
+    numbers = numbered_words(shards).groupBy("shard").agg(F.collect_list("place").alias("places"), F.collect_list("column").alias("numbers"))
+    numbered = shards.drop("words").join(numbers, "shard", "left")
 
     def renumber(batches):
         for batch in batches:
             get = lambda name: batch.column(batch.schema.get_field_index(name))
             columns, sums, distinct = [], [], []
-            for places, numbers, ends, counts in zip(*map(get, ("columns", "numbers", "ends", "counts"))):
-                table = numbers.values.to_numpy() if numbers.is_valid else np.zeros(0, np.int64)
-                columns.append(table[np.frombuffer(places.as_buffer(), "<u4")].astype("<i8").tobytes())
+            for local, places, numbers, ends, counts in zip(*map(get, ("columns", "places", "numbers", "ends", "counts"))):
+                table = np.zeros(len(numbers.values) if numbers.is_valid else 0, np.int64)
+                if len(table):
+                    table[places.values.to_numpy()] = numbers.values.to_numpy()
+                columns.append(table[np.frombuffer(local.as_buffer(), "<u4")].astype("<i8").tobytes())
                 ends = np.frombuffer(ends.as_buffer(), "<u4").astype(np.int64)
                 total = np.concatenate([[0], np.cumsum(np.frombuffer(counts.as_buffer(), "<u4"), dtype=np.int64)])
                 sums.append(np.diff(total[ends], prepend=0))

@@ -186,9 +186,24 @@ def library_encoder(path: str, keeps_spaces: bool) -> TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
+        # A word of ASCII letters needs neither normalising nor splitting, which take half of the time.
+        words_only = Tokenizer(tokenizer.model)
+
         def encode_many(strings: list[str]) -> list[bytes]:
-            batch = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            return [array("I", x.ids).tobytes() for x in batch]
+            words, others = {}, []
+            for i, text in enumerate(strings):
+                letters = text[1:] if keeps_spaces and text[:1] == " " else text
+                if not (letters.isascii() and letters.isalpha()):
+                    others.append(i)
+                elif keeps_spaces:
+                    words[i] = text.replace(" ", "\u0120")  # how byte-level vocabularies write a space
+                else:
+                    words[i] = text.lower()
+            out = [b""] * len(strings)
+            for chosen, of, given in ((words_only, words, list(words.values())), (tokenizer, others, [strings[i] for i in others])):
+                for i, found in zip(of, chosen.encode_batch_fast(given, add_special_tokens=False)):
+                    out[i] = array("I", found.ids).tobytes()
+            return out
 
         _ENCODERS[path] = TextEncoder(encode_many, keeps_spaces)
     return _ENCODERS[path]
