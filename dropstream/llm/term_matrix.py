@@ -27,66 +27,75 @@ from dropstream.llm.common import written
 
 #: Bytes of text in one shard; a longer document has a shard of its own.
 SHARD_BYTES = 16 << 20
+#: Bytes of text cut into words at once.
+PIECE_BYTES = 4 << 20
 #: Words are numbered within so many parts of the vocabulary side by side.
 VOCABULARY_PARTS = 1024
 
 _ONE_SPACE = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 
 
-def _runs(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Neighbouring documents of about SHARD_BYTES together."""
-    shard = np.cumsum(sizes, dtype=np.int64) // SHARD_BYTES
-    for _, run in itertools.groupby(range(len(sizes)), shard.__getitem__):
+def _runs(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Neighbouring documents of about ``most`` bytes together."""
+    runs = np.cumsum(sizes, dtype=np.int64) // most
+    for _, run in itertools.groupby(range(len(sizes)), runs.__getitem__):
         run = list(run)
         yield run[0], run[-1] + 1
 
 
+def _spaced(data: memoryview, edges: np.ndarray) -> pa.Array:
+    """The texts between ``edges``, white space turned into spaces."""
+    offsets = (edges - edges[0]).astype(np.int32).tobytes()
+    spaced = bytes(data[edges[0] : edges[-1]]).translate(_ONE_SPACE)
+    return pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(offsets), pa.py_buffer(spaced))
+
+
 def _pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """``(rows, texts)`` of at most about SHARD_BYTES, white space turned into
-    spaces. A longer text comes in several pieces, cut at white space."""
-    edges = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    data = memoryview(texts.buffers()[2] or b"")[edges[0] : edges[-1]]
-    if len(data) <= 2 * SHARD_BYTES:
-        spaced = pa.py_buffer(bytes(data).translate(_ONE_SPACE))
-        offsets = pa.py_buffer((edges - edges[0]).astype(np.int32).tobytes())
-        yield np.arange(len(texts)), pa.StringArray.from_buffers(len(texts), offsets, spaced)
-        return
-    for row, (begin, end) in enumerate(itertools.pairwise((edges - edges[0]).tolist())):
-        while begin < end:
-            cut = min(begin + SHARD_BYTES, end)
-            piece = bytes(data[begin:cut]).translate(_ONE_SPACE)
-            while cut < end and b" " not in piece:
-                cut = min(cut + SHARD_BYTES, end)  # a word longer than a shard stays whole
-                piece = bytes(data[begin:cut]).translate(_ONE_SPACE)
-            if cut < end:
-                piece = piece[: piece.rindex(b" ") + 1]
-            offsets = pa.py_buffer(np.array([0, len(piece)], np.int32).tobytes())
-            yield np.array([row]), pa.StringArray.from_buffers(1, offsets, pa.py_buffer(piece))
-            begin += len(piece)
+    """``(rows, texts)`` of at most about PIECE_BYTES. A longer text comes in several
+    pieces, cut at white space; a word longer than a piece stays whole."""
+    edges = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    data = memoryview(texts.buffers()[2] or b"").cast("B")
+    for first, last in _runs(np.diff(edges), PIECE_BYTES):
+        if edges[last] - edges[first] <= 2 * PIECE_BYTES:
+            yield np.arange(first, last), _spaced(data, edges[first : last + 1])
+            continue
+        for row in range(first, last):
+            begin, end = edges[row], edges[row + 1]
+            while begin < end:
+                cut = min(begin + PIECE_BYTES, end)
+                while cut < end and data[cut] not in b" \t\n\x0b\x0c\r":
+                    cut += 1
+                yield np.array([row]), _spaced(data, np.array([begin, cut]))
+                begin = cut
 
 
 def compressed_rows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """``(words, ends, columns, counts)``: the distinct words of ``texts``, and per text,
     up to its end, the places of its words in ``words`` and their counts."""
-    rows, codes, words = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
-    for of, piece in _pieces(texts):
+    found, words, known = [], [], 0
+    for rows, piece in _pieces(texts):
         split = pc.split_pattern(piece, " ")
         coded = split.flatten().dictionary_encode()
-        row = np.repeat(of, np.diff(split.offsets.to_numpy()))
-        code = coded.indices.to_numpy()
-        empty = coded.dictionary.index("").as_py()
-        held = code != empty
-        rows.append(row[held])
-        codes.append(code[held].astype(np.int64) + sum(map(len, words)))
+        width = len(coded.dictionary)
+        cells = np.repeat(np.arange(len(rows)) * width, np.diff(split.offsets.to_numpy())) + coded.indices.to_numpy()
+        cells, counts = np.unique(cells, return_counts=True)
+        held = cells % max(width, 1) != coded.dictionary.index("").as_py()
+        cells, counts = cells[held], counts[held]
+        found.append([x.astype(np.int32) for x in (rows[cells // width] if width else cells, known + cells % max(width, 1), counts)])
         words.append(coded.dictionary)
-    if not words:
-        return pa.array([], pa.string()), np.zeros(len(texts), np.int64), codes[0], codes[0]
-    joined = pa.chunked_array(words).combine_chunks() if len(words) > 1 else words[0]
-    shared = joined.dictionary_encode()
-    place = shared.indices.to_numpy().astype(np.int64)
+        known += width
+    shared = pa.chunked_array(words, pa.string()).combine_chunks().dictionary_encode()
+    rows, codes, counts = (np.concatenate([np.zeros(0, np.int32), *(f.pop(0) for f in found)]) for _ in range(3))
     width = max(len(shared.dictionary), 1)
-    cells, counts = np.unique(np.concatenate(rows) * width + place[np.concatenate(codes)], return_counts=True)
-    return shared.dictionary, np.searchsorted(cells, (np.arange(len(texts)) + 1) * width), cells % width, counts
+    cells = rows * np.int64(width)
+    cells += shared.indices.to_numpy()[codes]
+    if (np.diff(cells) <= 0).any():  # columns are in the order of their pieces, and a text in several meets its words again
+        order = np.argsort(cells)
+        cells = cells[order]
+        firsts = np.flatnonzero(np.diff(cells, prepend=-1))
+        cells, counts = cells[firsts], np.add.reduceat(counts[order], firsts)
+    rows, columns = np.divmod(cells, width)
+    return shared.dictionary, np.searchsorted(rows, np.arange(len(texts)), "right"), columns, counts
 
 
 def _shards(docs: DataFrame, text_col: str, describe: Callable | None, described: str) -> DataFrame:
@@ -98,7 +107,7 @@ def _shards(docs: DataFrame, text_col: str, describe: Callable | None, described
         for batch in batches:
             texts = pc.fill_null(batch.column(batch.schema.get_field_index(text_col)), "")
             others = [batch.column(batch.schema.get_field_index(c)) for c in kept]
-            for begin, end in _runs(pc.binary_length(texts).to_numpy(zero_copy_only=False)):
+            for begin, end in _runs(pc.binary_length(texts).to_numpy(zero_copy_only=False), SHARD_BYTES):
                 number += 1
                 some = texts.slice(begin, end - begin)
                 more = describe(some) if describe else {}

@@ -28,8 +28,8 @@ BYTES_AT_ONCE = 8 << 20
 #: Characters handed to a tokenizer in one string and in one call.
 SLICE, CALL = 1 << 16, 1 << 20
 
-#: Marks that end many words and never share a token with letters.
-_TAIL = ".,;:!?%&*$#)"
+#: A word and the marks after it, which never share a token with letters or digits.
+_WORD_AND_TAIL = r"(?s)^(?P<word>.*[A-Za-z0-9à-öø-ÿ])(?P<tail>[.,;:!?%&*$#)]+)$"
 _SPACES_BESIDE_SPACE = r"^ | $|[\s\p{Z}\x0b\x1c-\x1f\x{85}] | [\s\p{Z}\x0b\x1c-\x1f\x{85}]|\x01"
 #: Where every supported tokenizer begins a new word, whatever stands on either side. The
 #: letters are those that stay letters when a tokenizer normalises them.
@@ -48,6 +48,8 @@ def slices(text: str) -> Iterator[str]:
 
 def in_bounded_calls(encode_many: Callable[[list[str]], list[bytes]], strings: list[str]) -> list[bytes]:
     """The ids of each string, with at most about CALL characters in each call."""
+    if sum(map(len, strings)) <= 2 * CALL:
+        return encode_many(strings)
     out, part, of, size = [b""] * len(strings), [], [], 0
 
     def call():
@@ -76,8 +78,7 @@ class TextEncoder:
 
     ``encode_many`` turns a list of strings into the bytes of their ids and must
     accept whole texts. ``keeps_spaces`` says whether a token may begin with a
-    space. Letters and the marks after them never share a token, so such pieces
-    are put together from the two.
+    space. Words and the marks after them are encoded apart and put together.
     """
 
     def __init__(
@@ -98,32 +99,20 @@ class TextEncoder:
         self.size += PIECE_COST * len(short) + sum(len(p) + len(x) for p, x in short)
         self.known.update(short)
 
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece; words not met before are encoded together."""
+    def _ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has; words not met before are encoded together."""
         if self.size > self.remembered // 2:
             self.known, self.earlier, self.size = {}, self.known, 0
-        found = list(map(self.known.get, pieces))
+        found = list(map(self.known.get, words))
         missing = [i for i, ids in enumerate(found) if ids is None]
-        again = [i for i in missing if pieces[i] in self.earlier]
+        again = [i for i in missing if words[i] in self.earlier]
         for i in again:
-            found[i] = self.earlier[pieces[i]]
-        self._remember([pieces[i] for i in again], [found[i] for i in again])
-        missing = [i for i in missing if found[i] is None]
-        parts = []
-        for i in missing:
-            piece = pieces[i]
-            word = piece.rstrip(_TAIL)
-            letters = word[1:] if word[:1] == " " else word
-            parts.append((word, piece[len(word) :]) if letters.lower().isalpha() else (piece, ""))
-        known = self.known
-        new = list({part for pair in parts for part in pair if part not in known})
-        ids = self.encode_many(new)
-        met = dict(zip(new, ids))
-        self._remember(new, ids)
-        for i, pair in zip(missing, parts):
-            word, tail = (met[x] if x in met else known[x] for x in pair)
-            found[i] = word + tail if tail else word
-        return found
+            found[i] = self.earlier[words[i]]
+        new = [i for i in missing if found[i] is None] if again else missing
+        for i, ids in zip(new, self.encode_many([words[i] for i in new])):
+            found[i] = ids
+        self._remember([words[i] for i in missing], [found[i] for i in missing])
+        return np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
 
     def _lay_out(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.keeps_spaces:
@@ -131,15 +120,13 @@ class TextEncoder:
         else:
             pieces = pc.split_pattern(texts, " ")
         numbered = pieces.flatten().dictionary_encode()
-        distinct = numbered.dictionary.to_pylist()
-        found = self._ids(distinct)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        ids = np.frombuffer(b"".join(found), "<u4")
-        begins = np.cumsum(sizes) - sizes
-        order = numbered.indices.to_numpy(zero_copy_only=False)
-        lengths = sizes[order]
-        ends = np.cumsum(lengths)
-        flat = ids[np.repeat(begins[order] - (ends - lengths), lengths) + np.arange(lengths.sum())]
+        parts = pc.extract_regex(numbered.dictionary, _WORD_AND_TAIL)
+        words = pc.coalesce(pc.struct_field(parts, "word"), numbered.dictionary).dictionary_encode()
+        tails = pc.fill_null(pc.struct_field(parts, "tail"), "").dictionary_encode()
+        ids, sizes = self._ids(words.dictionary.to_pylist() + tails.dictionary.to_pylist())
+        both = np.column_stack([words.indices.to_numpy(), tails.indices.to_numpy() + len(words.dictionary)])
+        ids, ends = _spread(ids, sizes, both.ravel())
+        flat, ends = _spread(ids, np.diff(ends[1::2], prepend=0), numbered.indices.to_numpy(zero_copy_only=False))
         edges = np.concatenate([[0], ends])[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()]
         return flat, edges
 
@@ -160,6 +147,13 @@ class TextEncoder:
                 yield whole[i] if i in whole else flat[edges[i] : edges[i + 1]]
 
 
+def _spread(ids: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``ids`` that ``order`` names, one after another, and where each ends."""
+    begins, lengths = np.cumsum(sizes) - sizes, sizes[order]
+    ends = np.cumsum(lengths)
+    return ids[np.repeat(begins[order] - (ends - lengths), lengths) + np.arange(lengths.sum())], ends
+
+
 def _parts(texts: pa.Array) -> Iterator[pa.Array]:
     """Runs of ``texts`` of about BYTES_AT_ONCE each; a longer text comes alone."""
     sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)

@@ -60,6 +60,7 @@ def expected(docs, labels):
 @pytest.mark.parametrize("shard_bytes", [1 << 24, 300])
 def test_every_order_equals_plain_counting(spark, monkeypatch, shard_bytes):
     monkeypatch.setattr(term_matrix, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(term_matrix, "PIECE_BYTES", shard_bytes // 4)
     docs = made_up_documents()
     labels = [(1, 1, 0), (2, 0, 1), (11, 1, 1), (30, 1, None), (36, None, 1), (36, 1, 0), (None, 1, 1), (99, 1, 1)]
     found = audit(spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
@@ -73,7 +74,7 @@ def test_an_empty_table_has_no_parts(spark):
 
 
 def test_long_texts_are_counted_in_pieces(monkeypatch):
-    monkeypatch.setattr(term_matrix, "SHARD_BYTES", 50)
+    monkeypatch.setattr(term_matrix, "PIECE_BYTES", 50)
     texts = ["a b a", "", "é" * 300 + " b " + "c\td " * 200, "b"]
     words, ends, columns, counts = term_matrix.compressed_rows(pa.array(texts))
     words = words.to_pylist()
