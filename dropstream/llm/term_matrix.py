@@ -143,20 +143,14 @@ def document_term_matrix(docs: DataFrame, text_col: str = "text", describe: Call
     numbered = shards.drop("words").join(numbers, "shard", "left")
 
     def renumber(batches):
-        for batch in batches:
-            get = lambda name: batch.column(batch.schema.get_field_index(name))
-            columns, sums, distinct = [], [], []
-            for local, places, numbers, ends, counts in zip(*map(get, ("columns", "places", "numbers", "ends", "counts"))):
-                table = np.zeros(len(numbers.values) if numbers.is_valid else 0, np.int64)
-                if len(table):
-                    table[places.values.to_numpy()] = numbers.values.to_numpy()
-                columns.append(table[np.frombuffer(local.as_buffer(), "<u4")].astype("<i8").tobytes())
-                ends = np.frombuffer(ends.as_buffer(), "<u4").astype(np.int64)
-                total = np.concatenate([[0], np.cumsum(np.frombuffer(counts.as_buffer(), "<u4"), dtype=np.int64)])
-                sums.append(np.diff(total[ends], prepend=0))
-                distinct.append(np.diff(ends, prepend=0))
-            made = {"columns": pa.array(columns, pa.binary())}
-            made |= {name: pa.array(x, pa.list_(pa.int64())) for name, x in (("n_words", sums), ("n_distinct", distinct))}
+        for shard in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            get = lambda name: shard.column(shard.schema.get_field_index(name))
+            read = lambda name: np.frombuffer(get(name)[0].as_buffer(), "<u4")
+            table = np.zeros(len(get("numbers").flatten()), np.int64)
+            table[get("places").flatten().to_numpy()] = get("numbers").flatten().to_numpy()
+            ends, total = read("ends").astype(np.int64), np.concatenate([[0], np.cumsum(read("counts"), dtype=np.int64)])
+            made = {"columns": pa.array([table[read("columns")].tobytes()], pa.binary())}
+            made |= {n: pa.array([np.diff(x, prepend=0)], pa.list_(pa.int64())) for n, x in (("n_words", total[ends]), ("n_distinct", ends))}
             yield pa.RecordBatch.from_arrays([made[n] if n in made else get(n) for n in schema.names], names=schema.names)
 
     counted = T.ArrayType(T.LongType())

@@ -95,9 +95,12 @@ class TextEncoder:
 
     def _remember(self, pieces: list[str], ids: list[bytes]) -> None:
         """Adds to the known pieces. Those not met since the last but one clearing are forgotten."""
-        short = [(p, x) for p, x in zip(pieces, ids) if len(p) < LONG_PIECE]
-        self.size += PIECE_COST * len(short) + sum(len(p) + len(x) for p, x in short)
-        self.known.update(short)
+        known, size = self.known, PIECE_COST * len(pieces)
+        for piece, found in zip(pieces, ids):
+            if len(piece) < LONG_PIECE:
+                known[piece] = found
+                size += len(piece) + len(found)
+        self.size += size
 
     def _ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each has; words not met before are encoded together."""
@@ -184,18 +187,18 @@ def library_encoder(path: str, keeps_spaces: bool) -> TextEncoder:
         words_only = Tokenizer(tokenizer.model)
 
         def encode_many(strings: list[str]) -> list[bytes]:
-            words, others = {}, []
+            words, of, others = [], [], []
             for i, text in enumerate(strings):
                 letters = text[1:] if keeps_spaces and text[:1] == " " else text
-                if not (letters.isascii() and letters.isalpha()):
-                    others.append(i)
-                elif keeps_spaces:
-                    words[i] = text.replace(" ", "\u0120")  # how byte-level vocabularies write a space
+                if letters.isascii() and letters.isalpha():
+                    of.append(i)
+                    # Byte-level vocabularies write a space as U+0120.
+                    words.append(text.replace(" ", "\u0120") if keeps_spaces else text.lower())
                 else:
-                    words[i] = text.lower()
+                    others.append(i)
             out = [b""] * len(strings)
-            for chosen, of, given in ((words_only, words, list(words.values())), (tokenizer, others, [strings[i] for i in others])):
-                for i, found in zip(of, chosen.encode_batch_fast(given, add_special_tokens=False)):
+            for chosen, places, given in ((words_only, of, words), (tokenizer, others, [strings[i] for i in others])):
+                for i, found in zip(places, chosen.encode_batch_fast(given, add_special_tokens=False)):
                     out[i] = array("I", found.ids).tobytes()
             return out
 
