@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dropstream.config import run_dir
-from dropstream.plans.paths import MESSAGES, table_path
+from dropstream.plans.paths import GRID, MESSAGES, table_path
 from dropstream.sinks import fs
 from dropstream.sinks import table as TBL
 from dropstream.sources.messages import message_envelope, read_message_stream
-from dropstream.streaming import dedup as D
+from dropstream.sources.tables import read_grid
+from dropstream.streaming import ingest as ING
 from dropstream.streaming import monitors as MON
 from dropstream.streaming import results as RES
 
@@ -111,8 +112,20 @@ def approx_distinct_devices_per_hour(spark: SparkSession, data_dir: str) -> Data
 def ingest_dedup_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest with redeliveries removed: the rows it appends to a new table."""
     d = run_dir(spark, "ingest_dedup_redeliveries")
-    q = D.start_dedup_ingest(
-        spark, table_path(data_dir, MESSAGES), f"{d}/table", f"{d}/checkpoint", available_now=True
+    q = ING.start_ingest(
+        spark, table_path(data_dir, MESSAGES), f"{d}/table", f"{d}/checkpoint", available_now=True, once_per_message=True
     )
     RES.run_until_done(q)
     return TBL.read_table(spark, f"{d}/table")
+
+
+def ingest_once_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest with every option on: each message id is a table row with elevation, or
+    set aside with its status and payload."""
+    d = run_dir(spark, "ingest_once_with_quarantine")
+    q = ING.start_ingest(
+        spark, table_path(data_dir, MESSAGES), f"{d}/table", f"{d}/checkpoint", grid=read_grid(spark, table_path(data_dir, GRID)),
+        available_now=True, quarantine=f"{d}/quarantine", once_per_message=True,
+    )
+    RES.run_until_done(q)
+    return ING.outcomes(spark, f"{d}/table", f"{d}/quarantine")

@@ -68,3 +68,20 @@ SELECT job_id, sched_date AS DISTN_DATE, client_id AS CLIENT_ID, contact_name AS
   q_value AS QUANTITY, contract_id AS CONTRACT_ID, lat_value AS LATITUDE, lon_value AS LONGITUDE,
   CAST(0.0 AS DOUBLE) AS ELEVATION, ingest_date
 FROM firsts WHERE rn = 1 AND status = 'ok'"""
+
+INGEST_ONCE_WITH_QUARANTINE = PARSED_MESSAGES + """
+, firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY ingest_time, payload NULLS FIRST) AS rn FROM parsed
+)
+SELECT f.message_id, f.ingest_date, f.status, f.job_id, f.sched_date AS DISTN_DATE, f.client_id AS CLIENT_ID,
+  f.contact_name AS CONTACT_NAME, f.q_value AS QUANTITY, f.contract_id AS CONTRACT_ID, f.lat_value AS LATITUDE,
+  f.lon_value AS LONGITUDE,
+  CASE WHEN g.elevation > 0 AND NOT isnan(g.elevation)
+       THEN CAST(CAST(CAST(g.elevation AS FLOAT) AS VARCHAR) AS DOUBLE) ELSE 0.0 END AS ELEVATION,
+  CAST(NULL AS BLOB) AS rejected_payload
+FROM firsts f LEFT JOIN elevation_cells g
+  ON g.cell_lat = CAST(floor(f.lat_value * 10) AS BIGINT) AND g.cell_lon = CAST(floor(f.lon_value * 10) AS BIGINT)
+WHERE f.rn = 1 AND f.status = 'ok'
+UNION ALL
+SELECT message_id, ingest_date, status, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, payload
+FROM firsts WHERE rn = 1 AND status <> 'ok'"""

@@ -51,14 +51,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def count_children(spark: SparkSession, path: str) -> int:
-    """Number of entries directly under ``path`` (one listing, no walk)."""
-    fs, p, _ = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return 0
-    return len(fs.listStatus(p))
-
-
 def count_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> int:
     """Visible data files under ``path``: hidden files and folders are skipped."""
     fs, p, _ = _fs_and_path(spark, path)
@@ -80,14 +72,6 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def content_bytes(spark: SparkSession, path: str) -> int:
-    """Total bytes of the files under ``path`` (one metadata call)."""
-    fs, p, _ = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return 0
-    return int(fs.getContentSummary(p).getLength())
-
-
 def glob_dirs(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching a Hadoop glob pattern."""
     fs, p, _ = _fs_and_path(spark, pattern)
@@ -100,19 +84,6 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, s, jvm = _fs_and_path(spark, src)
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    fs.mkdirs(d.getParent())
-    return bool(fs.rename(s, d))
-
-
-def delete(spark: SparkSession, path: str) -> bool:
-    """Delete a path this library created itself in the same run."""
-    fs, p, _ = _fs_and_path(spark, path)
-    return bool(fs.delete(p, True))
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a manifest), replacing any earlier one."""
     fs, p, _ = _fs_and_path(spark, path)
@@ -121,31 +92,3 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p, jvm = _fs_and_path(spark, path)
-    stream = fs.open(p)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
-class Handle:
-    """One FileSystem handle for many metadata operations under one root, so
-    a loop over thousands of folders does not look the file system up again
-    for every call."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._fs, _, self._jvm = _fs_and_path(spark, root)
-
-    def _p(self, path: str):
-        return self._jvm.org.apache.hadoop.fs.Path(path)
-
-    def mkdirs(self, path: str) -> None:
-        self._fs.mkdirs(self._p(path))
-
-    def rename(self, src: str, dst: str) -> bool:
-        """Rename; the destination's parent must exist."""
-        return bool(self._fs.rename(self._p(src), self._p(dst)))

@@ -28,27 +28,17 @@ def backfill_elevation(spark: SparkSession, path: str, grid: DataFrame) -> dict:
     A row whose ELEVATION is above 0.0 keeps it; any other row takes its
     cell's grid value by the positive-only rule, or 0.0. Only the
     ``(ingest_date, commit_id)`` folders holding a row that changes are
-    rewritten; each is staged complete before it replaces the old folder, so
-    readers never see one half rewritten. The old folders are kept, hidden
-    from readers, under the returned ``replaced`` folder.
+    rewritten, and readers switch to all new folders at once.
     """
-    TBL.recover(spark, path)
     TBL.check_layout(spark, path)
     grid_side = E.lookup_side(grid)
     stored = TBL.read_stored(spark, path)
-    candidates = stored.filter(~_has_elevation())
-    updated = _with_backfilled_elevation(candidates, grid_side, keep_old=True)
-    # Distinct folders to rewrite: at most the number of partitions, not rows.
+    updated = _with_backfilled_elevation(stored.filter(~_has_elevation()), grid_side, keep_old=True)
     touched = (
-        updated.filter(~F.col("ELEVATION").eqNullSafe(F.col("_old_elevation")))
-        .select(INGEST_DATE, COMMIT_ID)
-        .distinct()
-        .collect()
-    )
-    touched = [(r[INGEST_DATE], r[COMMIT_ID]) for r in touched]
-    if not touched:
-        return {"partitions": 0}
-    keys = spark.createDataFrame(touched, f"{INGEST_DATE} date, {COMMIT_ID} string")
-    content = stored.join(F.broadcast(keys), [INGEST_DATE, COMMIT_ID], "left_semi")
-    replaced = TBL.rewrite_partitions(spark, path, _with_backfilled_elevation(content, grid_side), touched)
-    return {"partitions": len(touched), "replaced": replaced}
+        updated.filter(~F.col("ELEVATION").eqNullSafe(F.col("_old_elevation"))).select(INGEST_DATE, COMMIT_ID).distinct()
+    ).checkpoint()
+    folders = touched.count()
+    if not folders:
+        return {"partitions": 0, "rewrite": None}
+    content = stored.join(touched, [INGEST_DATE, COMMIT_ID], "left_semi")
+    return {"partitions": folders, "rewrite": TBL.replace_folders(path, _with_backfilled_elevation(content, grid_side), touched)}

@@ -10,19 +10,17 @@ what it wrote before and never duplicates rows, while a new commit always
 appends. Rows already in the table are never truncated or updated by an
 append.
 
-Compaction merges a day's many small commits into one folder
-``commit_id=compacted-<uuid>``; each row keeps its original commit in the data
-column ``source_commit_id``, and :func:`read_table` folds it back into
-``commit_id``.
+Rows that a stored folder holds are never changed in place. Compaction and other
+rewrites write a new folder ``commit_id=rewritten-<uuid>`` per day and then add
+the folders it replaces to the list under ``_replaced``. That one small file is the
+switch: a reader takes the list first, so it sees either the old folders or the
+new one. Each row keeps its original commit in the data column
+``source_commit_id``, and :func:`read_table` folds it back into ``commit_id``.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import math
 import uuid
-from collections import Counter
 from contextlib import contextmanager
 from typing import Optional
 
@@ -40,10 +38,19 @@ from dropstream.schema import (
 from dropstream.sinks import fs
 
 SOURCE_COMMIT_ID = "source_commit_id"
-COMPACTED_PREFIX = "compacted-"
+MESSAGE_ID = "message_id"
+REWRITTEN_PREFIX = "rewritten-"
 
-# What is stored in data files: the table schema plus the original commit of compacted rows.
-STORED_SCHEMA = T.StructType(TABLE_SCHEMA.fields + [T.StructField(SOURCE_COMMIT_ID, T.StringType())])
+# What is stored in data files: the table schema, the original commit of rewritten rows, and
+# the message of rows that the ingest wrote once per message.
+STORED_SCHEMA = T.StructType(
+    TABLE_SCHEMA.fields + [T.StructField(SOURCE_COMMIT_ID, T.StringType()), T.StructField(MESSAGE_ID, T.StringType())]
+)
+STORED_COLUMNS = tuple(STORED_SCHEMA.fieldNames())
+
+# The list of replaced folders, hidden from plain readers by its name.
+REPLACED = "_replaced"
+REPLACED_SCHEMA = f"{INGEST_DATE} date, {COMMIT_ID} string, rewrite string, replaced_at timestamp"
 
 
 class TableLayoutError(ValueError):
@@ -132,20 +139,12 @@ def register_partitions(spark: SparkSession, catalog_name: Optional[str], path:
         spark.sql(f"ALTER TABLE {catalog_name} ADD IF NOT EXISTS {specs}")
 
 
-def unregister_partitions(spark: SparkSession, catalog_name: Optional[str], rel_dirs: list) -> None:
-    if not catalog_name or not rel_dirs:
-        return
-    specs = ", ".join(
-        _partition_spec(rel.split("/")[0].split("=", 1)[1], rel.split("/")[1].split("=", 1)[1]) for rel in rel_dirs
-    )
-    spark.sql(f"ALTER TABLE {catalog_name} DROP IF EXISTS {specs}")
-
-
 def new_commit_id(prefix: str = "batch") -> str:
     return f"{prefix}-{uuid.uuid4()}"
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
+def write_partitions(df: DataFrame, path: str) -> None:
+    """Write ``df`` by ingest day and commit, replacing only the folders it has rows for."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -157,7 +156,8 @@ def _write_partitions(df: DataFrame, path: str) -> None:
 def write_commit(
     rows: DataFrame, path: str, commit_id: str, check: bool = True, catalog_name: Optional[str] = None
 ) -> None:
-    """Append ``rows`` (data columns plus ``ingest_date``) under ``commit_id``.
+    """Append ``rows`` (data columns plus ``ingest_date``, and where they have them
+    ``source_commit_id`` and ``message_id``) under ``commit_id``.
 
     The table is created when missing and its layout is checked when present.
     Writing the same commit again replaces only that commit's files; a new
@@ -169,8 +169,9 @@ def write_commit(
     create_table(spark, path, catalog_name)
     if check:
         check_layout(spark, path)
-    out = rows.select(*DAY_ROW_COLUMNS).withColumn(COMMIT_ID, F.lit(commit_id))
-    _write_partitions(out, path)
+    kept = [c for c in (SOURCE_COMMIT_ID, MESSAGE_ID) if c in rows.columns]
+    out = rows.select(*DAY_ROW_COLUMNS, *kept).withColumn(COMMIT_ID, F.lit(commit_id))
+    write_partitions(out, path)
     register_partitions(spark, catalog_name, path, commit_id)
 
 
@@ -183,7 +184,7 @@ def write_rows_with_commits(rows: DataFrame, path: str, check: bool = True) -> N
         check_layout(spark, path)
     # Rows of a small commit arrive together and fill one file; a large one is split.
     evened = rows.select(*DAY_ROW_COLUMNS, COMMIT_ID).hint("rebalance", *map(F.col, PARTITION_COLUMNS))
-    _write_partitions(evened, path)
+    write_partitions(evened, path)
 
 
 LISTING_THRESHOLD_CONF = "spark.sql.sources.parallelPartitionDiscovery.threshold"
@@ -206,273 +207,126 @@ def parallel_listing(spark: SparkSession):
         spark.conf.set(LISTING_THRESHOLD_CONF, before)
 
 
+def replaced_folders(spark: SparkSession, path: str) -> DataFrame:
+    """The ``(ingest_date, commit_id)`` folders that rewrites have replaced."""
+    if not fs.exists(spark, f"{path}/{REPLACED}"):
+        return spark.createDataFrame([], REPLACED_SCHEMA)
+    return spark.read.schema(REPLACED_SCHEMA).parquet(f"{path}/{REPLACED}")
+
+
+def _load_current(reader, spark: SparkSession, path: str, days: Optional[list] = None) -> Optional[DataFrame]:
+    """``reader`` on the folders that make up the table now; None if there are none.
+
+    The list of replaced folders is taken before Spark lists files. A rewrite that
+    ends in between stays invisible to this reader, and what it replaced is still there.
+    Day folders are named one by one, so Spark lists each in its own task; a flat export
+    (a file, or a folder without day folders) is read as it is.
+    """
+    gone: dict[str, set] = {}
+    if fs.exists(spark, f"{path}/{REPLACED}"):
+        for r in replaced_folders(spark, path).select(INGEST_DATE, COMMIT_ID, "rewrite").collect():
+            gone.setdefault(f"{INGEST_DATE}={r[INGEST_DATE]}", set()).add(f"{COMMIT_ID}={r[COMMIT_ID]}")
+            gone.setdefault("", set()).add(r["rewrite"])
+    finished = sorted(gone.pop("", set()))
+    name = lambda folder: folder.rstrip("/").rsplit("/", 1)[-1]
+    if days is None:
+        day_dirs = [d for d in fs.list_dirs(spark, path) if name(d).startswith(f"{INGEST_DATE}=")]
+        if not day_dirs:
+            return reader.load(path)
+    else:
+        named = [f"{path}/{INGEST_DATE}={d.isoformat()}" for d in sorted(set(days))]
+        day_dirs = [p for p in named if fs.exists(spark, p)]
+    folders = []
+    for day in day_dirs:
+        old = gone.get(name(day))
+        folders += [c for c in fs.list_dirs(spark, day) if name(c) not in old] if old else [day]
+    if not folders:
+        return None
+    rewritten = F.col(COMMIT_ID).cast("string").startswith(REWRITTEN_PREFIX)
+    return reader.option("basePath", path).load(folders).filter(~rewritten | F.col(COMMIT_ID).cast("string").isin(finished))
+
+
+def read_current(spark: SparkSession, path: str, schema, days: Optional[list] = None) -> DataFrame:
+    """The rows of a folder laid out by ingest day and commit, without what rewrites have replaced."""
+    nothing = spark.createDataFrame([], schema)
+    with parallel_listing(spark) as read:
+        found = _load_current(read.format("parquet").schema(schema), spark, path, days)
+    return found.select(*nothing.columns) if found is not None else nothing
+
+
+def read_stored(spark: SparkSession, path: str, days: Optional[list] = None) -> DataFrame:
+    """Rows as stored: the folder's ``commit_id`` and the ``source_commit_id`` column."""
+    return read_current(spark, path, STORED_SCHEMA, days)
+
+
 def read_table(
-    spark: SparkSession, path: str, with_commit: bool = False, days: Optional[list] = None
+    spark: SparkSession, path: str, with_commit: bool = False, days: Optional[list] = None, with_message: bool = False
 ) -> DataFrame:
-    """Read the table: data columns and ``ingest_date``, plus ``commit_id`` if asked.
+    """Read the table: data columns and ``ingest_date``, plus ``commit_id`` and ``message_id`` if asked.
 
     The declared schema is used, so nothing is inferred from files. Rows of
-    compacted folders report the commit that first wrote them. With ``days``
+    rewritten folders report the commit that first wrote them. With ``days``
     only those ingest-day folders are listed and read: a path-based table is
     listed in full before a filter can prune it, so naming the days keeps a
     report on a few days of a long history from listing every commit folder.
     Folders are listed by parallel tasks (see :func:`parallel_listing`).
     """
-    with parallel_listing(spark) as read:
-        reader = read.schema(STORED_SCHEMA)
-        if days is None:
-            df = _read_days(reader, spark, path)
-        else:
-            wanted = [f"{path}/{INGEST_DATE}={d.isoformat()}" for d in sorted(set(days))]
-            present = [p for p in wanted if fs.exists(spark, p)]
-            if not present:
-                df = spark.createDataFrame([], STORED_SCHEMA)
-            else:
-                df = reader.option("basePath", path).parquet(*present)
     cols = [F.col(c) for c in DAY_ROW_COLUMNS]
     if with_commit:
         cols.append(F.coalesce(F.col(SOURCE_COMMIT_ID), F.col(COMMIT_ID)).alias(COMMIT_ID))
-    return df.select(*cols)
-
-
-def _read_days(reader, spark: SparkSession, path: str) -> DataFrame:
-    """Read a table by naming its day folders, so Spark lists each one in its
-    own task; a flat export (a file, or a folder without day folders) is read
-    as it is."""
-    day_dirs = [
-        d for d in fs.list_dirs(spark, path) if d.rstrip("/").rsplit("/", 1)[-1].startswith(f"{INGEST_DATE}=")
-    ]
-    if not day_dirs:
-        return reader.parquet(path)
-    return reader.option("basePath", path).parquet(*day_dirs)
+    if with_message:
+        cols.append(F.col(MESSAGE_ID))
+    return read_stored(spark, path, days).select(*cols)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Rows as stored: the folder's ``commit_id`` and the ``source_commit_id`` column."""
-    with parallel_listing(spark) as read:
-        return _read_days(read.schema(STORED_SCHEMA), spark, path)
-
-
-def _partition_dir(day, commit: str) -> str:
-    return f"{INGEST_DATE}={day.isoformat()}/{COMMIT_ID}={commit}"
-
-
-def partition_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Relative ``ingest_date=.../commit_id=...`` folders currently in the table."""
-    out = []
-    for day_dir in fs.list_dirs(spark, path):
-        day_name = day_dir.rstrip("/").rsplit("/", 1)[-1]
-        if not day_name.startswith(f"{INGEST_DATE}="):
-            continue
-        for commit_dir in fs.list_dirs(spark, day_dir):
-            commit_name = commit_dir.rstrip("/").rsplit("/", 1)[-1]
-            if commit_name.startswith(f"{COMMIT_ID}="):
-                out.append(f"{day_name}/{commit_name}")
-    return sorted(out)
-
-
-def compact(
-    spark: SparkSession,
-    path: str,
-    target_file_bytes: int = 256 * 1024 * 1024,
-    days: Optional[list] = None,
-    catalog_name: Optional[str] = None,
-) -> dict:
-    """Rewrite each ingest day into a few large files, rows unchanged.
+def replace_folders(path: str, rows: DataFrame, replaced: DataFrame) -> str:
+    """Put ``rows``, as read from the stored folders, in the place of the ``replaced`` ones.
 
-    The commit folders present when the job starts are read; all commits of a
-    day merge into one folder ``commit_id=compacted-<uuid>`` and each row keeps
-    its original commit in ``source_commit_id``. Commits that arrive while the
-    job runs are not read and stay in place, so a running ingest can keep
-    appending. Each day gets about ``target_file_bytes`` per file, sized from
-    the day folder's bytes (a metadata call, so the data is read once), and
-    the write is spread over that many tasks per day, so a large day is never
-    funnelled through one task. ``days`` limits the job to some days, and days that
-    hold nothing but one compacted folder are left as they are. The
-    merged commit folders are kept, hidden from readers, under the returned
-    ``replaced`` folder until the operator removes them (after any reader that
-    listed the table before the swap is done). Returns that folder and the
-    number of commit folders before and after.
+    ``rows`` must hold the complete new content of the ``(ingest_date, commit_id)``
+    folders in ``replaced``. Each day gets one new folder with files of about the session's
+    advisory partition size. Readers switch when the list of replaced folders gets its new
+    file, which Spark moves into place whole. A rewrite that is lost before that leaves
+    folders that no reader takes, and can simply be run again. Replaced folders stay on
+    disk. Run one rewrite of a table at a time; appends may go on. Returns the new folders' name.
     """
-    recover(spark, path)
-    check_layout(spark, path)
-    wanted = None if days is None else {f"{INGEST_DATE}={d.isoformat()}" for d in days}
-    dirs = [d for d in partition_dirs(spark, path) if wanted is None or d.split("/")[0] in wanted]
-    before = len(dirs)
-    folders = Counter(d.split("/")[0] for d in dirs)
-    dirs = [d for d in dirs if folders[d.split("/")[0]] > 1 or f"/{COMMIT_ID}={COMPACTED_PREFIX}" not in d]
-    if not dirs:
-        return {"replaced": None, "commit_dirs_before": before, "commit_dirs_after": before, "days": 0}
-    day_names = sorted({d.split("/")[0] for d in dirs})
-    commits = sorted({d.split("/")[1].split("=", 1)[1] for d in dirs})
-    files_per_day = {
-        dt.date.fromisoformat(day.split("=", 1)[1]): max(
-            1, math.ceil(fs.content_bytes(spark, f"{path}/{day}") / target_file_bytes)
-        )
-        for day in day_names
-    }
-    with parallel_listing(spark) as read:
-        stored = (
-            read.schema(STORED_SCHEMA).option("basePath", path).parquet(*[f"{path}/{d}" for d in day_names])
-        )
-    stored = stored.filter(F.col(COMMIT_ID).isin(commits)).withColumn(
-        SOURCE_COMMIT_ID, F.coalesce(F.col(SOURCE_COMMIT_ID), F.col(COMMIT_ID))
-    )
-    tag = uuid.uuid4().hex
-    commit = f"{COMPACTED_PREFIX}{tag}"
-    staging = f"{path}/_compaction-{tag}"
-    replaced = f"{path}/_replaced-{tag}"
-    files_of = F.create_map(*[x for d, n in files_per_day.items() for x in (F.lit(d), F.lit(n))])
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in STORED_SCHEMA.fieldNames()]), files_of[F.col(INGEST_DATE)])
-    out = (
-        stored.withColumn(COMMIT_ID, F.lit(commit))
-        .repartition(sum(files_per_day.values()), F.col(INGEST_DATE), salt)
-        .select(*DAY_ROW_COLUMNS, SOURCE_COMMIT_ID, COMMIT_ID)
-    )
-    out.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staging)
-    day_dirs = [d for d in day_names if fs.exists(spark, f"{staging}/{d}")]
-    _write_manifest(spark, staging, "compaction", tag, day_dirs, dirs)
-    _finish_compaction(spark, path, staging, replaced, commit, day_dirs, set(dirs))
-    # The staging folder was made by this run and is empty of data now.
-    fs.delete(spark, staging)
-    register_partitions(spark, catalog_name, path, commit)
-    unregister_partitions(spark, catalog_name, dirs)
-    return {
-        "replaced": replaced,
-        "commit_dirs_before": before,
-        "commit_dirs_after": len(partition_dirs(spark, path)),
-        "days": len(day_dirs),
-    }
-
-
-MANIFEST = "_manifest.json"
+    rewrite = new_commit_id(REWRITTEN_PREFIX.rstrip("-"))
+    kept = rows.withColumn(SOURCE_COMMIT_ID, F.coalesce(SOURCE_COMMIT_ID, COMMIT_ID)).withColumn(COMMIT_ID, F.lit(rewrite))
+    write_partitions(kept.hint("rebalance", F.col(INGEST_DATE)), path)
+    gone = replaced.select(INGEST_DATE, COMMIT_ID, F.lit(rewrite).alias("rewrite"), F.current_timestamp().alias("replaced_at"))
+    gone.coalesce(1).write.mode("append").parquet(f"{path}/{REPLACED}")
+    return rewrite
 
 
-def _write_manifest(spark: SparkSession, staging: str, kind: str, tag: str, units: list, read: list) -> None:
-    """Record what a rewrite is about to swap, so an interrupted swap can be finished."""
-    body = {"kind": kind, "tag": tag, "units": units, "read": read}
-    fs.write_text(spark, f"{staging}/{MANIFEST}", json.dumps(body))
-
-
-def _swap_day(
-    spark: SparkSession, path: str, staging: str, replaced: str, day: str, commit: str, read_set: set
-) -> None:
-    """Replace one day's folder by its compacted folder with two renames;
-    commits that were not part of the compaction are moved back.
+def withdraw_messages(stored: DataFrame, path: str, ids: DataFrame, keep_commit: str) -> None:
+    """Take the rows of the messages in ``ids`` out of all commits but ``keep_commit``.
 
-    Each step checks what is already done, so running it again after an
-    interruption finishes the swap instead of repeating it.
+    ``stored`` is the current content of ``path``. Only folders that hold such a row are rewritten.
     """
-    live, aside, staged = f"{path}/{day}", f"{replaced}/{day}", f"{staging}/{day}"
-    compacted = f"{COMMIT_ID}={commit}"
-    if fs.exists(spark, staged):
-        if not fs.exists(spark, aside):
-            fs.rename(spark, live, aside)
-        if fs.exists(spark, live):
-            # A writer created the day again in between: move the compacted commit in.
-            fs.rename(spark, f"{staged}/{compacted}", f"{live}/{compacted}")
-        else:
-            fs.rename(spark, staged, live)
-    # Commits that arrived after the listing were set aside with the day; move
-    # them back. Usually there are none, which one count shows.
-    read_here = sum(1 for rel in read_set if rel.startswith(f"{day}/"))
-    if fs.count_children(spark, aside) > read_here:
-        for commit_dir in fs.list_dirs(spark, aside):
-            name = commit_dir.rstrip("/").rsplit("/", 1)[-1]
-            if f"{day}/{name}" not in read_set:
-                fs.rename(spark, commit_dir, f"{live}/{name}")
-
-
-DONE = "_done"
-
-
-def _finish_compaction(spark, path, staging, replaced, commit, day_dirs, read_set) -> None:
-    for day in day_dirs:
-        _swap_day(spark, path, staging, replaced, day, commit, read_set)
-    fs.write_text(spark, f"{staging}/{DONE}", "")
-
+    older = stored.filter(F.coalesce(SOURCE_COMMIT_ID, COMMIT_ID) != keep_commit)
+    touched = older.join(ids, MESSAGE_ID, "left_semi").select(INGEST_DATE, COMMIT_ID).distinct().checkpoint()
+    if not touched.isEmpty():
+        content = older.join(touched, [INGEST_DATE, COMMIT_ID], "left_semi").join(ids, MESSAGE_ID, "left_anti")
+        replace_folders(path, content.select(*stored.columns), touched)
 
-def _swap_unit(spark: SparkSession, path: str, staging: str, replaced: str, rel: str) -> None:
-    """Replace one ``ingest_date/commit_id`` folder by its staged copy; safe to repeat."""
-    live, aside, staged = f"{path}/{rel}", f"{replaced}/{rel}", f"{staging}/{rel}"
-    if not fs.exists(spark, staged):
-        return
-    if fs.exists(spark, live) and not fs.exists(spark, aside):
-        fs.rename(spark, live, aside)
-    if not fs.exists(spark, live):
-        fs.rename(spark, staged, live)
-
-
-def recover(spark: SparkSession, path: str) -> list:
-    """Finish compactions and partition rewrites that were interrupted while
-    swapping folders (for example by a lost driver). A rewrite interrupted
-    before its manifest was written never touched the table, which still
-    holds the old folders; its hidden staging folder is left as it is.
-    Returns the tags whose swap was finished."""
-    done = []
-    for staging in fs.list_dirs(spark, path):
-        name = staging.rstrip("/").rsplit("/", 1)[-1]
-        if not name.startswith(("_compaction-", "_rewrite-")):
-            continue
-        if fs.exists(spark, f"{staging}/{DONE}") or not fs.exists(spark, f"{staging}/{MANIFEST}"):
-            continue
-        tag = name.split("-", 1)[1]
-        replaced = f"{path}/_replaced-{tag}"
-        manifest = json.loads(fs.read_text(spark, f"{staging}/{MANIFEST}"))
-        if manifest["kind"] == "compaction":
-            _finish_compaction(
-                spark, path, staging, replaced, f"{COMPACTED_PREFIX}{tag}", manifest["units"], set(manifest["read"])
-            )
-        else:
-            _finish_rewrite(spark, path, staging, replaced, manifest["units"])
-        done.append(tag)
-    return done
-
-
-def _finish_rewrite(spark, path, staging, replaced, units, fresh: bool = False) -> None:
-    """Swap every staged folder in. A ``fresh`` swap, right after staging in
-    the same run, knows the state of every folder and skips the checks that
-    recovery needs."""
-    if fresh:
-        handle = fs.Handle(spark, path)
-        for day in sorted({rel.split("/")[0] for rel in units}):
-            handle.mkdirs(f"{replaced}/{day}")
-        for rel in units:
-            handle.rename(f"{path}/{rel}", f"{replaced}/{rel}")
-            handle.rename(f"{staging}/{rel}", f"{path}/{rel}")
-    else:
-        for rel in units:
-            _swap_unit(spark, path, staging, replaced, rel)
-    fs.write_text(spark, f"{staging}/{DONE}", "")
 
+def compact(spark: SparkSession, path: str, days: Optional[list] = None) -> dict:
+    """Rewrite each ingest day into a few large files, rows unchanged.
 
-def rewrite_partitions(spark: SparkSession, path: str, stored_rows: DataFrame, touched: list) -> Optional[str]:
-    """Replace the given ``(ingest_date, commit_id)`` folders with ``stored_rows``.
-
-    ``stored_rows`` must hold the complete new content of exactly those
-    folders, in the stored layout. Other folders are not read or written. The
-    replaced folders are kept, hidden from readers, under the returned
-    ``_replaced-<tag>`` folder until the operator removes them.
+    All commits of a day merge into one folder and each row keeps its original
+    commit. Days with a single folder are left as they are, and ``days`` limits the
+    job to some days. Commits that arrive while the job runs are not read and stay in
+    place, so a running ingest can keep appending. Returns the number of days
+    rewritten and of commit folders read.
     """
-    if not touched:
-        return None
-    tag = uuid.uuid4().hex
-    staging = f"{path}/_rewrite-{tag}"
-    replaced = f"{path}/_replaced-{tag}"
-    # A small folder gets one file, not one per task; a large one is split over tasks.
-    (
-        stored_rows.select(*DAY_ROW_COLUMNS, SOURCE_COMMIT_ID, COMMIT_ID)
-        .hint("rebalance", *map(F.col, PARTITION_COLUMNS))
-        .write.mode("overwrite")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(staging)
-    )
-    units = [_partition_dir(d, c) for d, c in touched]
-    _write_manifest(spark, staging, "rewrite", tag, units, units)
-    _finish_rewrite(spark, path, staging, replaced, units, fresh=True)
-    # The staging folder was made by this run and is empty of data now.
-    fs.delete(spark, staging)
-    return replaced
+    check_layout(spark, path)
+    folders = read_stored(spark, path, days).groupBy(INGEST_DATE).agg(F.countDistinct(COMMIT_ID).alias("folders"))
+    crowded = folders.filter("folders > 1").collect()  # one row per day
+    if not crowded:
+        return {"days": 0, "folders": 0, "rewrite": None}
+    # Its files are listed here, once: what is written and what is replaced agree.
+    stored = read_stored(spark, path, [r[INGEST_DATE] for r in crowded])
+    rewrite = replace_folders(path, stored, stored.select(INGEST_DATE, COMMIT_ID).distinct())
+    return {"days": len(crowded), "folders": sum(r["folders"] for r in crowded), "rewrite": rewrite}
 
 
 def layout_report(spark: SparkSession, path: str) -> DataFrame:
@@ -480,19 +334,14 @@ def layout_report(spark: SparkSession, path: str) -> DataFrame:
 
     Files are listed with Spark's ``binaryFile`` source, which discovers the
     ``ingest_date``/``commit_id`` folders in parallel and reads no file
-    content when only the path and length are selected; hidden folders (held
-    for removal, or staging) are skipped like every reader skips them. Days
+    content when only the path and length are selected; replaced folders are
+    left out, as in every read. Days
     with many commit folders or small files are the ones to compact.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .load(path)
-        .select(
-            F.col(INGEST_DATE).cast("date").alias(INGEST_DATE),
-            F.col(COMMIT_ID).cast("string").alias(COMMIT_ID),
-            "length",
-        )
+    with parallel_listing(spark) as read:
+        files = _load_current(read.format("binaryFile").option("pathGlobFilter", "*.parquet"), spark, path)
+    files = files.select(
+        F.col(INGEST_DATE).cast("date").alias(INGEST_DATE), F.col(COMMIT_ID).cast("string").alias(COMMIT_ID), "length"
     )
     return files.groupBy(INGEST_DATE).agg(
         F.countDistinct(COMMIT_ID).alias("commit_folders"),

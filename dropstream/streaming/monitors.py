@@ -166,27 +166,28 @@ def devices_per_hour(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def first_receipt_state(messages: DataFrame) -> DataFrame:
     """Per message id: its first receipt (smallest ingest time, then smallest
-    payload, null first) and the timestamps of the first and latest
+    payload, null first), when that was seen, and the times of the first and latest
     micro-batch that saw the id. ``current_timestamp()`` is the batch time in
-    a streaming plan and is restored on replay, so ``first_batch ==
-    last_batch`` marks ids seen for the first time in the current batch."""
-    cols = ["ingest_time", "payload", "publish_time", "ordering_key"]
-    seen = messages.withColumn("_batch_time", F.current_timestamp())
+    a streaming plan and is restored on replay."""
+    cols = ["ingest_time", "payload", "publish_time", "ordering_key", "seen"]
+    seen = messages.withColumn("seen", F.current_timestamp())
     return seen.groupBy("message_id").agg(
         F.min(F.struct(*[F.col(c) for c in cols])).alias("first"),
-        F.min("_batch_time").alias("first_batch"),
-        F.max("_batch_time").alias("last_batch"),
+        F.min("seen").alias("first_batch"),
+        F.max("seen").alias("last_batch"),
     )
 
 
 def first_receipts_of_batch(state_updates: DataFrame) -> DataFrame:
-    """From one batch of :func:`first_receipt_state` updates, the messages
-    whose id is new in this batch, as envelope rows."""
-    new = state_updates.filter(F.col("first_batch") == F.col("last_batch"))
+    """From one batch of :func:`first_receipt_state` updates, the first receipts that
+    came with this batch, as envelope rows. ``corrects`` marks those whose id an earlier
+    batch has already handled with a later receipt."""
+    new = state_updates.filter(F.col("first.seen") == F.col("last_batch"))
     return new.select(
         "message_id",
         F.col("first.publish_time").alias("publish_time"),
         F.col("first.ingest_time").alias("ingest_time"),
         F.col("first.ordering_key").alias("ordering_key"),
         F.col("first.payload").alias("payload"),
+        (F.col("first_batch") < F.col("last_batch")).alias("corrects"),
     )

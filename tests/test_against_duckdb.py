@@ -59,6 +59,7 @@ PAIRS = {
     "device_last_position": (streams.device_last_position, streams_sql.DEVICE_LAST_POSITION),
     "client_minute_quantity": (streams.client_minute_quantity, streams_sql.CLIENT_MINUTE_QUANTITY),
     "ingest_dedup_redeliveries": (streams.ingest_dedup_redeliveries, streams_sql.INGEST_DEDUP_REDELIVERIES),
+    "ingest_once_with_quarantine": (streams.ingest_once_with_quarantine, streams_sql.INGEST_ONCE_WITH_QUARANTINE),
     "rows_per_ingest_day": (table_reports.rows_per_ingest_day, table_reports_sql.ROWS_PER_INGEST_DAY),
     "distn_ingest_day_gap": (table_reports.distn_ingest_day_gap, table_reports_sql.DISTN_INGEST_DAY_GAP),
     "daily_quantity_by_client": (table_reports.daily_quantity_by_client, table_reports_sql.DAILY_QUANTITY_BY_CLIENT),

@@ -10,7 +10,6 @@ from dropstream.operators import parse as P
 from dropstream.plans.paths import MESSAGES, table_path
 from dropstream.sinks import table as TBL
 from dropstream.sources.messages import read_messages
-from dropstream.streaming import dedup as D
 from dropstream.streaming import ingest as ING
 from dropstream.streaming import monitors as MON
 from dropstream.streaming import results as RES
@@ -76,7 +75,7 @@ def test_bad_only_batch_leaves_table_unchanged(spark, work):
 def test_dedup_ingest_across_batches(spark, work):
     src, table, ck = f"{work}/src", f"{work}/table", f"{work}/ck"
     msgs = split_messages(spark, src)
-    q = D.start_dedup_ingest(spark, src, table, ck, available_now=True)
+    q = ING.start_ingest(spark, src, table, ck, available_now=True, max_files_per_trigger=1, once_per_message=True)
     q.awaitTermination()
     got = TBL.read_table(spark, table)
     from dropstream.operators.monitoring import first_receipts

@@ -58,8 +58,8 @@ def test_compaction_keeps_rows_and_commits(spark, tmp_path):
     stats = TBL.compact(spark, table)
     after = normalize(TBL.read_table(spark, table, with_commit=True).collect())
     assert after == before
-    assert stats["commit_dirs_before"] == 9 and stats["commit_dirs_after"] == 2
-    assert fs.count_files(spark, table) == 2
+    assert stats["folders"] == 9 and stats["days"] == 2
+    assert {(r["commit_folders"], r["files"]) for r in TBL.layout_report(spark, table).collect()} == {(1, 1)}
 
 
 def test_compacted_days_are_left_alone(spark, tmp_path):
@@ -68,11 +68,19 @@ def test_compacted_days_are_left_alone(spark, tmp_path):
         TBL.write_commit(rows(spark, [row(f"j{i}", D1), row(f"k{i}", D2)]), table, f"c{i}")
     TBL.compact(spark, table)
     TBL.write_commit(rows(spark, [row("late", D2)]), table, "c2")
-    held = [d for d in TBL.partition_dirs(spark, table) if D1.isoformat() in d]
     assert TBL.compact(spark, table)["days"] == 1
-    assert [d for d in TBL.partition_dirs(spark, table) if D1.isoformat() in d] == held
-    assert TBL.compact(spark, table) == {"replaced": None, "commit_dirs_before": 2, "commit_dirs_after": 2, "days": 0}
+    assert TBL.compact(spark, table)["days"] == 0
     assert TBL.read_table(spark, table).count() == 5
+    assert TBL.read_table(spark, table, days=[D2]).count() == 3
+
+
+def test_a_commit_replayed_after_compaction_adds_nothing(spark, tmp_path):
+    table = str(tmp_path / "t")
+    for i in range(2):
+        TBL.write_commit(rows(spark, [row(f"j{i}", D1)]), table, f"c{i}")
+    TBL.compact(spark, table)
+    TBL.write_commit(rows(spark, [row("j1", D1)]), table, "c1")
+    assert TBL.read_table(spark, table).count() == 2
 
 
 def test_backfill_rewrites_only_changed_partitions(spark, tmp_path):
@@ -89,46 +97,48 @@ def test_backfill_rewrites_only_changed_partitions(spark, tmp_path):
     assert got == {"a": 12.3, "b": 7.5, "c": 0.0}
 
 
-def test_compaction_leaves_commits_it_did_not_read(spark, tmp_path, monkeypatch):
+def test_readers_see_the_same_rows_throughout(spark, tmp_path, monkeypatch):
+    """Reads between all steps of a compaction and a backfill, with a commit that arrives meanwhile."""
     table = str(tmp_path / "t")
-    for i in range(3):
-        TBL.write_commit(rows(spark, [row(f"j{i}", D1)]), table, f"c{i}")
-    before = normalize(TBL.read_table(spark, table, with_commit=True).collect())
-    listed = TBL.partition_dirs(spark, table)
-    late = [d for d in listed if d.endswith("commit_id=c2")]
-    # Pretend c2 arrived after the compaction listed the table.
-    monkeypatch.setattr(TBL, "partition_dirs", lambda s, p: [d for d in listed if d not in late])
-    stats = TBL.compact(spark, table)
-    monkeypatch.undo()
-    after_dirs = TBL.partition_dirs(spark, table)
-    assert any(d.endswith("commit_id=c2") for d in after_dirs)
-    assert stats["days"] == 1 and len(after_dirs) == 2
-    assert normalize(TBL.read_table(spark, table, with_commit=True).collect()) == before
+    for i in range(4):
+        TBL.write_commit(rows(spark, [row(f"j{i}", D1 if i % 2 else D2)]), table, f"c{i}")
+    jobs = lambda: sorted(r["job_id"] for r in TBL.read_table(spark, table).collect())
+    held, write, seen = TBL.read_table(spark, table), TBL.write_partitions, []
 
+    def watched(df, path):
+        write(df, path)
+        seen.append(jobs())  # the new folders are there, the switch is not
+        if len(seen) == 1:
+            write(rows(spark, [row("late", D1)]).withColumn("commit_id", F.lit("late")), path)
+
+    monkeypatch.setattr(TBL, "write_partitions", watched)
+    TBL.compact(spark, table)
+    assert jobs() == ["j0", "j1", "j2", "j3", "late"]
+    grid = spark.createDataFrame([(1, -266, 1532, 12.3)], GRID_SCHEMA)  # a made-up cell under all rows
+    MAINT.backfill_elevation(spark, table, grid)
+    assert seen == [["j0", "j1", "j2", "j3"], ["j0", "j1", "j2", "j3", "late"]]
+    assert jobs() == seen[1] and {r["ELEVATION"] for r in TBL.read_table(spark, table).collect()} == {12.3}
+    assert sorted(r["job_id"] for r in held.collect()) == seen[0]  # a reader that began before both
 
-def test_interrupted_compaction_is_finished_by_recover(spark, tmp_path, monkeypatch):
+
+def test_a_rewrite_lost_before_its_switch_changes_nothing(spark, tmp_path, monkeypatch):
     table = str(tmp_path / "t")
     for i in range(4):
         TBL.write_commit(rows(spark, [row(f"j{i}", D1 if i % 2 else D2)]), table, f"c{i}")
     before = normalize(TBL.read_table(spark, table, with_commit=True).collect())
-    real_rename = fs.rename
-    calls = {"n": 0}
+    write = TBL.write_partitions
 
-    def failing_rename(s, src, dst):
-        # The driver is lost right after the first day was set aside.
-        calls["n"] += 1
-        real_rename(s, src, dst)
-        if calls["n"] == 1:
-            raise RuntimeError("made-up driver loss")
+    def lost(df, path):
+        write(df, path)
+        raise RuntimeError("made-up loss of the driver")
 
-    monkeypatch.setattr(fs, "rename", failing_rename)
+    monkeypatch.setattr(TBL, "write_partitions", lost)
     with pytest.raises(RuntimeError):
         TBL.compact(spark, table)
     monkeypatch.undo()
-    assert TBL.read_table(spark, table).count() < len(before)
-    assert len(TBL.recover(spark, table)) == 1
     assert normalize(TBL.read_table(spark, table, with_commit=True).collect()) == before
-    assert len(TBL.partition_dirs(spark, table)) == 2
+    assert TBL.compact(spark, table)["folders"] == 4
+    assert normalize(TBL.read_table(spark, table, with_commit=True).collect()) == before
 
 
 def test_layout_report(spark, tmp_path):
@@ -146,9 +156,8 @@ def test_catalog_table_sees_every_commit(spark, tmp_path):
         TBL.write_commit(rows(spark, [row("a", D1)]), table, "c1", catalog_name=name)
         TBL.write_commit(rows(spark, [row("b", D1), row("c", D2)]), table, "c2", catalog_name=name)
         assert spark.table(name).count() == 3
-        TBL.compact(spark, table, catalog_name=name)
-        assert spark.table(name).count() == 3
-        assert len(spark.sql(f"SHOW PARTITIONS {name}").collect()) == 2
+        TBL.compact(spark, table)
+        assert spark.table(name).count() == 3  # the catalog still names the folders that were replaced
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
