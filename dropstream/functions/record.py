@@ -24,19 +24,28 @@ def trim_trailing_commas(text: Column) -> Column:
     return F.rtrim(text, F.lit(","))
 
 
-def token_count(trimmed: Column) -> Column:
-    """Tokens of the trimmed text: one more than its number of commas."""
-    commas = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(","), F.lit("")))
-    return (commas + F.lit(1)).cast("int")
+def heed_quotes(trimmed: Column) -> Column:
+    """The text with ``"`` between its fields instead of a comma, and no other double
+    quote. A comma with an odd number of quotes before it belongs to its field."""
+    runs = F.transform(
+        F.split(trimmed, '"', -1), lambda run, i: F.when(i % 2 == 0, F.replace(run, F.lit(","), F.lit('"'))).otherwise(run)
+    )
+    return F.array_join(runs, "")
+
+
+def token_count(trimmed: Column, separator: str = ",") -> Column:
+    """Tokens of the trimmed text: one more than its number of separators."""
+    separators = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(separator), F.lit("")))
+    return (separators + F.lit(1)).cast("int")
 
 
-def head_tokens(trimmed: Column) -> Column:
-    """Tokens up to the last position the ingest reads.
+def head_tokens(trimmed: Column, separator: str = ",", last: int = S.MIN_TOKENS - 1) -> Column:
+    """Tokens up to the last position read.
 
     Splitting with a limit keeps records with hundreds of positions cheap: the
     tail beyond the last read position stays one element.
     """
-    return F.split(trimmed, ",", S.MIN_TOKENS + 1)
+    return F.split(trimmed, separator, last + 2)
 
 
 def field(tokens: Column, position: int) -> Column:

@@ -21,6 +21,8 @@ ok             otherwise                                         no
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,19 +63,25 @@ def filter_payloads(decoded: DataFrame, text: str = "text") -> DataFrame:
     return decoded.filter(is_candidate(text))
 
 
-def extract_fields(decoded: DataFrame, text: str = "text") -> DataFrame:
+def extract_fields(decoded: DataFrame, text: str = "text", quoted: bool = False, extra: Optional[dict] = None) -> DataFrame:
     """Add ``token_count`` and the nine read fields, double quotes deleted.
 
+    With ``quoted``, a comma inside double quotes does not separate fields. ``extra``
+    names further fields by position; a missing one is null.
+
     The split runs once per row: it is produced by a generator, which Catalyst
     does not inline into later filters and projections.
     """
-    trimmed = R.trim_trailing_commas(F.col(text))
+    positions = FIELD_POSITIONS | (extra or {})
+    trimmed, separator = R.trim_trailing_commas(F.col(text)), ","
+    if quoted:
+        trimmed, separator = R.heed_quotes(trimmed), '"'
     with_tokens = decoded.select(
         "*",
-        R.token_count(trimmed).alias("token_count"),
-        F.explode(F.array(R.head_tokens(trimmed))).alias(_TOKENS),
+        R.token_count(trimmed, separator).alias("token_count"),
+        F.explode(F.array(R.head_tokens(trimmed, separator, max(positions.values())))).alias(_TOKENS),
     )
-    fields = [R.field(F.col(_TOKENS), pos).alias(name) for name, pos in FIELD_POSITIONS.items()]
+    fields = [R.field(F.col(_TOKENS), pos).alias(name) for name, pos in positions.items()]
     return with_tokens.select(*[c for c in with_tokens.columns if c != _TOKENS], *fields)
 
 
@@ -106,20 +114,21 @@ def _status_from_values():
     )
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame, quoted: bool = False, extra: Optional[dict] = None) -> DataFrame:
     """Decode, split and validate every message, keeping every row.
 
     Adds ``text``, ``token_count``, the nine fields, ``sched_date`` and
     ``status`` to the envelope columns (plus the typed values used by
     :func:`enforce_schema`). Rows that would be dropped keep their status, so
-    users can query why a message did not become a row.
+    users can query why a message did not become a row. ``quoted`` and ``extra`` are
+    those of :func:`extract_fields`.
 
     The date, the typed numbers and the status are each computed once per row:
     the status comes out of a generator, so a later filter on it is not
     inlined by Catalyst into a second evaluation of the same expressions.
     """
     decoded = decode_payloads(messages)
-    parsed = normalize_dates(extract_fields(decoded)).select(
+    parsed = normalize_dates(extract_fields(decoded, quoted=quoted, extra=extra)).select(
         "*",
         R.quantity_value(F.col("quantity")).alias(QUANTITY_VALUE),
         R.coordinate_value(F.col("latitude")).alias(LATITUDE_VALUE),

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from dropstream.config import run_dir
 from dropstream.functions.time import utc_date
+from dropstream.operators import drop_points as DP
 from dropstream.operators import monitoring as M
 from dropstream.operators import parse as P
 from dropstream.plans.paths import BACKLOG, MESSAGES, table_path
+from dropstream.sinks import merge as MERGE
+from dropstream.sinks import table as TBL
 from dropstream.sources.messages import read_messages
 
 
@@ -118,3 +121,15 @@ def device_daily_travel(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last event time, rows, items and devices of each job."""
     return M.job_span(_typed_with_envelope(spark, data_dir))
+
+
+def drop_point_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address book of drop points: newest position, deliveries and clients of each."""
+    return DP.drop_point_register(_messages(spark, data_dir))
+
+
+def recover_quoted_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages with commas inside quotes, replayed into a new table and read back."""
+    table = f"{run_dir(spark, 'recover_quoted_records')}/table"
+    MERGE.replay_rejected(spark, _messages(spark, data_dir), table, "first")
+    return TBL.read_table(spark, table, with_message=True)

@@ -1,6 +1,6 @@
 """DuckDB SQL that states what the message reports return."""
 
-from dropstream.plans.ingest_sql import INVALID_BYTES, PARSED_MESSAGES
+from dropstream.plans.ingest_sql import INVALID_BYTES, PARSED_MESSAGES, TYPED_ROWS
 
 EVENT_TIME = "coalesce(publish_time, ingest_time)"
 MINUTE_START = "to_timestamp(floor(epoch_us(" + EVENT_TIME + ") / 60000000) * 60)"
@@ -109,3 +109,29 @@ JOB_SPAN = PARSED_MESSAGES + f"""
 SELECT job_id, min({EVENT_TIME}) AS first_event_time, max({EVENT_TIME}) AS last_event_time, count(*) AS row_count,
   CAST(sum(q_value) AS BIGINT) AS quantity, count(DISTINCT ordering_key) AS devices
 FROM parsed WHERE status = 'ok' AND job_id <> '' GROUP BY job_id"""
+
+DROP_POINT_REGISTER = PARSED_MESSAGES + f"""
+, r AS (
+  SELECT trim(coalesce(replace(tok[14], '"', ''), ''), ' ') AS address, trim(coalesce(replace(tok[17], '"', ''), ''), ' ') AS suburb,
+    trim(coalesce(replace(tok[18], '"', ''), ''), ' ') AS postcode, message_id, {EVENT_TIME} AS event_time, lat_value, lon_value,
+    trim(client_id, ' ') AS client
+  FROM parsed
+  WHERE status = 'ok' AND lat_value BETWEEN -90 AND 90 AND lon_value BETWEEN -180 AND 180 AND NOT (lat_value = 0 AND lon_value = 0)
+), newest AS (
+  SELECT *, row_number() OVER (PARTITION BY address, suburb, postcode ORDER BY event_time DESC, lat_value DESC, lon_value DESC) AS rn
+  FROM r WHERE address <> ''
+)
+SELECT address, suburb, postcode, max(lat_value) FILTER (WHERE rn = 1) AS latitude, max(lon_value) FILTER (WHERE rn = 1) AS longitude,
+  max(event_time) AS last_event_time, count(DISTINCT message_id) AS deliveries, count(DISTINCT nullif(client, '')) AS clients
+FROM newest GROUP BY address, suburb, postcode"""
+
+# The same parse, with fields cut at commas outside quotes, over the messages it rejects at first.
+_COMMAS_OUTSIDE_QUOTES = """
+array_to_string(list_transform(string_split(rtrim(text, ','), '"'),
+  lambda run, i: CASE WHEN i % 2 = 1 THEN replace(run, ',', '"') ELSE run END), '')"""
+RECOVER_QUOTED_RECORDS = (
+    PARSED_MESSAGES.replace("string_split(rtrim(text, ','), ',')", f"string_split({_COMMAS_OUTSIDE_QUOTES}, '\"')").replace(
+        "FROM loc_messages", "FROM (" + PARSED_MESSAGES + "SELECT message_id, ingest_time, payload FROM parsed WHERE status <> 'ok')"
+    )
+    + TYPED_ROWS + ", ingest_date, message_id FROM parsed WHERE status = 'ok'"
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 MESSAGES = "loc_messages"
 BACKLOG = "backlog_messages"
 TABLE_ROWS = "loc_event_rows"
+BACKFILL_ROWS = "backfill_event_rows"
 GRID = "elevation_cells"
 
 

@@ -27,7 +27,7 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_update(spark: SparkSession, name: str, agg: DataFrame, keys) -> DataFrame:
     d = run_dir(spark, name)
-    RES.run_until_done(RES.start(agg, f"{d}/result", f"{d}/checkpoint", "update"))
+    RES.run_until_done(RES.start(agg, f"{d}/result", f"{d}/checkpoint", "update", keys=keys))
     return RES.latest_by_key(spark, f"{d}/result", keys, schema=agg.schema)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dropstream.config import run_dir
 from dropstream.operators import clustering as CL
+from dropstream.operators import drop_points as DP
 from dropstream.operators import reports as R
 from dropstream.plans.paths import TABLE_ROWS, table_path
 from dropstream.sinks import table as TBL
@@ -103,3 +104,8 @@ def table_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_point_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery areas: connected dense cells of drop points, with size, centre and extent."""
     return CL.drop_point_clusters(_table(spark, data_dir))
+
+
+def clients_sharing_drop_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of clients with common drop points, and how far they overlap."""
+    return DP.clients_sharing_drop_points(_table(spark, data_dir))

@@ -92,3 +92,16 @@ WITH expected(position, column_name, expected_type) AS (VALUES
 SELECT CAST(e.position AS INTEGER) AS position, e.column_name, e.expected_type, f.found_type,
   coalesce(f.found_type = e.expected_type, false) AS matches
 FROM expected e LEFT JOIN found f ON f.column_name = e.column_name"""
+
+CLIENTS_SHARING_DROP_POINTS = """
+WITH served AS (
+  SELECT DISTINCT trim(CLIENT_ID, ' ') AS client, LATITUDE, LONGITUDE FROM loc_event_rows
+  WHERE trim(CLIENT_ID, ' ') <> '' AND LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL AND NOT (LATITUDE = 0 AND LONGITUDE = 0)
+), points AS (
+  SELECT client, count(*) AS n FROM served GROUP BY client
+), pairs AS (
+  SELECT a.client AS client_a, b.client AS client_b, count(*) AS shared_points
+  FROM served a JOIN served b USING (LATITUDE, LONGITUDE) WHERE a.client < b.client GROUP BY 1, 2
+)
+SELECT client_a, client_b, shared_points, shared_points / (a.n + b.n - shared_points) AS overlap
+FROM pairs JOIN points a ON a.client = client_a JOIN points b ON b.client = client_b"""

@@ -203,3 +203,16 @@ def test_sliding_windows_and_device_estimates_over_batches(spark, work):
         got = RES.latest_by_key(spark, f"{work}/{name}", keys)
         expected = builder(msgs).select(*got.columns)
         assert normalize(got.collect()) == normalize(expected.collect())
+
+
+def test_a_read_touches_the_folded_table_and_recent_batches(spark, work, monkeypatch):
+    monkeypatch.setattr(RES, "FOLD_EVERY", 3)
+    msgs = split_messages(spark, f"{work}/src", parts=8)
+    from dropstream.sources.messages import read_message_stream
+
+    positions = MON.last_positions(read_message_stream(spark, f"{work}/src", max_files_per_trigger=1))
+    RES.run_until_done(RES.start(positions, f"{work}/out", f"{work}/ck", keys=["ordering_key"]))
+    got = RES.latest_by_key(spark, f"{work}/out", ["ordering_key"])
+    assert normalize(got.collect()) == normalize(MON.last_positions(msgs).select(*got.columns).collect())
+    read = {f.split("/out/")[1].rsplit("/", 1)[0] for f in got.inputFiles()}
+    assert read == {"folded/batch_id=5", "batch_id=6", "batch_id=7"}
