@@ -38,12 +38,16 @@ CAPITALS, MARKS = bytes(range(ord("A"), ord("Z") + 1)), b"#$%&*|"
 
 def surface(texts: pa.Array) -> dict[str, pa.Array]:
     """Per text its digest, whether it has too many capitals, and whether it holds a mark."""
-    data = texts.cast(pa.binary()).to_pylist()
-    capitals = np.array([len(t) - len(t.translate(None, CAPITALS)) for t in data], np.int64)
+    found = []
+    for text in texts:
+        data = text.as_buffer().to_pybytes()
+        capitals, marks = (len(data) - len(data.translate(None, some)) for some in (CAPITALS, MARKS))
+        found.append((hashlib.sha256(data).digest(), capitals, marks > 0))
+    digests, capitals, marks = zip(*found) if found else ((), (), ())
     return {
-        "digest": pa.array([hashlib.sha256(t).digest() for t in data], pa.binary()),
-        "capitals": pa.array(100 * capitals > 2 * pc.utf8_length(texts).to_numpy().astype(np.int64)),
-        "marks": pa.array([len(t.translate(None, MARKS)) < len(t) for t in data], pa.bool_()),
+        "digest": pa.array(digests, pa.binary()),
+        "capitals": pa.array(100 * np.array(capitals, np.int64) > 2 * pc.utf8_length(texts).to_numpy().astype(np.int64)),
+        "marks": pa.array(marks, pa.bool_()),
     }
 
 

@@ -77,24 +77,23 @@ def compressed_rows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray,
         split = pc.split_pattern(piece, " ")
         coded = split.flatten().dictionary_encode()
         width = len(coded.dictionary)
-        cells = np.repeat(np.arange(len(rows)) * width, np.diff(split.offsets.to_numpy())) + coded.indices.to_numpy()
+        cells = np.repeat(np.arange(len(rows)) * width, np.diff(split.offsets.to_numpy()))
+        cells += coded.indices.to_numpy()
         cells, counts = np.unique(cells, return_counts=True)
-        held = cells % max(width, 1) != coded.dictionary.index("").as_py()
-        cells, counts = cells[held], counts[held]
-        found.append([x.astype(np.int32) for x in (rows[cells // width] if width else cells, known + cells % max(width, 1), counts)])
+        row, code = np.divmod(cells, max(width, 1))
+        held = code != coded.dictionary.index("").as_py()
+        found.append([x[held].astype(np.int32) for x in (rows[row], known + code, counts)])
         words.append(coded.dictionary)
         known += width
     shared = pa.chunked_array(words, pa.string()).combine_chunks().dictionary_encode()
+    in_pieces = any(len(a[0]) and len(b[0]) and a[0][-1] == b[0][0] for a, b in itertools.pairwise(found))
     rows, codes, counts = (np.concatenate([np.zeros(0, np.int32), *(f.pop(0) for f in found)]) for _ in range(3))
-    width = max(len(shared.dictionary), 1)
-    cells = rows * np.int64(width)
-    cells += shared.indices.to_numpy()[codes]
-    if (np.diff(cells) <= 0).any():  # columns are in the order of their pieces, and a text in several meets its words again
+    columns = shared.indices.to_numpy()[codes]
+    if in_pieces:  # a text in several pieces meets its words again
+        cells = rows * np.int64(len(shared.dictionary)) + columns
         order = np.argsort(cells)
-        cells = cells[order]
-        firsts = np.flatnonzero(np.diff(cells, prepend=-1))
-        cells, counts = cells[firsts], np.add.reduceat(counts[order], firsts)
-    rows, columns = np.divmod(cells, width)
+        firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+        rows, columns, counts = rows[order][firsts], columns[order][firsts], np.add.reduceat(counts[order], firsts)
     return shared.dictionary, np.searchsorted(rows, np.arange(len(texts)), "right"), columns, counts
 
 
@@ -114,7 +113,7 @@ def _shards(docs: DataFrame, text_col: str, describe: Callable | None, described
                 documents = pa.StructArray.from_arrays([*(c.slice(begin, end - begin) for c in others), *more.values()], [*kept, *more])
                 words, ends, columns, counts = compressed_rows(some)
                 whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-                flat = [pa.array([x.astype("<u4").tobytes()], pa.binary()) for x in (ends, columns, counts)]
+                flat = [pa.array([memoryview(x.astype("<u4", copy=False)).cast("B")], pa.binary()) for x in (ends, columns, counts)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number], pa.int64()), whole(documents), whole(words), *flat],
                     names=["shard", "documents", "words", "ends", "columns", "counts"],
