@@ -97,6 +97,15 @@ def compressed_rows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray,
     return shared.dictionary, np.searchsorted(rows, np.arange(len(texts)), "right"), columns, counts
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: str, size: int) -> np.ndarray:
+    """The ``size`` numbers in a packed column of a shard; its last end is their count."""
+    return np.frombuffer(pa.decompress(data, size * np.dtype(kind).itemsize, codec="zstd", asbytes=True), kind)
+
+
 def _shards(docs: DataFrame, text_col: str, describe: Callable | None, described: str) -> DataFrame:
     """Shards whose columns are places in the shard's own ``words``."""
     kept = [c for c in docs.columns if c != text_col]
@@ -113,7 +122,7 @@ def _shards(docs: DataFrame, text_col: str, describe: Callable | None, described
                 documents = pa.StructArray.from_arrays([*(c.slice(begin, end - begin) for c in others), *more.values()], [*kept, *more])
                 words, ends, columns, counts = compressed_rows(some)
                 whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-                flat = [pa.array([memoryview(x.astype("<u4", copy=False)).cast("B")], pa.binary()) for x in (ends, columns, counts)]
+                flat = [pa.array([x], pa.binary()) for x in (ends.astype("<u4").tobytes(), _packed(columns.astype("<u4")), _packed(counts.astype("<u4")))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number], pa.int64()), whole(documents), whole(words), *flat],
                     names=["shard", "documents", "words", "ends", "columns", "counts"],
@@ -128,7 +137,8 @@ def document_term_matrix(docs: DataFrame, text_col: str = "text", describe: Call
     """The matrix of all rows of ``docs``, one row per shard.
 
     ``documents`` has the columns of ``docs`` but the text, in order. ``ends`` (32-bit),
-    ``columns`` (64-bit word numbers) and ``counts`` (32-bit) are little-endian.
+    ``columns`` (64-bit word numbers) and ``counts`` (32-bit) are little-endian; the
+    latter two are packed (see :func:`unpacked`).
     ``n_words`` and ``n_distinct`` are the sum and the number of the nonzero counts of
     each document. A null text or one without words has an empty row; repeated
     documents stay repeated; an empty table has no shards.
@@ -144,11 +154,12 @@ def document_term_matrix(docs: DataFrame, text_col: str = "text", describe: Call
     def renumber(batches):
         for shard in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
             get = lambda name: shard.column(shard.schema.get_field_index(name))
-            read = lambda name: np.frombuffer(get(name)[0].as_buffer(), "<u4")
+            ends = np.frombuffer(get("ends")[0].as_buffer(), "<u4").astype(np.int64)
+            read = lambda name: unpacked(get(name)[0].as_buffer(), "<u4", int(ends[-1]))
             table = np.zeros(len(get("numbers").flatten()), np.int64)
             table[get("places").flatten().to_numpy()] = get("numbers").flatten().to_numpy()
-            ends, total = read("ends").astype(np.int64), np.concatenate([[0], np.cumsum(read("counts"), dtype=np.int64)])
-            made = {"columns": pa.array([table[read("columns")].tobytes()], pa.binary())}
+            total = np.concatenate([[0], np.cumsum(read("counts"), dtype=np.int64)])
+            made = {"columns": pa.array([_packed(table[read("columns")])], pa.binary())}
             made |= {n: pa.array([np.diff(x, prepend=0)], pa.list_(pa.int64())) for n, x in (("n_words", total[ends]), ("n_distinct", ends))}
             yield pa.RecordBatch.from_arrays([made[n] if n in made else get(n) for n in schema.names], names=schema.names)
 

@@ -49,7 +49,7 @@ def slices(text: str) -> Iterator[str]:
 def in_bounded_calls(encode_many: Callable[[list[str]], list[bytes]], strings: list[str]) -> list[bytes]:
     """The ids of each string, with at most about CALL characters in each call."""
     if max(map(len, strings), default=0) <= LONG_PIECE:
-        step = CALL // LONG_PIECE
+        step = CALL // LONG_PIECE + 1
         return [ids for i in range(0, len(strings), step) for ids in encode_many(strings[i : i + step])]
     out, part, of, size = [b""] * len(strings), [], [], 0
 

@@ -91,6 +91,7 @@ def test_columns_are_shared_by_all_shards(spark, monkeypatch):
     word = {column: word for word, column in met}
     assert len(word) == len(met) == len({w for t in texts for w in t.split()})
     for shard in shards:
-        ends, columns = np.frombuffer(shard["ends"], "<u4"), np.frombuffer(shard["columns"], "<i8")
+        ends = np.frombuffer(shard["ends"], "<u4")
+        columns = term_matrix.unpacked(shard["columns"], "<i8", int(ends[-1]))
         for doc, (b, e) in zip(shard["documents"], itertools.pairwise([0, *ends])):
             assert {word[c] for c in columns[b:e]} == set(texts[doc["doc_id"]].split())
