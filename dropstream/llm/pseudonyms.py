@@ -9,15 +9,16 @@ value itself is gone. Everything is built from Spark column functions.
 What is found, and what it becomes:
 
 - e-mail addresses: a keyed name of twelve hex digits at ``example.invalid``
-- access tokens, 32 or more hex digits in a row: as many keyed hex digits
+- access tokens, 32 or more hex digits in a row with a number among them: as many keyed
+  hex digits
 - IPv4 addresses whose four parts are 0 to 255: another such address
 - dates ``yyyy-MM-dd`` that exist, 1900 to 2099: another such date
 - phone numbers with a country code or an area code in brackets: other digits,
   country code and punctuation kept. A number ends with its country's count of digits,
   so what follows it is read by itself
 - social security numbers ``ddd-dd-dddd``: other digits
-- card and account numbers of 13 to 19 digits: other digits; if the check digit
-  is right, so is the new one's
+- card numbers of 13 to 19 digits whose check digit is right: other digits, again with
+  the right one. Other long numbers, such as times in milliseconds, stay
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EMAIL = r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"
+EMAIL = r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![0-9A-Za-z])"
 _BYTE = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IPV4 = rf"(?<![0-9.])(?:{_BYTE}\.){{3}}{_BYTE}(?!\.?[0-9])"
 DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
@@ -43,6 +44,8 @@ PHONE = (
     + rf"|\+[0-9]{{1,3}}[ .-]?(?:\([0-9]{{2,4}}\)[ .-]?)?[0-9]{{2,4}}(?:[ .-]?(?!{IPV4}|{DATE})[0-9]{{2,4}}){{1,3}}"
     + r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4})(?![0-9])"
 )
+#: Country codes have one digit in zones 1 and 7, two for these countries, and three elsewhere.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 NUMBER = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])"
 #: Every kind at once; where two could begin at one place, the earlier wins.
@@ -93,6 +96,11 @@ def _luhn(digits: Column) -> Column:
     return F.pmod(10 - total % 10, F.lit(10)).cast("string")
 
 
+def _checked(digits: Column) -> Column:
+    """Whether the last of ``digits`` is the check digit of the others."""
+    return F.substring(digits, -1, 1) == _luhn(F.substring(digits, F.lit(1), F.length(digits) - 1))
+
+
 def _refill(shape: Column, digits: Column) -> Column:
     """``shape`` with its digits replaced, in order, by ``digits``."""
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("at"))
@@ -113,7 +121,8 @@ def pseudonym(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
 
     email = F.concat(F.substring(F.sha2(F.concat(F.lit(f"{key}|email|"), F.lower(value)), 256), 1, 12), F.lit("@example.invalid"))
-    secret = F.substring(keyed("secret"), F.lit(1), F.length(value))
+    more = F.transform(F.sequence(F.lit(0), F.floor(F.length(value) / 128)), lambda i: F.when(i == 0, keyed("secret")).otherwise(F.sha2(F.concat(keyed("secret"), i.cast("string")), 512)))
+    secret = F.substring(F.array_join(more, ""), F.lit(1), F.length(value))
     secret = F.when(value.rlike("[A-F]"), F.upper(secret)).otherwise(secret)
 
     part = F.split(value, r"\.")
@@ -126,15 +135,14 @@ def pseudonym(value: Column, key: str) -> Column:
     pair = _feistel(F.floor(day / _DAY_PARTS[1]), day % _DAY_PARTS[1], *_DAY_PARTS, key, "date")
     moved = F.transform(F.array(pair), lambda p: F.date_add(first, (p["l"] * _DAY_PARTS[1] + p["r"]).cast("int")).cast("string"))[0]
 
-    country = F.when(value.startswith("+"), F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0)).otherwise("")
+    country = F.regexp_extract(value, COUNTRY, 0)
     subscriber = F.substring(value, F.length(country) + 1, F.length(value))
     phone = F.concat(country, _refill(subscriber, permute_digits(F.regexp_replace(subscriber, "[^0-9]", ""), key, "phone")))
 
     body = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    valid = F.substring(digits, -1, 1) == _luhn(body)
     moved_body = permute_digits(body, key, "card")
     card = F.transform(F.array(moved_body), lambda b: F.concat(b, _luhn(b)))[0]
-    number = _refill(value, F.when(valid, card).otherwise(permute_digits(digits, key, "number")))
+    number = F.when(_checked(digits), _refill(value, card)).otherwise(value)
     return (
         F.when(value.contains("@"), email)
         .when(is_a(SECRET) & (F.length(value) >= 32), secret)
@@ -146,12 +154,21 @@ def pseudonym(value: Column, key: str) -> Column:
     )
 
 
+def is_personal(value: Column) -> Column:
+    """Whether a value that :data:`PERSONAL` matches is a real date or a checked number, where it looks like one."""
+    return (
+        F.when(value.rlike(f"^(?:{DATE})$"), F.try_to_date(value, "yyyy-MM-dd").isNotNull())
+        .when(value.rlike(f"^(?:{NUMBER})$"), _checked(F.regexp_replace(value, "[^0-9]", "")))
+        .otherwise(True)
+    )
+
+
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the personal data in ``text_col`` replaced and ``n_replaced`` added.
 
     Whole texts are read. A text without personal data stays as it is, character
     for character; a null text stays null with count 0. Dates of the right form
-    that do not exist stay and are not counted. Repeated rows stay repeated.
+    that do not exist and long numbers without check digit stay and are not counted. Repeated rows stay repeated.
     """
     text = F.col(text_col)
     found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)))
@@ -170,12 +187,15 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
                     ),
                     "",
                 ).alias("text"),
-                F.size(F.filter(one["values"], lambda v: ~v.rlike(f"^(?:{DATE})$") | F.try_to_date(v, "yyyy-MM-dd").isNotNull())).alias("n"),
+                F.size(F.filter(one["values"], is_personal)).alias("n"),
             ),
         ),
     )
-    marked = docs.withColumn("_rebuilt", F.explode(rebuilt))
+    made = "_rebuilt"
+    while made in docs.columns:
+        made += "_"
+    marked = docs.withColumn(made, F.explode(rebuilt))
     columns = [
-        F.coalesce(F.col("_rebuilt.text"), text).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "n_replaced"
+        F.coalesce(F.col(f"{made}.text"), text).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "n_replaced"
     ]
-    return marked.select(*columns, F.coalesce(F.col("_rebuilt.n"), F.lit(0)).alias("n_replaced"))
+    return marked.select(*columns, F.coalesce(F.col(f"{made}.n"), F.lit(0)).alias("n_replaced"))

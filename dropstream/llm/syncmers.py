@@ -18,15 +18,20 @@ from pyspark.sql import functions as F
 WINDOW = 12
 
 
-def anchors(text: Column, window: int = WINDOW) -> Column:
-    """The anchors of ``text`` in the order of their places, as an array of numbers
-    below 2**32. A null text counts as empty, white space in a row as one space.
+def plain(text: Column) -> Column:
+    """``text`` with white space in a row as one space; a null text is empty."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+
+
+def placed_anchors(text: Column, window: int = WINDOW, whole: Column | None = None) -> Column:
+    """``(place, anchor)`` of each anchor of a plain text, in order.
 
     In a text of up to four times ``window`` characters every run is an anchor, also
     those that begin before the text, so that an edit leaves some even in a few words.
+    ``whole`` is false where ``text`` is the rest of a longer one, which has no such runs.
     """
-    plain = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
-    hashes = F.transform(F.split(F.concat(F.lit(" " * (window - 1)), plain), ""), lambda c: F.xxhash64(c))
+    hashes = F.transform(F.split(F.concat(F.lit(" " * (window - 1)), text), ""), lambda c: F.xxhash64(c))
+    whole = F.lit(True) if whole is None else whole
 
     def choose(h: Column) -> Column:
         last = F.size(h) - (window - 1)
@@ -36,15 +41,32 @@ def anchors(text: Column, window: int = WINDOW) -> Column:
             edge = F.least(h[i - 1], h[i + (window - 2)])
             return reduce(lambda others, j: (edge <= h[i + j]) & others, range(1, window - 2), edge <= h[i])
 
-        found = F.when(last <= 4 * window, F.sequence(F.lit(1), F.greatest(last, F.lit(1)))).otherwise(
-            F.filter(F.sequence(F.lit(window), F.greatest(last, F.lit(window))), closed)
+        found = F.when(whole & (last <= 4 * window), F.sequence(F.lit(1), F.greatest(last, F.lit(1)))).when(
+            last >= window, F.filter(F.sequence(F.lit(window), F.greatest(last, F.lit(window))), closed)
+        ).otherwise(F.array().cast("array<int>"))
+        return F.transform(
+            found, lambda i: F.struct((i - window).alias("place"), F.xxhash64(F.slice(h, i, window)).bitwiseAND(0xFFFFFFFF).alias("anchor"))
         )
-        return F.transform(found, lambda i: F.xxhash64(F.slice(h, i, window)).bitwiseAND(0xFFFFFFFF))
 
     # As the one element of an array, the hashes are computed once for all steps.
     return F.transform(F.array(hashes), choose)[0]
 
 
+def anchors(text: Column, window: int = WINDOW) -> Column:
+    """The anchors of ``text`` in the order of their places, as an array of numbers below 2**32."""
+    return placed_anchors(plain(text), window)["anchor"]
+
+
+def edited_anchors(own: Column, kept: Column, new: Column, window: int = WINDOW) -> Column:
+    """The anchors of ``kept`` followed by ``new``, where ``own`` are those of a text that
+    begins with ``kept``. Only runs that reach into ``new`` are looked at, unless ``kept`` is short."""
+    start = plain(kept)
+    redo = F.char_length(start) <= 4 * window
+    rest = F.concat(F.when(redo, start).otherwise(F.right(start, F.lit(window - 1))), new)
+    held = F.filter(own, lambda a: ~redo & (a["place"] <= F.char_length(start) - window))
+    return F.concat(held["anchor"], placed_anchors(plain(rest), window, redo)["anchor"])
+
+
 def spelled(found: Column) -> Column:
     """Anchors as text: hex numbers in order, joined by dots."""
     return F.array_join(F.transform(found, lambda a: F.hex(a)), ".")
@@ -104,17 +126,20 @@ def compare_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     One row per document: ``(id_col, n_chars, edited, fingerprint, edited_fingerprint,
     near_edited, near_next)``. Null texts count as empty. Repeated rows stay.
     """
-    placed = beside_next(docs, id_col, text_col)
+    # Texts are shuffled before their anchors are made, which take more room.
+    placed = beside_next(docs, id_col, text_col).repartition("range")
     order = in_order()
     size, quarter = F.char_length("text"), F.floor(F.char_length("text") / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - quarter), F.substring("next_text", F.lit(1), quarter))
+    kept, new = F.substring("text", F.lit(1), size - quarter), F.substring("next_text", F.lit(1), quarter)
     found = (
-        placed.withColumn("own", anchors(F.col("text")))
+        placed.withColumn("own", placed_anchors(plain(F.col("text"))))
         .withColumn("next_text", F.lead("text").over(order))
         .withColumn("next_own", F.lead("own").over(order))
         .filter("guest = 0")
-        .withColumn("edited", edited)
-        .withColumn("changed", anchors(F.col("edited")))
+        .withColumn("edited", F.concat(kept, new))
+        .withColumn("changed", edited_anchors(F.col("own"), kept, new))
+        .withColumn("own", F.col("own.anchor"))
+        .withColumn("next_own", F.col("next_own.anchor"))
     )
     return found.select(
         F.col("id").alias(id_col),

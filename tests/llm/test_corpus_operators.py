@@ -121,6 +121,18 @@ def test_anchors_are_closed_syncmers_and_survive_moves(spark):
     assert len(a) == len(closed) and set(a) <= set(b)
 
 
+def test_anchors_of_an_edited_text_are_those_of_the_whole(spark):
+    pick = random.Random(3)
+    parts = ["ka", "lo ", " ", "\n\n", "é", "mi. ", "x"]
+    rows = [("".join(pick.choices(parts, k=n)), pick.randint(0, n), "".join(pick.choices(parts, k=m))) for n in (0, 3, 20, 60, 300) for m in (0, 1, 9, 80) for _ in range(8)]
+    kept = F.substring("text", F.lit(1), F.col("n"))
+    pairs = spark.createDataFrame(rows, "text string, n int, new string").select(
+        syncmers.edited_anchors(syncmers.placed_anchors(syncmers.plain(F.col("text"))), kept, F.col("new")).alias("found"),
+        syncmers.anchors(F.concat(kept, "new")).alias("wanted"),
+    )
+    assert all(r["found"] == r["wanted"] for r in pairs.collect())
+
+
 def test_edits_take_the_beginning_of_the_next_document(spark):
     pick = random.Random(5)
     texts = [prose(pick, "bb", n) for n in (50, 3, 400, 20)] + ["", None, "é" * 9, "same text", "same text"]
@@ -184,6 +196,24 @@ def test_phone_numbers_end_before_what_follows(spark):
     assert all(alone[f"{p} {a}"] == f"{alone[p]} {alone[a]}" for p in phones for a in after)
 
 
+def test_odd_values_are_replaced_whole_or_left_alone(spark):
+    # All values are made up for the test.
+    texts = [
+        "a@" + "b." * 100_000 + "c", "key " + "0123456789abcdef" * 17 + " end", "at 1740787200123 ms, isbn 9780306406157",
+        "+12125550187", "+1 212 555 0187", "+358401234567", "+358 40 123 4567", "key " + "A0B1" * 9,
+    ]
+    rows = docs_of(spark, texts).withColumn("_rebuilt", F.lit("kept"))
+    found = {r["doc_id"]: r for r in pseudonyms.pseudonymise(rows, "key").collect()}
+    assert all(r["_rebuilt"] == "kept" for r in found.values())
+    text = [found[i]["text"] for i in range(len(texts))]
+    assert text[0].endswith("@example.invalid") and len(text[0]) < 40
+    assert len(text[1]) == len(texts[1]) and "0123456789abcdef" not in text[1] and text[1].endswith(" end")
+    assert text[2] == texts[2] and found[2]["n_replaced"] == 0
+    assert text[3] != texts[3] and text[3].startswith("+1") and text[4].replace(" ", "") == text[3]
+    assert text[5] != texts[5] and text[5].startswith("+358") and text[6].replace(" ", "") == text[5]
+    assert text[7] != texts[7] and text[7] == text[7].replace("key", "KEY").upper().replace("KEY", "key")
+
+
 def test_digit_permutation_is_one_to_one(spark):
     moved = spark.range(1000).select(pseudonyms.permute_digits(F.lpad(F.col("id").cast("string"), 3, "0"), "key", "test").alias("m"))
     assert moved.distinct().count() == 1000 and moved.filter("m rlike '^[0-9]{3}$'").count() == 1000
