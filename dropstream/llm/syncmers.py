@@ -24,7 +24,7 @@ def plain(text: Column) -> Column:
 
 
 def placed_anchors(text: Column, window: int = WINDOW, whole: Column | None = None) -> Column:
-    """``(place, anchor)`` of each anchor of a plain text, in order.
+    """The anchors of a plain text, in order, each with its place in the bits from 32 on.
 
     In a text of up to four times ``window`` characters every run is an anchor, also
     those that begin before the text, so that an edit leaves some even in a few words.
@@ -44,17 +44,22 @@ def placed_anchors(text: Column, window: int = WINDOW, whole: Column | None = No
         found = F.when(whole & (last <= 4 * window), F.sequence(F.lit(1), F.greatest(last, F.lit(1)))).when(
             last >= window, F.filter(F.sequence(F.lit(window), F.greatest(last, F.lit(window))), closed)
         ).otherwise(F.array().cast("array<int>"))
-        return F.transform(
-            found, lambda i: F.struct((i - window).alias("place"), F.xxhash64(F.slice(h, i, window)).bitwiseAND(0xFFFFFFFF).alias("anchor"))
-        )
+        # Runs that begin before the text count as placed at its beginning.
+        place = lambda i: F.shiftleft(F.greatest(i - window, F.lit(0)).cast("long"), 32)
+        return F.transform(found, lambda i: F.xxhash64(F.slice(h, i, window)).bitwiseAND(0xFFFFFFFF).bitwiseOR(place(i)))
 
     # As the one element of an array, the hashes are computed once for all steps.
     return F.transform(F.array(hashes), choose)[0]
 
 
+def unplaced(found: Column) -> Column:
+    """Anchors without their places, as numbers below 2**32."""
+    return F.transform(found, lambda a: a.bitwiseAND(0xFFFFFFFF))
+
+
 def anchors(text: Column, window: int = WINDOW) -> Column:
     """The anchors of ``text`` in the order of their places, as an array of numbers below 2**32."""
-    return placed_anchors(plain(text), window)["anchor"]
+    return unplaced(placed_anchors(plain(text), window))
 
 
 def edited_anchors(own: Column, kept: Column, new: Column, window: int = WINDOW) -> Column:
@@ -63,8 +68,10 @@ def edited_anchors(own: Column, kept: Column, new: Column, window: int = WINDOW)
     start = plain(kept)
     redo = F.char_length(start) <= 4 * window
     rest = F.concat(F.when(redo, start).otherwise(F.right(start, F.lit(window - 1))), new)
-    held = F.filter(own, lambda a: ~redo & (a["place"] <= F.char_length(start) - window))
-    return F.concat(held["anchor"], placed_anchors(plain(rest), window, redo)["anchor"])
+    # As the one element of an array, the last place is found once and not for every anchor.
+    last = F.when(redo, F.lit(-1)).otherwise(F.char_length(start) - window)
+    held = F.transform(F.array(last), lambda most: F.filter(own, lambda a: F.shiftright(a, 32) <= most))[0]
+    return unplaced(F.concat(held, placed_anchors(plain(rest), window, redo)))
 
 
 def spelled(found: Column) -> Column:
@@ -89,7 +96,7 @@ def beside_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # so that tasks get about as many each
     shares = [i / ranges for i in range(ranges)]
     seen = rows.agg(F.percentile_approx("id", shares, 100 * ranges).alias("starts"), F.max(F.col("id").isNull()).alias("nulls")).first()
     starts = sorted(set(seen["starts"] or []))
@@ -116,7 +123,7 @@ def beside_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def in_order() -> object:
     """Documents of one range in order, guests from the next range last."""
-    return Window.partitionBy("range").orderBy("guest", F.col("id").asc_nulls_first(), F.xxhash64("text"))
+    return Window.partitionBy("range").orderBy("guest", F.col("id").asc_nulls_first(), "hash")
 
 
 def compare_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -126,24 +133,27 @@ def compare_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     One row per document: ``(id_col, n_chars, edited, fingerprint, edited_fingerprint,
     near_edited, near_next)``. Null texts count as empty. Repeated rows stay.
     """
-    # Texts are shuffled before their anchors are made, which take more room.
-    placed = beside_next(docs, id_col, text_col).repartition("range")
-    order = in_order()
     size, quarter = F.char_length("text"), F.floor(F.char_length("text") / 4).cast("int")
     kept, new = F.substring("text", F.lit(1), size - quarter), F.substring("next_text", F.lit(1), quarter)
+    order = in_order()
+    # Only texts are shuffled and sorted; anchors take more room and are made afterwards.
     found = (
-        placed.withColumn("own", placed_anchors(plain(F.col("text"))))
+        beside_next(docs, id_col, text_col)
+        .withColumn("hash", F.xxhash64("text"))
         .withColumn("next_text", F.lead("text").over(order))
+        .withColumn("own", placed_anchors(plain(F.col("text"))))
+        .select(
+            "id", "range", "guest", "hash", "own", size.cast("long").alias("n_chars"),
+            F.when(F.col("guest") == 0, F.concat(kept, new)).alias("edited"),
+            F.when(F.col("guest") == 0, edited_anchors(F.col("own"), kept, new)).alias("changed"),
+        )
+        .withColumn("own", unplaced(F.col("own")))
         .withColumn("next_own", F.lead("own").over(order))
         .filter("guest = 0")
-        .withColumn("edited", F.concat(kept, new))
-        .withColumn("changed", edited_anchors(F.col("own"), kept, new))
-        .withColumn("own", F.col("own.anchor"))
-        .withColumn("next_own", F.col("next_own.anchor"))
     )
     return found.select(
         F.col("id").alias(id_col),
-        size.cast("long").alias("n_chars"),
+        "n_chars",
         "edited",
         spelled(F.col("own")).alias("fingerprint"),
         spelled(F.col("changed")).alias("edited_fingerprint"),
