@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("loc_messages", "backlog_messages", "loc_event_rows", "elevation_cells")
+TABLES = ("loc_messages", "backlog_messages", "loc_event_rows", "backfill_event_rows", "elevation_cells")
 
 
 def data_root() -> str:
