@@ -37,9 +37,9 @@ def placed_anchors(text: Column, window: int = WINDOW, whole: Column | None = No
         last = F.size(h) - (window - 1)
 
         def closed(i: Column) -> Column:
-            # Most runs fail one of the first comparisons, and the rest are skipped.
-            edge = F.least(h[i - 1], h[i + (window - 2)])
-            return reduce(lambda others, j: (edge <= h[i + j]) & others, range(1, window - 2), edge <= h[i])
+            # The smallest stands first or last. Most runs fail one of the first comparisons, and the rest are skipped.
+            below = lambda edge: reduce(lambda others, j: (edge <= h[i + j]) & others, range(1, window - 2), edge <= h[i])
+            return below(h[i - 1]) | below(h[i + (window - 2)])
 
         found = F.when(whole & (last <= 4 * window), F.sequence(F.lit(1), F.greatest(last, F.lit(1)))).when(
             last >= window, F.filter(F.sequence(F.lit(window), F.greatest(last, F.lit(window))), closed)
