@@ -21,151 +21,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropstream.llm.common import written
+from dropstream.llm.cutting_stock import plan
 from dropstream.llm.tokenize import library_encoder
 
 SEQUENCE = 1024
 
 
-def _best_pattern(values: np.ndarray, lengths: np.ndarray, room: int) -> tuple[float, Counter]:
-    """The most valuable lengths, repeats allowed, that fit into ``room``."""
-    best = np.zeros(room + 1)
-    last = np.full(room + 1, -1)
-    order = np.argsort(lengths)
-    lengths, values = lengths[order], values[order]
-    upto = np.searchsorted(lengths, np.arange(room + 1), side="right")
-    for size in range(1, room + 1):
-        best[size], last[size] = best[size - 1], -1
-        if upto[size]:
-            gains = values[: upto[size]] + best[size - lengths[: upto[size]]]
-            top = int(gains.argmax())
-            if gains[top] > best[size]:
-                best[size], last[size] = gains[top], top
-    pattern, size = Counter(), room
-    while size > 0:
-        if last[size] < 0:
-            size -= 1
-        else:
-            pattern[int(lengths[last[size]])] += 1
-            size -= int(lengths[last[size]])
-    return float(best[room]), pattern
-
-
-def _fill(left: Counter, room: int) -> Counter:
-    """The fullest sequence that holds the longest piece of ``left``: subset sums as bits."""
-    first = max(left)
-    space = room - first
-    left = left - Counter({first: 1})
-    reached, steps = 1, []
-    mask = (1 << (space + 1)) - 1
-    for length in sorted((n for n in left if n <= space), reverse=True):
-        for _ in range(min(left[length], space // length)):
-            grown = (reached | reached << length) & mask
-            if grown == reached:
-                break
-            steps.append((length, reached))
-            reached = grown
-            if reached >> space & 1:
-                break
-        if reached >> space & 1:
-            break
-    size, chosen = reached.bit_length() - 1, Counter({first: 1})
-    for length, before in reversed(steps):
-        if not before >> size & 1:
-            chosen[length] += 1
-            size -= length
-    return chosen
-
-
-def _greedy(demand: dict[int, int], room: int) -> list[tuple[Counter, int]]:
-    """Full sequences one after the other, each used until one of its lengths runs out."""
-    left, chosen = Counter(demand), []
-    while left:
-        pattern = _fill(left, room)
-        times = min(left[length] // n for length, n in pattern.items())
-        chosen.append((pattern, times))
-        left -= Counter({length: n * times for length, n in pattern.items()})
-    return chosen
-
-
-def solve_patterns(
-    demand: dict[int, int], room: int, gap: float = 0.002, exchanges: int = 300
-) -> list[tuple[Counter, float]]:
-    """Patterns and how often to use each, fractions allowed, so that every length
-    in ``demand`` is covered with few sequences.
-
-    Revised simplex with column generation. It ends when the number of sequences
-    is within ``gap`` of the dual bound, or one sequence of it, and at the latest
-    after ``exchanges`` exchanges of patterns; any stop leaves a usable answer.
-    """
-    lengths = np.array(sorted(demand))
-    row = {int(length): i for i, length in enumerate(lengths)}
-    need = np.array([demand[int(length)] for length in lengths], float)
-    least = float(need @ lengths) / room
-    patterns: list[Counter] = []
-    for length in map(int, lengths):
-        # A length begins with its exact partner where that one is needed more often.
-        partner = room - length
-        if partner != length and partner in row and (need[row[partner]], partner) > (need[row[length]], length):
-            patterns.append(Counter({length: 1, partner: 1}))
-        else:
-            patterns.append(Counter({length: room // length}))
-    basis = np.zeros((len(row), len(row)))
-    for column, pattern in enumerate(patterns):
-        for length, times in pattern.items():
-            basis[row[length], column] = times
-    inverse = np.linalg.inv(basis)
-    amounts = inverse @ need
-    # Prices near the best known bound's keep the search from swinging about.
-    centre = lengths / room
-    for step in range(exchanges + 1):
-        prices = np.maximum(inverse.sum(0), 0)
-        for share in (0.8, 0.0):
-            tried = share * centre + (1 - share) * prices
-            value, pattern = _best_pattern(tried, lengths, room)
-            if tried @ need / value > least:
-                least, centre = tried @ need / value, tried / value
-            gain = sum(prices[row[length]] * times for length, times in pattern.items())
-            if gain > 1 + 1e-9:
-                break
-        if step == exchanges or gain <= 1 + 1e-9 or amounts.sum() <= (1 + gap) * least + 1:
-            break
-        column = np.zeros(len(row))
-        for length, times in pattern.items():
-            column[row[length]] = times
-        change = inverse @ column
-        rising = change > 1e-9
-        ratios = np.where(rising, np.maximum(amounts, 0) / np.where(rising, change, 1), np.inf)
-        out = int(ratios.argmin())
-        amount = ratios[out]
-        amounts = amounts - amount * change
-        amounts[out] = amount
-        inverse[out] /= change[out]
-        others = np.arange(len(row)) != out
-        inverse[others] -= np.outer(change[others], inverse[out])
-        patterns[out] = pattern
-    return [(p, float(a)) for p, a in zip(patterns, amounts) if a > 1e-9]
-
-
-def plan(demand: dict[int, int], room: int = SEQUENCE, waste: float = 0.002) -> list[tuple[Counter, int]]:
-    """Whole-numbered patterns that use each length exactly as often as ``demand`` says.
-
-    Patterns are rounded down, and those that would leave more than ``waste`` of a
-    sequence empty are dropped. What this leaves is put together greedily, each
-    sequence as full as it can be.
-    """
-    left = Counter({int(k): int(v) for k, v in demand.items() if v > 0})
-    chosen: list[tuple[Counter, int]] = []
-    if not left:
-        return chosen
-    for pattern, amount in solve_patterns(left, room):
-        times = min([int(amount + 1e-6), *(left[length] // n for length, n in pattern.items())])
-        if times and sum(length * n for length, n in pattern.items()) >= (1 - waste) * room:
-            chosen.append((pattern, times))
-            left -= Counter({length: n * times for length, n in pattern.items()})
-    chosen += _greedy(left, room)
-    return chosen
-
-
 def _pieces(docs: DataFrame, tokenizer: str, end_id: int, room: int, id_col: str, text_col: str) -> DataFrame:
     """Each document's pieces, numbered among those of equal length in the same task."""
 
@@ -218,7 +79,7 @@ def pack(
                 ranks[length] += times
                 offset += length
         sequence += times
-    # At most a few patterns per length, whatever the corpus holds.
+    # As many as the program has patterns: some ten thousand at most, whatever the corpus holds.
     slots = spark.createDataFrame(slots, "length long, first long, past long, sequence long, offset long")
 
     earlier = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
