@@ -139,8 +139,8 @@ def linked_vectors(
 
     ``n_links`` counts the other ids linked directly, at a cosine of at least
     ``cosine``; ``component_id`` is the smallest id reachable over links. Vectors
-    that are null, zero, hold null or non-finite numbers, or are not as long as
-    the first of the sample link with nothing. Rows with the same id count as one
+    that are null, zero, hold null or non-finite numbers, or do not have the most
+    common length link with nothing. Rows with the same id count as one
     vector, the one with the smallest bytes; rows with a null id have no links
     and a null component. ``sample`` bounds the vectors that codebooks are fitted
     on, ``most_words`` the size of a codebook.
@@ -162,14 +162,15 @@ def linked_vectors(
 
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), vector_col).mapInArrow(pack, "id long, vector binary")
     usable = written(rows.groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
+    lengths = usable.groupBy(F.length("vector").alias("length")).count()
+    common = lengths.orderBy(F.desc("count"), F.desc("length")).first()
+    usable = usable.filter(F.length("vector") == (common["length"] if common else 0))
     picked = usable.orderBy(F.xxhash64("id"), "id").limit(sample).collect()
     none = vectors.select(id_col, F.lit(0).cast("long").alias("n_links"), F.col(id_col).cast("long").alias("component_id"))
     if len(picked) < 2:
         return none
-    length = len(picked[0]["vector"])
-    usable = usable.filter(F.length("vector") == length)
     unit = lambda packed: (lambda m: m / np.linalg.norm(m, axis=1)[:, None])(np.frombuffer(b"".join(packed), "<f8").reshape(len(packed), -1))
-    fitted = unit([r["vector"] for r in picked if len(r["vector"]) == length])
+    fitted = unit([r["vector"] for r in picked])
     words = int(min(most_words, len(fitted), max(2, math.isqrt(usable.count() // 50))))
     shared = spark.sparkContext.broadcast(fit(fitted, words, cosine, recall))
 

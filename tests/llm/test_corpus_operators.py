@@ -93,6 +93,15 @@ def test_simhash_groups_equal_brute_force(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], EMPTY)).count() == 0
 
 
+def test_vectors_of_another_length_change_no_other_row(spark):
+    links = lambda rows: {tuple(r) for r in vector_links.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    rows = [(i, [1.0, 0.001 * i, 0.5, 0.2]) for i in range(40)]
+    alone = links(rows)
+    assert all(n == 39 and component == 0 for _, n, component in alone)
+    malformed = [(100 + i, [1.0] * (5 + i % 2)) for i in range(30)]
+    assert links([*malformed, *rows]) == alone | {(i, 0, i) for i, _ in malformed}
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(40, 16))
