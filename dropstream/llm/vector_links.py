@@ -68,20 +68,30 @@ class MultiIndex:
         return cells
 
 
-def _codebook(sample: np.ndarray, words: int, rounds: int = 10) -> np.ndarray:
-    """Codewords by k-means, begun at evenly spaced rows of the sample."""
+def _codebook(sample: np.ndarray, words: int, apart: float, rounds: int = 10) -> np.ndarray:
+    """Codewords by k-means, begun at evenly spaced rows of the sample.
+
+    Of words within a squared distance of ``apart`` one stays: more would only part
+    close copies, which then have to visit each other's cells.
+    """
     book = sample[np.linspace(0, len(sample) - 1, words).astype(int)].copy()
     for _ in range(rounds):
         nearest = ((book**2).sum(1) - 2 * sample @ book.T).argmin(1)
         for word in np.unique(nearest):
             book[word] = sample[nearest == word].mean(0)
-    return book
+    kept = book[:1]
+    for word in book[1:]:
+        if ((kept - word) ** 2).sum(1).min() > apart:
+            kept = np.vstack([kept, word])
+    return kept
 
 
 def fit(sample: np.ndarray, words: int, cosine: float, recall: float) -> MultiIndex:
     """The index for unit vectors like ``sample``."""
     half = sample.shape[1] // 2
-    index = MultiIndex((_codebook(sample[:, :half], words), _codebook(sample[:, half:], words)), 0.0)
+    # Half of what partners at the wanted cosine differ by in either half.
+    apart = (1 - cosine) / 2
+    index = MultiIndex((_codebook(sample[:, :half], words, apart), _codebook(sample[:, half:], words, apart)), 0.0)
     # Partners at exactly the wanted cosine, in random directions.
     aside = np.random.default_rng(0).normal(size=sample.shape)
     aside -= (aside * sample).sum(1)[:, None] * sample
