@@ -144,6 +144,12 @@ def suspect_coordinates(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_usable_position(rows: DataFrame) -> DataFrame:
+    """The rows that :func:`suspect_coordinates` does not report."""
+    lat, lon = F.col("LATITUDE"), F.col("LONGITUDE")
+    return rows.filter(lat.between(-90, 90) & lon.between(-180, 180) & ~((lat == 0) & (lon == 0)))
+
+
 def redelivered_messages(messages: DataFrame) -> DataFrame:
     return (
         messages.groupBy("message_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dropstream.config import run_dir
 from dropstream.functions.time import utc_date
+from dropstream.operators import crossings as CR
 from dropstream.operators import drop_points as DP
 from dropstream.operators import monitoring as M
 from dropstream.operators import parse as P
@@ -128,6 +129,11 @@ def drop_point_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return DP.drop_point_register(_messages(spark, data_dir))
 
 
+def crews_crossing_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of devices within a kilometre and half an hour of each other, to merge or part their walks."""
+    return CR.crews_crossing_paths(M.with_usable_position(_typed_with_envelope(spark, data_dir)).filter("ordering_key IS NOT NULL"))
+
+
 def recover_quoted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected messages with commas inside quotes, replayed into a new table and read back."""
     table = f"{run_dir(spark, 'recover_quoted_records')}/table"

@@ -105,6 +105,21 @@ SELECT ordering_key, day, count(*) AS points,
     + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2)))), 0.0) AS km
 FROM legs GROUP BY 1, 2"""
 
+CREWS_CROSSING_PATHS = PARSED_MESSAGES + f"""
+, fixes AS (
+  SELECT DISTINCT ordering_key, message_id, epoch_us({EVENT_TIME}) AS t, lat_value AS lat, lon_value AS lon
+  FROM parsed
+  WHERE status = 'ok' AND ordering_key IS NOT NULL AND lat_value BETWEEN -90 AND 90 AND lon_value BETWEEN -180 AND 180
+    AND NOT (lat_value = 0.0 AND lon_value = 0.0)
+), met AS (
+  SELECT a.ordering_key AS device_a, b.ordering_key AS device_b, a.message_id AS message_a, b.message_id AS message_b,
+    2 * 6371.0088 * asin(sqrt(least(1.0, pow(sin(radians(a.lat - b.lat) / 2), 2)
+      + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(a.lon - b.lon) / 2), 2)))) AS km
+  FROM fixes a JOIN fixes b ON a.ordering_key < b.ordering_key AND b.t BETWEEN a.t - 1800000000 AND a.t + 1800000000
+)
+SELECT device_a, device_b, count(DISTINCT (message_a, message_b)) AS meetings, min(km) AS nearest_km
+FROM met WHERE km <= 1 GROUP BY 1, 2"""
+
 JOB_SPAN = PARSED_MESSAGES + f"""
 SELECT job_id, min({EVENT_TIME}) AS first_event_time, max({EVENT_TIME}) AS last_event_time, count(*) AS row_count,
   CAST(sum(q_value) AS BIGINT) AS quantity, count(DISTINCT ordering_key) AS devices

@@ -61,6 +61,7 @@ PAIRS = {
     "ingest_dedup_redeliveries": (streams.ingest_dedup_redeliveries, streams_sql.INGEST_DEDUP_REDELIVERIES),
     "ingest_once_with_quarantine": (streams.ingest_once_with_quarantine, streams_sql.INGEST_ONCE_WITH_QUARANTINE),
     "drop_point_register": (messages.drop_point_register, messages_sql.DROP_POINT_REGISTER),
+    "crews_crossing_paths": (messages.crews_crossing_paths, messages_sql.CREWS_CROSSING_PATHS),
     "recover_quoted_records": (messages.recover_quoted_records, messages_sql.RECOVER_QUOTED_RECORDS),
     "clients_sharing_drop_points": (table_reports.clients_sharing_drop_points, table_reports_sql.CLIENTS_SHARING_DROP_POINTS),
     "rows_per_ingest_day": (table_reports.rows_per_ingest_day, table_reports_sql.ROWS_PER_INGEST_DAY),
