@@ -9,6 +9,7 @@ from dropstream.config import run_dir
 from dropstream.operators import clustering as CL
 from dropstream.operators import drop_points as DP
 from dropstream.operators import reports as R
+from dropstream.operators import routes as RT
 from dropstream.plans.paths import TABLE_ROWS, table_path
 from dropstream.sinks import table as TBL
 
@@ -109,3 +110,8 @@ def drop_point_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def clients_sharing_drop_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of clients with common drop points, and how far they overlap."""
     return DP.clients_sharing_drop_points(_table(spark, data_dir))
+
+
+def plan_drop_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drop points of each delivery job in the order of a short walk."""
+    return RT.plan_drop_routes(_table(spark, data_dir))
