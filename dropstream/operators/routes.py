@@ -97,4 +97,6 @@ def plan_drop_routes(table: DataFrame) -> DataFrame:
         order, km = shortest_found(job["LATITUDE"].to_numpy(), job["LONGITUDE"].to_numpy())
         return job.iloc[order].assign(stop=np.arange(1, len(job) + 1), km=km)
 
-    return points.groupBy("job_id").applyInPandas(plan, "job_id string, LATITUDE double, LONGITUDE double, stop long, km double")
+    # Planning takes long for its few bytes, so tasks must not be joined by size.
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return points.repartition(tasks, "job_id").groupBy("job_id").applyInPandas(plan, "job_id string, LATITUDE double, LONGITUDE double, stop long, km double")
