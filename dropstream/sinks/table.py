@@ -187,6 +187,20 @@ def write_rows_with_commits(rows: DataFrame, path: str, check: bool = True) -> N
     write_partitions(evened, path)
 
 
+def import_rows(rows: DataFrame, path: str, name: str) -> str:
+    """Append rows that carry their own ``commit_id``, such as the history of another table, as one commit.
+
+    Each ingest day gets one new folder, however many commits the rows have: a folder for
+    each would cost a file and a move, which soon takes longer than writing the rows.
+    :func:`read_table` gives every row its own commit. Importing again under the same
+    ``name`` replaces the rows of the first time. Returns the new folders' commit.
+    """
+    commit = f"import-{name}"
+    kept = rows.select(*DAY_ROW_COLUMNS, F.col(COMMIT_ID).alias(SOURCE_COMMIT_ID))
+    write_commit(kept.hint("rebalance", F.col(INGEST_DATE)), path, commit)
+    return commit
+
+
 LISTING_THRESHOLD_CONF = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 

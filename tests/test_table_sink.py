@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from dropstream.schema import DAY_ROW_SCHEMA, GRID_SCHEMA
+from dropstream.schema import DAY_ROW_SCHEMA, GRID_SCHEMA, TABLE_SCHEMA
 from dropstream.sinks import fs
 from dropstream.sinks import maintenance as MAINT
 from dropstream.sinks import table as TBL
@@ -168,3 +168,16 @@ def test_read_named_days_only(spark, tmp_path):
     assert [r["job_id"] for r in TBL.read_table(spark, table, days=[D2]).collect()] == ["b"]
     assert TBL.read_table(spark, table, days=[D1, D2]).count() == 2
     assert TBL.read_table(spark, table, days=[dt.date(2030, 1, 1)]).count() == 0
+
+
+def test_imported_rows_fill_one_folder_a_day_and_keep_their_commits(spark, tmp_path):
+    table = str(tmp_path / "t")
+    TBL.write_commit(rows(spark, [row("old", D1)]), table, "c0")
+    history = [(*row(f"j{i % 7}", D1 if i % 2 else D2), f"c{i % 40}") for i in range(90)]
+    history = spark.createDataFrame(history, TABLE_SCHEMA).repartition(3)
+    wanted = normalize([(*row("old", D1), "c0"), *history.collect()])
+    for _ in range(2):  # the second time replaces the first
+        TBL.import_rows(history, table, "history")
+        assert normalize(TBL.read_table(spark, table, with_commit=True).collect()) == wanted
+    folders = {r["ingest_date"]: (r["commit_folders"], r["files"]) for r in TBL.layout_report(spark, table).collect()}
+    assert folders == {D1: (2, 2), D2: (1, 1)}
