@@ -220,7 +220,8 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, held_out) -> DataFrame:
                 number += 1
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), held_out.alias("held_out"), F.col(text_col).alias("text"))
-    return written(rows.mapInArrow(gather, "block long, ids array<long>, held_out array<boolean>, texts array<string>, bytes long"), "text-blocks")
+    schema = "block long, ids array<long>, held_out array<boolean>, texts array<string>, bytes long"
+    return written(rows.mapInArrow(gather, schema), "text-blocks", rows_a_file=2)
 
 
 def _requests(blocks: DataFrame, shards: int, keys_of) -> DataFrame:

@@ -274,3 +274,12 @@ def test_trie_finds_what_it_holds_and_nothing_else(tmp_path):
     kept, others = pairs[::2], pairs[1::2]
     trie = ngram_trie.PairTrie(kept, np.full(len(kept), 3), {}, str(tmp_path))
     assert (trie.ask(kept)[0] != 65535).all() and (trie.ask(others)[0] == 65535).all()
+
+
+def test_files_of_text_blocks_hold_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_trie, "BLOCK_BYTES", 300)
+    docs = spark.range(60).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 20).alias("text")).coalesce(1)
+    blocks = ngram_trie._blocks(docs, "doc_id", "text", F.lit(False))
+    held = blocks.groupBy(F.input_file_name()).agg(F.count("*").alias("blocks"), F.sum(F.size("ids")).alias("rows")).collect()
+    assert len(held) > 5 and max(r["blocks"] for r in held) <= 2
+    assert sum(r["rows"] for r in held) == 60
