@@ -14,6 +14,7 @@ many to a row.
 
 from __future__ import annotations
 
+import itertools
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ LONGEST = 20
 STRIDE = 64
 #: Encoded bytes of a block; a longer document has a block of its own.
 BLOCK_BYTES = 1 << 20
+#: Bytes of ids coded at once, few enough to stay in a processor's cache.
+BYTES_AT_ONCE = 1 << 17
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
@@ -72,13 +75,17 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     return codes
 
 
-def pack_bits(ids: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """The codes of ``ids`` in a row, padded to whole bytes, and the checkpoints."""
+def pack_bits(ids: np.ndarray, tokens: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The codes of documents in a row: their bits, the bytes of each document, and all checkpoints.
+
+    ``tokens`` has the number of ids of each document, at least one. Each document begins at a whole byte.
+    """
     sizes = lengths[ids].astype(np.int64)
-    ends = np.cumsum(sizes)
-    begins = ends - sizes
-    if not len(ids):
-        return b"", begins
+    ends, last = np.cumsum(sizes), np.cumsum(tokens)
+    doc_bits = np.diff(ends[last - 1], prepend=0)
+    doc_bytes = (doc_bits + 7) >> 3
+    padded = 8 * doc_bytes - doc_bits
+    begins = ends - sizes + np.repeat(np.cumsum(padded) - padded, tokens)
     word = begins >> 5
     shifted = codes[ids] << (64 - (begins & 31) - sizes).astype(np.uint64)
     firsts = np.flatnonzero(np.diff(word, prepend=-1))
@@ -86,7 +93,9 @@ def pack_bits(ids: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> tuple[
     words = np.zeros(int(word[-1]) + 2, np.uint64)
     words[word[firsts]] = sums >> np.uint64(32)
     words[word[firsts] + 1] += sums & np.uint64(0xFFFFFFFF)
-    return words.astype(">u4").tobytes()[: (int(ends[-1]) + 7) // 8], begins[::STRIDE]
+    lanes = -(-tokens // STRIDE)
+    inside = np.arange(lanes.sum()) - np.repeat(np.cumsum(lanes) - lanes, lanes)
+    return words.astype(">u4").tobytes()[: int(doc_bytes.sum())], doc_bytes, begins[np.repeat(last - tokens, lanes) + STRIDE * inside]
 
 
 class Decoder:
@@ -106,20 +115,21 @@ class Decoder:
 
     def decode(self, data: bytes, checkpoints: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """``sizes`` ids from each bit offset in ``checkpoints``, one after another."""
-        raw = np.frombuffer(data + b"\0" * 8, np.uint8)
-        at, out = checkpoints.astype(np.int64).copy(), np.zeros((len(checkpoints), STRIDE), np.uint32)
-        lanes = np.arange(len(checkpoints))
+        raw = np.frombuffer(data + b"\0" * 4, np.uint8)
+        windows = np.zeros(len(raw) - 3, np.uint32)  # the 32 bits from each byte on
+        for k in range(4):
+            windows <<= np.uint32(8)
+            windows |= raw[k : len(windows) + k]
+        # Longest runs first, so that those still going on are always the first ones.
+        order = np.argsort(-sizes, kind="stable")
+        at, going = checkpoints[order].astype(np.int64), np.cumsum(np.bincount(sizes, minlength=STRIDE + 1)[::-1])[::-1]
+        out, mask = np.zeros((STRIDE, len(order)), np.uint32), np.uint32((1 << self.longest) - 1)
         for step in range(int(sizes.max(initial=0))):
-            lanes = lanes[sizes[lanes] > step]
-            spot = at[lanes]
-            byte = spot >> 3
-            window = raw[byte].astype(np.uint64)
-            for k in range(1, 4):
-                window = window << np.uint64(8) | raw[byte + k]
-            key = (window >> (32 - self.longest - (spot & 7)).astype(np.uint64)) & np.uint64((1 << self.longest) - 1)
-            out[lanes, step] = self.symbol[key]
-            at[lanes] = spot + self.bits[key]
-        return out[np.arange(STRIDE) < sizes[:, None]]
+            spot = at[: going[step + 1]]
+            key = (windows[spot >> 3] >> (32 - self.longest - (spot & 7)).astype(np.uint32)) & mask
+            out[step, : len(spot)] = self.symbol[key]
+            spot += self.bits[key]
+        return out.T[np.argsort(order)][np.arange(STRIDE) < sizes[:, None]]
 
 
 def token_ids(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -171,15 +181,18 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str =
     def encode(batches):
         codes, lengths = shared.value
         for batch in batches:
-            out = []
-            for value in batch.column(1).to_pylist():
-                ids = _unpack(value)
-                data, checkpoints = pack_bits(ids, codes, lengths)
-                out.append((len(ids), data, checkpoints.astype("<u8" if len(data) >= 1 << 29 else "<u4").tobytes()))
-            columns = [pa.array(c, t) for c, t in zip(zip(*out) if out else ((), (), ()), (pa.int64(), pa.binary(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *columns, batch.column(2)], names=["doc_id", "n", "data", "checkpoints", "range_no"]
-            )
+            docs, values, ranges = (batch.column(i).to_pylist() for i in range(3))
+            part = np.cumsum([len(v) for v in values]) // BYTES_AT_ONCE
+            for _, run in itertools.groupby(range(len(values)), part.__getitem__):
+                run = list(run)
+                ids = [_unpack(values[i]) for i in run]
+                tokens = np.array([len(x) for x in ids])
+                data, sizes, checkpoints = pack_bits(np.concatenate(ids), tokens, codes, lengths)
+                ends, marks = np.cumsum(sizes).tolist(), np.cumsum(-(-tokens // STRIDE)).tolist()
+                byte = mark = 0
+                for i, n, end, last in zip(run, tokens.tolist(), ends, marks):
+                    yield docs[i], n, data[byte:end], checkpoints[mark:last] - 8 * byte, ranges[i]
+                    byte, mark = end, last
 
     # Dealing rows out by range reads them twice, so they are coded afterwards.
     order = F.col("doc_id").asc_nulls_first(), F.xxhash64("ids")
@@ -193,29 +206,28 @@ BLOCK_SCHEMA = (
 )
 
 
-def _blocks(batches):
-    """Runs of documents joined into rows of about BLOCK_BYTES."""
+def _blocks(rows):
+    """Runs of coded documents joined into rows of about BLOCK_BYTES."""
     held, size, number = [], 0, 0
 
     def block():
         docs, tokens, data, marks, ranges = zip(*held)
-        wide = [np.frombuffer(m, "<u8" if len(d) >= 1 << 29 else "<u4").astype("<u8") for m, d in zip(marks, data)]
-        base = np.cumsum([0, *map(len, data)])
-        marks = np.concatenate([m + np.uint64(8 * b) for m, b in zip(wide, base)])
-        row = [ranges[0], number, sum(tokens), list(docs), list(tokens), list(map(len, data)), b"".join(data)]
+        sizes = list(map(len, data))
+        base = np.cumsum([0, *sizes[:-1]])
+        marks = np.concatenate(marks) + np.repeat(8 * base, list(map(len, marks)))
+        row = [ranges[0], number, sum(tokens), list(docs), list(tokens), sizes, b"".join(data)]
         kinds = [pa.int32(), pa.int32(), pa.int64(), *[pa.list_(pa.int64())] * 3, pa.binary(), pa.binary()]
         # Differences of checkpoints are small and repeat, so Parquet packs them well.
-        row.append(np.diff(marks, prepend=np.uint64(0)).astype("<u4").tobytes())
+        row.append(np.diff(marks, prepend=0).astype("<u4").tobytes())
         names = ["range_no", "block_no", "ids", "doc_ids", "doc_tokens", "doc_bytes", "data", "checkpoints"]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, kinds)], names=names)
 
-    for batch in batches:
-        for row in zip(*(batch.column(batch.schema.get_field_index(c)).to_pylist() for c in ("doc_id", "n", "data", "checkpoints", "range_no"))):
-            held.append(row)
-            size += len(row[2])
-            if size >= BLOCK_BYTES:
-                yield block()
-                held, size, number = [], 0, number + 1
+    for row in rows:
+        held.append(row)
+        size += len(row[2])
+        if size >= BLOCK_BYTES:
+            yield block()
+            held, size, number = [], 0, number + 1
     if held:
         yield block()
 

@@ -95,6 +95,22 @@ def test_code_lengths_are_best_and_limited():
     assert token_files.code_lengths(np.array([0, 7])).tolist() == [0, 1]
 
 
+def test_documents_coded_together_decode_alone_and_in_a_row():
+    pick = np.random.default_rng(5)
+    tokens = np.array([1, 64, 65, 700, 1, 128])
+    ids = pick.zipf(1.4, tokens.sum()) % 3000
+    lengths = token_files.code_lengths(np.bincount(ids))
+    data, sizes, marks = token_files.pack_bits(ids, tokens, token_files.canonical_codes(lengths), lengths)
+    decoder, lanes = token_files.Decoder(lengths), [1, 1, 2, 11, 1, 2]
+    runs = np.concatenate([np.diff([*range(0, n, token_files.STRIDE), n]) for n in tokens])
+    assert len(data) == sizes.sum() and decoder.decode(data, marks, runs).tolist() == ids.tolist()
+    byte = lane = first = 0
+    for n, size, k in zip(tokens, sizes, lanes):
+        alone = decoder.decode(data[byte : byte + size], marks[lane : lane + k] - 8 * byte, runs[lane : lane + k])
+        assert alone.tolist() == ids[first : first + n].tolist()
+        byte, lane, first = byte + size, lane + k, first + n
+
+
 def test_token_files_round_trip(spark):
     texts = [*odd_texts(300), None, "", "long text " * 4000]
     docs = spark.createDataFrame([(3 * i, t) for i, t in enumerate(texts)][::-1], "doc_id long, text string").repartition(4)
