@@ -51,6 +51,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder, fetched in one piece: a call for each is slow with thousands."""
+    fs, p, jvm = _fs_and_path(spark, path)
+    root = fs.getFileStatus(p).getPath().toString()
+    listed = jvm.org.apache.commons.lang3.ArrayUtils.toString(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(p)))
+    # As "{root/a,root/b}"; names hold no slash, so the folder's path parts them without doubt.
+    return f",{listed[1:-1]}".split(f",{root}/")[1:]
+
+
 def count_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> int:
     """Visible data files under ``path``: hidden files and folders are skipped."""
     fs, p, _ = _fs_and_path(spark, path)

@@ -253,7 +253,7 @@ def _load_current(reader, spark: SparkSession, path: str, days: Optional[list] =
     folders = []
     for day in day_dirs:
         old = gone.get(name(day))
-        folders += [c for c in fs.list_dirs(spark, day) if name(c) not in old] if old else [day]
+        folders += [f"{day}/{c}" for c in fs.list_names(spark, day) if c.startswith(f"{COMMIT_ID}=") and c not in old] if old else [day]
     if not folders:
         return None
     rewritten = F.col(COMMIT_ID).cast("string").startswith(REWRITTEN_PREFIX)
@@ -323,6 +323,19 @@ def withdraw_messages(stored: DataFrame, path: str, ids: DataFrame, keep_commit:
         replace_folders(path, content.select(*stored.columns), touched)
 
 
+def stored_files(spark: SparkSession, path: str, days: Optional[list] = None) -> DataFrame:
+    """``(ingest_date, commit_id, length)`` of each data file that readers take now.
+
+    Files are listed with Spark's ``binaryFile`` source, which discovers the folders in
+    parallel and opens no file when its content is not selected.
+    """
+    nothing = spark.createDataFrame([], f"{INGEST_DATE} date, {COMMIT_ID} string, length bigint")
+    schema = f"path string, modificationTime timestamp, length bigint, content binary, {INGEST_DATE} date, {COMMIT_ID} string"
+    with parallel_listing(spark) as read:
+        found = _load_current(read.format("binaryFile").schema(schema).option("pathGlobFilter", "*.parquet"), spark, path, days)
+    return found.select(*nothing.columns) if found is not None else nothing
+
+
 def compact(spark: SparkSession, path: str, days: Optional[list] = None) -> dict:
     """Rewrite each ingest day into a few large files, rows unchanged.
 
@@ -333,31 +346,27 @@ def compact(spark: SparkSession, path: str, days: Optional[list] = None) -> dict
     rewritten and of commit folders read.
     """
     check_layout(spark, path)
-    folders = read_stored(spark, path, days).groupBy(INGEST_DATE).agg(F.countDistinct(COMMIT_ID).alias("folders"))
-    crowded = folders.filter("folders > 1").collect()  # one row per day
+    # Folders come from one listing, which opens no file: with thousands of small files, opening takes the time.
+    files = stored_files(spark, path, days)
+    folders = files.select(INGEST_DATE, COMMIT_ID).distinct()
+    crowded = folders.groupBy(INGEST_DATE).agg(F.count(COMMIT_ID).alias("folders")).filter("folders > 1").collect()  # one row per day
     if not crowded:
         return {"days": 0, "folders": 0, "rewrite": None}
-    # Its files are listed here, once: what is written and what is replaced agree.
-    stored = read_stored(spark, path, [r[INGEST_DATE] for r in crowded])
-    rewrite = replace_folders(path, stored, stored.select(INGEST_DATE, COMMIT_ID).distinct())
+    crowded_days = [r[INGEST_DATE] for r in crowded]
+    merged = folders.filter(F.col(INGEST_DATE).isin(crowded_days))
+    # Rows are read later than the folders were listed; those of newer commits are left out here and stay in place.
+    stored = read_stored(spark, path, crowded_days).join(merged, [INGEST_DATE, COMMIT_ID], "left_semi")
+    rewrite = replace_folders(path, stored, merged)
     return {"days": len(crowded), "folders": sum(r["folders"] for r in crowded), "rewrite": rewrite}
 
 
 def layout_report(spark: SparkSession, path: str) -> DataFrame:
     """Per ingest day: commit folders, data files and bytes on disk.
 
-    Files are listed with Spark's ``binaryFile`` source, which discovers the
-    ``ingest_date``/``commit_id`` folders in parallel and reads no file
-    content when only the path and length are selected; replaced folders are
-    left out, as in every read. Days
-    with many commit folders or small files are the ones to compact.
+    Replaced folders are left out, as in every read. Days with many commit folders
+    or small files are the ones to compact.
     """
-    with parallel_listing(spark) as read:
-        files = _load_current(read.format("binaryFile").option("pathGlobFilter", "*.parquet"), spark, path)
-    files = files.select(
-        F.col(INGEST_DATE).cast("date").alias(INGEST_DATE), F.col(COMMIT_ID).cast("string").alias(COMMIT_ID), "length"
-    )
-    return files.groupBy(INGEST_DATE).agg(
+    return stored_files(spark, path).groupBy(INGEST_DATE).agg(
         F.countDistinct(COMMIT_ID).alias("commit_folders"),
         F.count(F.lit(1)).alias("files"),
         F.sum("length").cast("bigint").alias("bytes"),

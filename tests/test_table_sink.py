@@ -181,3 +181,28 @@ def test_imported_rows_fill_one_folder_a_day_and_keep_their_commits(spark, tmp_p
         assert normalize(TBL.read_table(spark, table, with_commit=True).collect()) == wanted
     folders = {r["ingest_date"]: (r["commit_folders"], r["files"]) for r in TBL.layout_report(spark, table).collect()}
     assert folders == {D1: (2, 2), D2: (1, 1)}
+
+
+def test_folders_are_counted_without_opening_files(spark, tmp_path):
+    folder = tmp_path / "ingest_date=2025-03-01" / "commit_id=007"
+    folder.mkdir(parents=True)
+    (folder / "part-0.parquet").write_bytes(b"made up for this test: not a Parquet file")
+    [found] = TBL.stored_files(spark, str(tmp_path)).collect()
+    assert (str(found["ingest_date"]), found["commit_id"], found["length"]) == ("2025-03-01", "007", 41)
+
+
+def test_compaction_leaves_a_commit_that_arrives_meanwhile(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    TBL.write_commit(rows(spark, [row("a", D1)]), path, "one")
+    TBL.write_commit(rows(spark, [row("b", D1)]), path, "two")
+    read_stored = TBL.read_stored
+
+    def read_late(*args):
+        TBL.write_commit(rows(spark, [row("late", D1)]), path, "three")
+        return read_stored(*args)
+
+    monkeypatch.setattr(TBL, "read_stored", read_late)
+    assert TBL.compact(spark, path)["folders"] == 2
+    monkeypatch.undo()
+    found = TBL.read_table(spark, path, with_commit=True).select("job_id", "commit_id").collect()
+    assert sorted(map(tuple, found)) == [("a", "one"), ("b", "two"), ("late", "three")]
