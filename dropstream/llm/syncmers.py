@@ -38,15 +38,18 @@ def placed_anchors(text: Column, window: int = WINDOW, whole: Column | None = No
 
         def closed(i: Column) -> Column:
             # The smallest stands first or last. Most runs fail one of the first comparisons, and the rest are skipped.
+            # As the one element of an array, the lesser end is found once for all comparisons.
             below = lambda edge: reduce(lambda others, j: (edge <= h[i + j]) & others, range(1, window - 2), edge <= h[i])
-            return below(h[i - 1]) | below(h[i + (window - 2)])
+            return F.exists(F.array(F.least(h[i - 1], h[i + (window - 2)])), below)
 
         found = F.when(whole & (last <= 4 * window), F.sequence(F.lit(1), F.greatest(last, F.lit(1)))).when(
             last >= window, F.filter(F.sequence(F.lit(window), F.greatest(last, F.lit(window))), closed)
         ).otherwise(F.array().cast("array<int>"))
         # Runs that begin before the text count as placed at its beginning.
         place = lambda i: F.shiftleft(F.greatest(i - window, F.lit(0)).cast("long"), 32)
-        return F.transform(found, lambda i: F.xxhash64(F.slice(h, i, window)).bitwiseAND(0xFFFFFFFF).bitwiseOR(place(i)))
+        # Places past the end of a short text are null, which adds nothing to the hash.
+        run = lambda i: F.xxhash64(*(F.get(h, i + j) for j in range(-1, window - 1)))
+        return F.transform(found, lambda i: run(i).bitwiseAND(0xFFFFFFFF).bitwiseOR(place(i)))
 
     # As the one element of an array, the hashes are computed once for all steps.
     return F.transform(F.array(hashes), choose)[0]
