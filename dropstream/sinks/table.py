@@ -24,7 +24,7 @@ import uuid
 from contextlib import contextmanager
 from typing import Optional
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -228,13 +228,40 @@ def replaced_folders(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REPLACED_SCHEMA).parquet(f"{path}/{REPLACED}")
 
 
-def _load_current(reader, spark: SparkSession, path: str, days: Optional[list] = None) -> Optional[DataFrame]:
+def _folder_value(name: str) -> Column:
+    """The value of ``name`` in the path of each row's file, as in ``.../name=value/...``."""
+    value = F.substring_index(F.substring_index("_metadata.file_path", f"/{name}=", -1), "/", 1)
+    # Special characters are coded as %3A twice, in the folder's name and in its path; a plus sign stands for itself.
+    plain = value
+    for _ in range(2):
+        plain = F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B")))
+    return F.when(value.contains("%"), plain).when(value != "__HIVE_DEFAULT_PARTITION__", value)
+
+
+def _load_crowded(reader, schema: T.StructType, folders: list) -> DataFrame:
+    """Rows of very many commit folders, each with the ingest day and commit in the path of its file.
+
+    Spark can find these two columns itself and then needs no work for each row, but the time for that
+    grows with the square of the number of commit folders: with a hundred thousand it is most of a read.
+    """
+    stored = T.StructType([f for f in schema if f.name not in PARTITION_COLUMNS])
+    found = reader.schema(stored).option("recursiveFileLookup", "true").load(folders)
+    return found.select(
+        *stored.names,
+        _folder_value(INGEST_DATE).cast("date").alias(INGEST_DATE),
+        _folder_value(COMMIT_ID).alias(COMMIT_ID),
+    )
+
+
+def _load_current(
+    reader, spark: SparkSession, path: str, schema: T.StructType, days: Optional[list] = None, crowded: bool = False
+) -> Optional[DataFrame]:
     """``reader`` on the folders that make up the table now; None if there are none.
 
     The list of replaced folders is taken before Spark lists files. A rewrite that
     ends in between stays invisible to this reader, and what it replaced is still there.
     Day folders are named one by one, so Spark lists each in its own task; a flat export
-    (a file, or a folder without day folders) is read as it is.
+    (a file, or a folder without day folders) is read as it is. ``crowded`` suits very many commit folders.
     """
     gone: dict[str, set] = {}
     if fs.exists(spark, f"{path}/{REPLACED}"):
@@ -246,7 +273,7 @@ def _load_current(reader, spark: SparkSession, path: str, days: Optional[list] =
     if days is None:
         day_dirs = [d for d in fs.list_dirs(spark, path) if name(d).startswith(f"{INGEST_DATE}=")]
         if not day_dirs:
-            return reader.load(path)
+            return reader.schema(schema).load(path)
     else:
         named = [f"{path}/{INGEST_DATE}={d.isoformat()}" for d in sorted(set(days))]
         day_dirs = [p for p in named if fs.exists(spark, p)]
@@ -256,21 +283,22 @@ def _load_current(reader, spark: SparkSession, path: str, days: Optional[list] =
         folders += [f"{day}/{c}" for c in fs.list_names(spark, day) if c.startswith(f"{COMMIT_ID}=") and c not in old] if old else [day]
     if not folders:
         return None
+    found = _load_crowded(reader, schema, folders) if crowded else reader.schema(schema).option("basePath", path).load(folders)
     rewritten = F.col(COMMIT_ID).cast("string").startswith(REWRITTEN_PREFIX)
-    return reader.option("basePath", path).load(folders).filter(~rewritten | F.col(COMMIT_ID).cast("string").isin(finished))
+    return found.filter(~rewritten | F.col(COMMIT_ID).cast("string").isin(finished))
 
 
-def read_current(spark: SparkSession, path: str, schema, days: Optional[list] = None) -> DataFrame:
+def read_current(spark: SparkSession, path: str, schema, days: Optional[list] = None, crowded: bool = False) -> DataFrame:
     """The rows of a folder laid out by ingest day and commit, without what rewrites have replaced."""
     nothing = spark.createDataFrame([], schema)
     with parallel_listing(spark) as read:
-        found = _load_current(read.format("parquet").schema(schema), spark, path, days)
+        found = _load_current(read.format("parquet"), spark, path, nothing.schema, days, crowded)
     return found.select(*nothing.columns) if found is not None else nothing
 
 
-def read_stored(spark: SparkSession, path: str, days: Optional[list] = None) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, days: Optional[list] = None, crowded: bool = False) -> DataFrame:
     """Rows as stored: the folder's ``commit_id`` and the ``source_commit_id`` column."""
-    return read_current(spark, path, STORED_SCHEMA, days)
+    return read_current(spark, path, STORED_SCHEMA, days, crowded)
 
 
 def read_table(
@@ -330,10 +358,15 @@ def stored_files(spark: SparkSession, path: str, days: Optional[list] = None) ->
     parallel and opens no file when its content is not selected.
     """
     nothing = spark.createDataFrame([], f"{INGEST_DATE} date, {COMMIT_ID} string, length bigint")
-    schema = f"path string, modificationTime timestamp, length bigint, content binary, {INGEST_DATE} date, {COMMIT_ID} string"
+    schema = T.StructType.fromDDL(
+        f"path string, modificationTime timestamp, length bigint, content binary, {INGEST_DATE} date, {COMMIT_ID} string"
+    )
     with parallel_listing(spark) as read:
-        found = _load_current(read.format("binaryFile").schema(schema).option("pathGlobFilter", "*.parquet"), spark, path, days)
-    return found.select(*nothing.columns) if found is not None else nothing
+        found = _load_current(read.format("binaryFile").option("pathGlobFilter", "*.parquet"), spark, path, schema, days, True)
+    if found is None:
+        return nothing
+    # Spark plans a task for every few files, as if it had to open them.
+    return found.select(*nothing.columns).coalesce(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def compact(spark: SparkSession, path: str, days: Optional[list] = None) -> dict:
@@ -355,7 +388,7 @@ def compact(spark: SparkSession, path: str, days: Optional[list] = None) -> dict
     crowded_days = [r[INGEST_DATE] for r in crowded]
     merged = folders.filter(F.col(INGEST_DATE).isin(crowded_days))
     # Rows are read later than the folders were listed; those of newer commits are left out here and stay in place.
-    stored = read_stored(spark, path, crowded_days).join(merged, [INGEST_DATE, COMMIT_ID], "left_semi")
+    stored = read_stored(spark, path, crowded_days, True).join(merged, [INGEST_DATE, COMMIT_ID], "left_semi")
     rewrite = replace_folders(path, stored, merged)
     return {"days": len(crowded), "folders": sum(r["folders"] for r in crowded), "rewrite": rewrite}
 

@@ -206,3 +206,32 @@ def test_compaction_leaves_a_commit_that_arrives_meanwhile(spark, tmp_path, monk
     monkeypatch.undo()
     found = TBL.read_table(spark, path, with_commit=True).select("job_id", "commit_id").collect()
     assert sorted(map(tuple, found)) == [("a", "one"), ("b", "two"), ("late", "three")]
+
+
+def test_ingest_day_and_commit_are_read_from_folder_names(spark, tmp_path):
+    table = str(tmp_path / "t")
+    names = ["a b", "a+b", "50%", "%41", "x:y/z=1", "é{[]}"]
+    stored = [(*row(n, day), n) for n in names for day in (D1, None)]
+    TBL.write_rows_with_commits(spark.createDataFrame(stored, TABLE_SCHEMA), table)
+    expected = {(day, n, n) for n in names for day in (D1, None)}
+    for crowded in (False, True):
+        read = TBL.read_stored(spark, table, None, crowded).select("ingest_date", "job_id", "commit_id").collect()
+        assert len(read) == len(expected) and {tuple(r) for r in read} == expected
+    counts = {r["ingest_date"]: r["commit_folders"] for r in TBL.layout_report(spark, table).collect()}
+    assert counts == {D1: len(names), None: len(names)}
+
+
+def test_layout_report_does_not_search_folders_for_partition_columns(spark, tmp_path):
+    table = tmp_path / "t"
+    for i in range(600):
+        folder = table / "ingest_date=2025-03-01" / f"commit_id=c{i}"
+        folder.mkdir(parents=True)
+        (folder / "part-0.parquet").write_bytes(b"not read")
+    # The time of Spark's own search grows with the square of the number of folders; without it the relation has no such columns.
+    files = TBL.stored_files(spark, str(table))
+    relations = files._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert relations.head().relation().partitionSchema().isEmpty()
+    # Files are not opened, so a few tasks take them all.
+    assert files.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    [day] = TBL.layout_report(spark, str(table)).collect()
+    assert (day["commit_folders"], day["files"], day["bytes"]) == (600, 600, 4_800)
