op5_syncmers: compare hashes two at a time when looking for anchors

Symptom: Fingerprints take far more CPU than reading, sorting and writing the documents.
Evidence: Nearly all of it is spent on testing every run of 12 characters for an anchor; each step of that test is interpreted, for every character.
Fix: The lesser end of each run and the lesser of neighbouring hashes are found in one pass each, so that five comparisons replace ten and most runs end at the first or second. The anchors are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1652 -> 1262 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 133 -> 98 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 15503 -> 10043 s, shuffle 6.88 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 6.07 GB, longest task 226 -> 118 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 773 -> 479 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 58 -> 32 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -35,15 +35,19 @@ def placed_anchors(text: Column, window: int = WINDOW, whole: Column | None = No
 
     def choose(h: Column) -> Column:
         last = F.size(h) - (window - 1)
+        # The lesser of each hash and the one so many places on.
+        lesser = lambda apart: F.transform(h, lambda x, i: F.least(x, F.get(h, i + apart)))
 
-        def closed(i: Column) -> Column:
-            # The smallest stands first or last. Most runs fail one of the first comparisons, and the rest are skipped.
-            # As the one element of an array, the lesser end is found once for all comparisons.
-            below = lambda edge: reduce(lambda others, j: (edge <= h[i + j]) & others, range(1, window - 2), edge <= h[i])
-            return F.exists(F.array(F.least(h[i - 1], h[i + (window - 2)])), below)
+        def closed(pairs: Column) -> Column:
+            # The smallest stands first or last. Hashes between the ends are compared two at a time;
+            # most runs fail one of the first comparisons, and the rest are skipped.
+            between = [*range(1, window - 3, 2), window - 3]
+            inside = lambda i: (i >= window - 1) & (i < last)
+            below = lambda end, i: reduce(lambda others, j: (end <= F.get(pairs, i + j)) & others, reversed(between), inside(i))
+            return F.array_compact(F.transform(lesser(window - 1), lambda end, i: F.when(below(end, i), i + 1)))
 
         found = F.when(whole & (last <= 4 * window), F.sequence(F.lit(1), F.greatest(last, F.lit(1)))).when(
-            last >= window, F.filter(F.sequence(F.lit(window), F.greatest(last, F.lit(window))), closed)
+            last >= window, F.transform(F.array(lesser(1)), closed)[0]
         ).otherwise(F.array().cast("array<int>"))
         # Runs that begin before the text count as placed at its beginning.
         place = lambda i: F.shiftleft(F.greatest(i - window, F.lit(0)).cast("long"), 32)

@@ -130,6 +130,23 @@ def test_anchors_are_closed_syncmers_and_survive_moves(spark):
     assert len(a) == len(closed) and set(a) <= set(b)
 
 
+@pytest.mark.parametrize("window", [4, 7, syncmers.WINDOW])
+def test_anchors_stand_where_an_end_of_the_run_is_smallest(spark, window):
+    """Also with equal hashes, around the length from which texts count as long, and without any text."""
+    pick = random.Random(6)
+    texts = ["".join(pick.choices(letters, k=n)) for letters in ("a", "ab", "abcdefgh é") for n in (4 * window + 1, 4 * window + 2, 300)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        syncmers.placed_anchors(F.col("text"), window).alias("found"), F.transform(F.split("text", ""), lambda c: F.xxhash64(c)).alias("hashes")
+    )
+    for r in rows.collect():
+        runs = [r["hashes"][i : i + window] for i in range(len(r["hashes"]) - window + 1)]
+        assert [a >> 32 for a in r["found"]] == [i for i, run in enumerate(runs) if min(run[0], run[-1]) == min(run)]
+    short = spark.createDataFrame([("b" * (4 * window),), ("b",), ("",), (None,)], "text string").select(
+        F.size(syncmers.anchors(F.col("text"), window)), F.size(syncmers.placed_anchors(F.col("text"), window, F.lit(False)))
+    )
+    assert [tuple(r) for r in short.collect()] == [(4 * window, 3 * window + 1), (1, 0), (1, 0), (1, 0)]
+
+
 def test_anchors_of_an_edited_text_are_those_of_the_whole(spark):
     pick = random.Random(3)
     parts = ["ka", "lo ", " ", "\n\n", "é", "mi. ", "x"]
