crews_crossing_paths: look into fewer boxes and read the messages once

Symptom: The job shuffles several times more than it reads, and reads and parses the messages twice.
Evidence: Each position was sent to 16 boxes of space and time, nearly all of them empty, and each pair of boxes was compared in both directions. Filters on nulls differed between steps, so Spark could not share the first shuffle.
Fix: Boxes lie flat on the earth instead of filling the space around it, and a position looks only into its own box and later ones. Box numbers are never null, so all steps share one reading. Crowded boxes are still dealt into blocks.
Effect: at 1 GB of input CPU 1550 -> 825 s, shuffle 9.75 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 0.98 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 9206 -> 3756 s, shuffle 67.53 -> 27.66 GB, spill 0.00 -> 0.00 GB, read 11.77 -> 5.89 GB, longest task 95 -> 29 s, peak JVM execution memory of a task 789 -> 671 MB; with hot keys, at 1 GB of input CPU 1609 -> 859 s, shuffle 9.92 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 0.98 GB, longest task 42 -> 23 s, peak JVM execution memory of a task 302 -> 319 MB.

@@ -26,15 +26,16 @@ def crews_crossing_paths(
     messages counts once, however often either was received.
 
     Space and time are cut into boxes twice as wide as the distances. Each fix lies in one
-    box and looks into every box within reach. Boxes are cubes around the earth's centre, so
-    the poles and the 180th meridian are no special cases. Crowded boxes are dealt into blocks.
+    box and looks into every later box within reach, so that a pair of boxes is compared once.
+    Places are seen from one of three sides, along the axis of the earth that they lie farthest
+    out on, so the poles and the 180th meridian are no special cases. Crowded boxes are dealt into blocks.
     """
-    reach = {"x": within_km * 1.000001, "y": within_km * 1.000001, "z": within_km * 1.000001, "t": within_minutes * MICROS_PER_MINUTE}
+    reach = {"u": within_km * 1.000001, "v": within_km * 1.000001, "t": within_minutes * MICROS_PER_MINUTE}
     lat, lon = F.radians("LATITUDE"), F.radians("LONGITUDE")
     message = ["ordering_key", "message_id"]
     fixes = (
         fixes.select(*message, F.unix_micros("event_time").alias("t"), "LATITUDE", "LONGITUDE")
-        # Both steps below use this one shuffle.
+        # All steps below use this one shuffle.
         .repartition(*message)
         .distinct()
         .selectExpr("*", "count(*) OVER (PARTITION BY ordering_key, message_id) > 1 AS several")
@@ -45,21 +46,34 @@ def crews_crossing_paths(
         (EARTH_RADIUS_KM * F.cos(lat) * F.sin(lon)).alias("y"),
         (EARTH_RADIUS_KM * F.sin(lat)).alias("z"),
     )
-    box = lambda axis, shift=0: F.floor((F.col(axis) + shift * reach[axis]) / (2 * reach[axis]))
-    inside = placed.select(F.col("fix").alias("b"), *(box(axis).alias(f"box_{axis}") for axis in reach))
-    looking = placed.withColumnRenamed("fix", "a")
+    view = lambda side, out, u, v: F.struct(F.abs(out).alias("out"), F.lit(side).alias("side"), F.col(u).alias("u"), F.col(v).alias("v"))
+    views = F.array(view(0, "x", "y", "z"), view(1, "y", "x", "z"), view(2, "z", "x", "y"))
+    placed = placed.select("fix", "t", views.alias("views"), F.array_max(views).alias("own"))
+    # Never null, or the plan would filter nulls early for some steps and read the fixes again for them.
+    box = lambda axis, value, shift=0: F.coalesce(F.floor((value + shift * reach[axis]) / (2 * reach[axis])), F.lit(0))
+    boxes = ["side", *(f"box_{axis}" for axis in reach)]
+    home = F.struct(F.coalesce("own.side", F.lit(0)).alias("side"), *(box(axis, F.col(value)).alias(f"box_{axis}") for axis, value in (("u", "own.u"), ("v", "own.v"), ("t", "t"))))
+    inside = placed.select(F.col("fix").alias("b"), home.alias("home")).select("b", "home.*")
+    # Fixes near the border of two sides also look into the other one.
+    looking = placed.select("fix", "t", "own.out", home.alias("home"), F.explode("views").alias("seen"))
+    looking = looking.filter(F.col("seen.out") >= F.col("out") - 2 * reach["u"]).select(F.col("fix").alias("a"), "t", "home", "seen.side", "seen.u", "seen.v")
     for axis in reach:
-        looking = looking.withColumn(f"box_{axis}", F.explode(F.sequence(box(axis, -1), box(axis, 1))))
-    boxes = [f"box_{axis}" for axis in reach]
-    crowds = inside.groupBy(*boxes).agg(F.ceil(F.count(F.lit(1)) / at_once).alias("blocks"))
+        looking = looking.withColumn(f"box_{axis}", F.explode(F.sequence(box(axis, F.col(axis), -1), box(axis, F.col(axis), 1))))
+    looking = looking.filter(F.struct(*boxes) >= F.col("home")).select("a", *boxes, (F.struct(*boxes) == F.col("home")).alias("at_home"))
+    crowds = inside.groupBy(*boxes).agg(F.count(F.lit(1)).alias("fixes")).withColumn("blocks", F.ceil(F.col("fixes") / at_once))
     block = lambda side: F.pmod(F.xxhash64(side), F.col("blocks"))
-    # Looks into boxes that hold nobody end at this join.
-    looking = looking.select("a", *boxes).join(crowds, boxes).select("a", *boxes, block("a").alias("from"), _spread("blocks").alias("to"))
+    # Looks into boxes that hold nobody else end at this join.
+    looking = looking.join(crowds, boxes).filter("NOT at_home OR fixes > 1")
+    looking = looking.select("a", "at_home", *boxes, block("a").alias("from"), _spread("blocks").alias("to"))
     inside = inside.join(crowds, boxes).select("b", *boxes, _spread("blocks").alias("from"), block("b").alias("to"))
 
     km = haversine_km(F.col("a.LATITUDE"), F.col("a.LONGITUDE"), F.col("b.LATITUDE"), F.col("b.LONGITUDE"))
-    near = (F.col("a.ordering_key") < F.col("b.ordering_key")) & (F.abs(F.col("a.t") - F.col("b.t")) <= reach["t"])
+    # In its own box a fix meets each other one twice, and once everywhere else.
+    pair = F.when(F.col("at_home"), F.col("a.ordering_key") < F.col("b.ordering_key")).otherwise(F.col("a.ordering_key") != F.col("b.ordering_key"))
+    near = pair & (F.abs(F.col("a.t") - F.col("b.t")) <= reach["t"])
     met = looking.join(inside, [*boxes, "from", "to"]).filter(near).withColumn("km", km).filter(F.col("km") <= within_km)
+    # Fixes compare by device first.
+    met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "km")
     # Only messages with several fixes can meet twice; all others are counted before the shuffle.
     again = F.col("a.several") | F.col("b.several")
     return met.groupBy(F.col("a.ordering_key").alias("device_a"), F.col("b.ordering_key").alias("device_b")).agg(

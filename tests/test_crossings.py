@@ -45,6 +45,30 @@ def test_equals_comparing_all_fixes(spark, at_once):
     assert len(found) == len({(r["device_a"], r["device_b"]) for r in found})
 
 
+def test_fixes_meet_where_the_sides_of_the_earth_join(spark):
+    """Made-up fixes around places as far out on two or three axes; those without a position or device meet nobody."""
+    pick = random.Random(7)
+    corner = math.degrees(math.atan(math.sqrt(0.5)))
+    fixes = []
+    for i in range(300):
+        lat, lon = pick.choice([(0.0, 45.0), (45.0, 0.0), (-45.0, 180.0), (corner, -135.0), (0.0, 0.0)])
+        lat, lon = lat + pick.uniform(-0.01, 0.01), lon + pick.uniform(-0.01, 0.01)
+        fixes.append((f"d{pick.randint(0, 5)}", f"m{i}", START + dt.timedelta(seconds=pick.randint(0, 7200)), lat, (lon + 180) % 360 - 180))
+    odd = [("d8", "m8", START, None, None), ("d9", "m9", START, None, 0.0), (None, "m10", START, 0.0, 0.0)]
+    found = crews_crossing_paths(spark.createDataFrame([*fixes, *odd], SCHEMA)).collect()
+    assert len(found) > 10
+    assert {(r["device_a"], r["device_b"]): (r["meetings"], r["nearest_km"]) for r in found} == by_hand(fixes)
+
+
+def test_fixes_are_read_and_dealt_out_once(spark, tmp_path):
+    fixes = [(f"d{i % 7}", f"m{i}", START, 5.0, 5.0 + i / 1000) for i in range(50)]
+    spark.createDataFrame(fixes, SCHEMA).write.parquet(f"{tmp_path}/fixes")
+    found = crews_crossing_paths(spark.read.parquet(f"{tmp_path}/fixes"))
+    assert len(found.collect()) == 21
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+    assert len([x for x in plan if "FileScan" in x]) == 1
+
+
 def test_the_limits_themselves_meet(spark):
     fixes = [("a", "1", START, 5.0, 5.0), ("b", "2", START + dt.timedelta(minutes=30), 5.0, 5.0), ("c", "3", START + dt.timedelta(minutes=30, microseconds=1), 5.0, 5.0)]
     found = {(r["device_a"], r["device_b"], r["meetings"]) for r in crews_crossing_paths(spark.createDataFrame(fixes, SCHEMA)).collect()}
