op5_syncmers: tidy the kept part of an edited text once

Symptom: Finding the anchors of an edited text costs far more than its new quarter should, as the other anchors are already known.
Evidence: White space in the kept three quarters was brought into order again in each place that needs the text or its length.
Fix: The kept part is brought into order once and used in all these places. The anchors are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1652 -> 1262 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 133 -> 98 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 15503 -> 10043 s, shuffle 6.88 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 6.07 GB, longest task 226 -> 118 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 773 -> 479 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 58 -> 32 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -72,13 +72,17 @@ def anchors(text: Column, window: int = WINDOW) -> Column:
 def edited_anchors(own: Column, kept: Column, new: Column, window: int = WINDOW) -> Column:
     """The anchors of ``kept`` followed by ``new``, where ``own`` are those of a text that
     begins with ``kept``. Only runs that reach into ``new`` are looked at, unless ``kept`` is short."""
-    start = plain(kept)
-    redo = F.char_length(start) <= 4 * window
-    rest = F.concat(F.when(redo, start).otherwise(F.right(start, F.lit(window - 1))), new)
-    # As the one element of an array, the last place is found once and not for every anchor.
-    last = F.when(redo, F.lit(-1)).otherwise(F.char_length(start) - window)
-    held = F.transform(F.array(last), lambda most: F.filter(own, lambda a: F.shiftright(a, 32) <= most))[0]
-    return unplaced(F.concat(held, placed_anchors(plain(rest), window, redo)))
+
+    def follow(start: Column) -> Column:
+        redo = F.char_length(start) <= 4 * window
+        rest = F.concat(F.when(redo, start).otherwise(F.right(start, F.lit(window - 1))), new)
+        # As the one element of an array, the last place is found once and not for every anchor.
+        last = F.when(redo, F.lit(-1)).otherwise(F.char_length(start) - window)
+        held = F.transform(F.array(last), lambda most: F.filter(own, lambda a: F.shiftright(a, 32) <= most))[0]
+        return unplaced(F.concat(held, placed_anchors(plain(rest), window, redo)))
+
+    # The same holds for the kept text, which is long and used in several places.
+    return F.transform(F.array(plain(kept)), follow)[0]
 
 
 def spelled(found: Column) -> Column:

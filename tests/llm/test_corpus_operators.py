@@ -159,6 +159,15 @@ def test_anchors_of_an_edited_text_are_those_of_the_whole(spark):
     assert all(r["found"] == r["wanted"] for r in pairs.collect())
 
 
+def test_white_space_of_an_edited_text_is_looked_at_once(spark):
+    """Once in the kept text, however often its length is needed, and once around the edit; also for texts that are null."""
+    found = syncmers.edited_anchors(F.col("own"), F.col("kept"), F.col("new"))
+    assert str(found).count("regexp_replace") == 2
+    rows = spark.createDataFrame([([], None, "new"), ([], "", ""), ([], None, None)], "own array<long>, kept string, new string")
+    wanted = syncmers.anchors(F.concat(F.coalesce("kept", F.lit("")), "new"))
+    assert all(r["found"] == r["wanted"] for r in rows.select(found.alias("found"), wanted.alias("wanted")).collect())
+
+
 def test_edits_take_the_beginning_of_the_next_document(spark):
     pick = random.Random(5)
     texts = [prose(pick, "bb", n) for n in (50, 3, 400, 20)] + ["", None, "é" * 9, "same text", "same text"]
